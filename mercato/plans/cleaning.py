@@ -150,3 +150,119 @@ def clean_products(raw: DataFrame, translation: DataFrame, columns=None) -> Data
     carried = sorted(set(out) | {"line_no"}, key=list(PRODUCT_COLUMNS).index)
     first = first_row_per_key(parsed.select(*carried), ["product_id"], "line_no")
     return first.select(*out)
+
+
+# Reference SQL (DuckDB dialect) stating each cleaning step over the raw
+# exports, registered as views under their raw names. Tests compare the Spark
+# plans with it.
+
+def _sql_strip(c: str) -> str:
+    return f"regexp_replace({c}, '^[\\s\\x{{0B}}\\pZ\\x{{85}}]+|[\\s\\x{{0B}}\\pZ\\x{{85}}]+$', '', 'g')"
+
+
+def _sql_ts(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END")
+
+
+def _sql_num(c: str, typ: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[0-9]+(\\.[0-9]+)?') THEN TRY_CAST({c} AS {typ}) END"
+
+
+def _sql_int(c: str) -> str:
+    d = f"TRY_CAST({c} AS DECIMAL(38,9))"
+    return (f"CASE WHEN regexp_full_match({c}, '[0-9]+(\\.[0-9]+)?') AND {d} = floor({d}) "
+            f"THEN TRY_CAST({d} AS INTEGER) END")
+
+
+def sql_floor_days(later: str, earlier: str) -> str:
+    """Whole days from ``earlier`` to ``later``, floored, in DuckDB SQL."""
+    return f"CAST(floor((epoch_us({later}) - epoch_us({earlier})) / 86400000000.0) AS BIGINT)"
+
+
+def _sql_title(c: str) -> str:
+    return ("array_to_string(list_transform(regexp_extract_all(" + c + ", '(\\pL+|\\PL+)'), "
+            "lambda w: CASE WHEN regexp_matches(w, '^\\pL') THEN upper(w[1]) || lower(w[2:]) ELSE w END), '')")
+
+
+CLEAN_ORDERS_SQL = f"""
+SELECT order_id, customer_id, lower({_sql_strip('order_status')}) AS order_status,
+  {_sql_ts('order_purchase_timestamp')} AS order_purchase_timestamp,
+  {_sql_ts('order_approved_at')} AS order_approved_at,
+  {_sql_ts('order_delivered_carrier_date')} AS order_delivered_carrier_date,
+  {_sql_ts('order_delivered_customer_date')} AS order_delivered_customer_date,
+  {_sql_ts('order_estimated_delivery_date')} AS order_estimated_delivery_date,
+  line_no
+FROM purchase_orders
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY line_no) = 1
+"""
+
+CLEAN_ITEMS_SQL = f"""
+SELECT order_id, order_item_id, product_id, seller_id,
+  {_sql_ts('shipping_limit_date')} AS shipping_limit_date,
+  {_sql_num('price', 'DECIMAL(18,2)')} AS price,
+  {_sql_num('freight_value', 'DECIMAL(18,2)')} AS freight_value
+FROM order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+"""
+
+CLEAN_PAYMENTS_SQL = f"""
+SELECT order_id, payment_sequential, payment_type,
+  {_sql_int('payment_installments')} AS payment_installments,
+  {_sql_num('payment_value', 'DECIMAL(18,2)')} AS payment_value
+FROM payments WHERE order_id IS NOT NULL
+"""
+
+CLEAN_REVIEWS_SQL = f"""
+SELECT review_id, order_id, {_sql_int('review_score')} AS review_score,
+  {_sql_ts('review_creation_date')} AS review_creation_date,
+  {_sql_ts('review_answer_timestamp')} AS review_answer_timestamp, line_no
+FROM reviews
+QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY line_no) = 1
+"""
+
+CLEAN_CUSTOMERS_SQL = f"""
+SELECT customer_id, customer_zip_code_prefix,
+  {_sql_title(_sql_strip('customer_city'))} AS customer_city,
+  upper({_sql_strip('customer_state')}) AS customer_state, line_no
+FROM customers
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY line_no) = 1
+"""
+
+CLEAN_SELLERS_SQL = f"""
+SELECT seller_id, seller_zip_code_prefix,
+  {_sql_title(_sql_strip('seller_city'))} AS seller_city,
+  upper({_sql_strip('seller_state')}) AS seller_state, line_no
+FROM sellers
+QUALIFY row_number() OVER (PARTITION BY seller_id ORDER BY line_no) = 1
+"""
+
+PRODUCT_DIMENSION_MEDIANS_SQL = f"""
+SELECT median({_sql_num('product_weight_g', 'DOUBLE')})::DOUBLE AS product_weight_g,
+  median({_sql_num('product_length_cm', 'DOUBLE')})::DOUBLE AS product_length_cm,
+  median({_sql_num('product_height_cm', 'DOUBLE')})::DOUBLE AS product_height_cm,
+  median({_sql_num('product_width_cm', 'DOUBLE')})::DOUBLE AS product_width_cm
+FROM products
+"""
+
+CLEAN_PRODUCTS_SQL = f"""
+WITH med AS ({PRODUCT_DIMENSION_MEDIANS_SQL})
+SELECT p.product_id,
+  coalesce(t.product_category_name_english, p.product_category_name, 'unknown') AS product_category_name,
+  p.product_photos_qty,
+  coalesce({_sql_num('p.product_weight_g', 'DOUBLE')}, med.product_weight_g) AS product_weight_g,
+  coalesce({_sql_num('p.product_length_cm', 'DOUBLE')}, med.product_length_cm) AS product_length_cm,
+  coalesce({_sql_num('p.product_height_cm', 'DOUBLE')}, med.product_height_cm) AS product_height_cm,
+  coalesce({_sql_num('p.product_width_cm', 'DOUBLE')}, med.product_width_cm) AS product_width_cm,
+  p.line_no
+FROM products p CROSS JOIN med
+LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name
+QUALIFY row_number() OVER (PARTITION BY p.product_id ORDER BY p.line_no) = 1
+"""
+
+
+def clean_tables_sql(*names: str) -> str:
+    """A ``WITH`` clause defining cleaned tables (``orders_c``, ``items_c``, ...) over the raw exports."""
+    defs = {"orders_c": CLEAN_ORDERS_SQL, "items_c": CLEAN_ITEMS_SQL, "payments_c": CLEAN_PAYMENTS_SQL,
+            "reviews_c": CLEAN_REVIEWS_SQL, "customers_c": CLEAN_CUSTOMERS_SQL,
+            "sellers_c": CLEAN_SELLERS_SQL, "products_c": CLEAN_PRODUCTS_SQL}
+    return "WITH " + ",\n".join(f"{n} AS ({defs[n]})" for n in names)

@@ -10,6 +10,7 @@ from mercato.operators import global_position, ntile_of_position, with_share
 from mercato.plans.sales import delivered_orders, delivered_sales
 
 CLV_SEGMENTS = {1: "High Value", 2: "Mid Value", 3: "Low Value", 4: "Churned Risk"}
+from mercato.plans.cleaning import clean_tables_sql, sql_floor_days
 
 
 def _tile(df: DataFrame, order, tiles: int, out: str) -> DataFrame:
@@ -102,3 +103,64 @@ def customers_by_state(customers: DataFrame) -> DataFrame:
             .groupBy("customer_state").agg(F.count_distinct("customer_id").alias("n"))
             .orderBy(F.col("n").desc(), F.col("customer_state").asc()))
 
+
+
+# Reference SQL (DuckDB dialect) over the raw exports; tests compare with it.
+
+CUSTOMER_LIFETIME_VALUE_SQL = clean_tables_sql("orders_c", "items_c") + """
+, l AS (SELECT order_id, sum(price) AS s FROM items_c GROUP BY 1),
+b AS (SELECT o.customer_id, count(DISTINCT o.order_id) AS n, round(sum(l.s), 2) AS total,
+             min(o.order_purchase_timestamp) AS f, max(o.order_purchase_timestamp) AS la
+      FROM orders_c o JOIN l ON o.order_id = l.order_id WHERE o.order_status = 'delivered' GROUP BY 1),
+q AS (SELECT *, CAST(ntile(4) OVER (ORDER BY total DESC NULLS FIRST, customer_id ASC NULLS FIRST) AS INTEGER) AS t FROM b)
+SELECT customer_id, CAST(n AS BIGINT) AS total_orders, CAST(total AS DOUBLE) AS total_spent,
+  """ + sql_floor_days("la", "f") + """ AS customer_lifespan_days,
+  CAST((2 * CAST(total * 100 AS HUGEINT) + n) // (2 * n) AS DOUBLE) / 100 AS avg_order_value,
+  t AS clv_quartile,
+  CASE t WHEN 1 THEN 'High Value' WHEN 2 THEN 'Mid Value' WHEN 3 THEN 'Low Value' ELSE 'Churned Risk' END AS clv_segment
+FROM q
+"""
+
+REPEAT_CUSTOMER_MIX_SQL = clean_tables_sql("orders_c") + """
+, b AS (SELECT customer_id, count(DISTINCT order_id) AS n FROM orders_c WHERE order_status = 'delivered' GROUP BY 1),
+t AS (SELECT CASE WHEN n = 1 THEN 'One-Time' WHEN n BETWEEN 2 AND 3 THEN 'Occasional' ELSE 'Loyal' END AS customer_type
+      FROM b),
+g AS (SELECT customer_type, count(*) AS c FROM t GROUP BY 1)
+SELECT customer_type, CAST(c AS BIGINT) AS customer_count,
+  CAST((2000 * c + sum(c) OVER ()) // (2 * sum(c) OVER ()) AS DOUBLE) / 10 AS percentage
+FROM g ORDER BY c DESC, customer_type
+"""
+
+COHORT_RETENTION_SQL = clean_tables_sql("orders_c") + """
+, base AS (SELECT customer_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS m FROM orders_c
+           WHERE order_status = 'delivered' AND customer_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL),
+co AS (SELECT customer_id, min(m) AS cohort_month FROM base GROUP BY 1),
+a AS (SELECT co.cohort_month, CAST(date_diff('month', co.cohort_month, base.m) AS INTEGER) AS month_offset,
+             count(DISTINCT base.customer_id) AS customers
+      FROM base JOIN co ON base.customer_id = co.customer_id GROUP BY 1, 2)
+SELECT a.cohort_month, a.month_offset, CAST(a.customers AS BIGINT) AS customers,
+  100.0 * a.customers / s.customers AS retention_pct
+FROM a JOIN a s ON s.cohort_month = a.cohort_month AND s.month_offset = 0
+ORDER BY 1, 2
+"""
+
+RFM_SEGMENTS_SQL = clean_tables_sql("orders_c", "items_c") + """
+, s AS (SELECT o.customer_id, o.order_id, o.order_purchase_timestamp, i.price
+        FROM orders_c o JOIN items_c i ON o.order_id = i.order_id
+        WHERE o.order_status = 'delivered' AND o.customer_id IS NOT NULL),
+b AS (SELECT customer_id, max(order_purchase_timestamp) AS rec, count(DISTINCT order_id) AS fr, sum(price) AS mo
+      FROM s GROUP BY 1),
+q AS (SELECT customer_id,
+  CAST(ntile(5) OVER (ORDER BY rec ASC NULLS FIRST, customer_id) AS INTEGER) AS r,
+  CAST(ntile(5) OVER (ORDER BY fr ASC NULLS FIRST, customer_id) AS INTEGER) AS f,
+  CAST(ntile(5) OVER (ORDER BY mo ASC NULLS FIRST, customer_id) AS INTEGER) AS m FROM b)
+SELECT customer_id, r, f, m,
+  CASE WHEN r + f + m >= 13 THEN 'Champion' WHEN r + f + m >= 10 THEN 'Loyal'
+       WHEN r + f + m >= 7 THEN 'Potential' ELSE 'At Risk' END AS segment
+FROM q
+"""
+
+CUSTOMERS_BY_STATE_SQL = clean_tables_sql("customers_c") + """
+SELECT customer_state, CAST(count(DISTINCT customer_id) AS BIGINT) AS n FROM customers_c
+WHERE customer_state IS NOT NULL GROUP BY 1 ORDER BY n DESC, customer_state
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions import floor_days_between, pct, pct_half_up, ratio_half_up
 from mercato.plans.sales import delivered_orders
+from mercato.plans.cleaning import clean_tables_sql, sql_floor_days
 
 
 def delivery_durations(orders: DataFrame) -> DataFrame:
@@ -108,3 +109,50 @@ def late_delivery_review_impact(orders: DataFrame, reviews: DataFrame) -> DataFr
         ratio_half_up("_sum", "_cnt", 2).alias("avg_review_score"),
         pct_half_up("total_orders", "_all", 1).alias("percentage"),
     ).orderBy("delivery_type")
+
+
+# Reference SQL (DuckDB dialect) over the raw exports; tests compare with it.
+
+DELIVERY_DURATIONS_SQL = clean_tables_sql("orders_c") + """
+SELECT order_id, """ + sql_floor_days("order_delivered_customer_date", "order_purchase_timestamp") + \
+    """ AS delivery_days, """ + sql_floor_days("order_delivered_customer_date", "order_estimated_delivery_date") + \
+    """ AS delay_days FROM orders_c WHERE order_status = 'delivered'
+"""
+
+DELIVERY_HISTOGRAM_SQL = "WITH d AS (" + DELIVERY_DURATIONS_SQL + """),
+v AS (SELECT CAST(delivery_days AS DOUBLE) AS v FROM d WHERE delivery_days IS NOT NULL),
+b AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo0,
+             CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi0 FROM v HAVING count(*) > 0),
+g AS (SELECT CAST(i AS INTEGER) AS bin, lo0 + i * ((hi0 - lo0) / 50) AS lo, lo0 + (i + 1) * ((hi0 - lo0) / 50) AS hi,
+             hi0 FROM b, range(50) r(i))
+SELECT g.bin, g.lo, g.hi, CAST(count(v.v) AS BIGINT) AS n
+FROM g LEFT JOIN v ON v.v >= g.lo AND (v.v < g.hi OR (g.bin = 49 AND v.v <= g.hi0))
+GROUP BY g.bin, g.lo, g.hi ORDER BY g.bin
+"""
+
+DELIVERY_PUNCTUALITY_SQL = "WITH d AS (" + DELIVERY_DURATIONS_SQL + """),
+c AS (SELECT avg(delivery_days) AS a, count(*) FILTER (WHERE delay_days <= 0) AS on_time,
+             count(*) FILTER (WHERE delay_days > 0) AS late FROM d)
+SELECT a AS avg_delivery_days, CAST(on_time AS BIGINT) AS on_time, CAST(late AS BIGINT) AS late,
+  CASE WHEN on_time + late > 0 THEN 100.0 * late / (on_time + late) END AS late_pct FROM c
+"""
+
+DELIVERY_DAYS_BY_STATE_SQL = clean_tables_sql("orders_c", "customers_c") + """
+, d AS (SELECT customer_id, """ + sql_floor_days("order_delivered_customer_date", "order_purchase_timestamp") + \
+    """ AS days FROM orders_c WHERE order_status = 'delivered')
+SELECT c.customer_state, avg(d.days) AS avg_days, CAST(count(*) AS BIGINT) AS orders
+FROM d JOIN customers_c c ON d.customer_id = c.customer_id
+WHERE d.days IS NOT NULL AND c.customer_state IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+LATE_DELIVERY_REVIEW_IMPACT_SQL = clean_tables_sql("orders_c", "reviews_c") + """
+, r AS (SELECT CASE WHEN o.order_delivered_customer_date <= o.order_estimated_delivery_date THEN 'On Time'
+               ELSE 'Late' END AS delivery_type, rv.review_score
+        FROM reviews_c rv JOIN orders_c o ON rv.order_id = o.order_id
+        WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL),
+g AS (SELECT delivery_type, count(*) AS n, sum(review_score) AS s, count(review_score) AS c FROM r GROUP BY 1)
+SELECT delivery_type, CAST(n AS BIGINT) AS total_orders,
+  CASE WHEN c > 0 THEN CAST((200 * s + c) // (2 * c) AS DOUBLE) / 100 END AS avg_review_score,
+  CAST((2000 * n + sum(n) OVER ()) // (2 * sum(n) OVER ()) AS DOUBLE) / 10 AS percentage
+FROM g ORDER BY 1
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions import month_start, pct_half_up
 from mercato.operators import with_share
+from mercato.plans.cleaning import clean_tables_sql
 
 
 def order_funnel(orders: DataFrame) -> DataFrame:
@@ -66,3 +67,38 @@ def monthly_new_customers(orders: DataFrame) -> DataFrame:
     return (first.groupBy(month_start("_first").alias("month"))
             .agg(F.count(F.lit(1)).alias("n"))
             .orderBy("month"))
+
+
+# Reference SQL (DuckDB dialect) over the raw exports; tests compare with it.
+
+def _sql_pct1(part: str, whole: str) -> str:
+    return f"CASE WHEN {whole} > 0 THEN CAST((2000 * {part} + {whole}) // (2 * {whole}) AS DOUBLE) / 10 END"
+
+
+ORDER_FUNNEL_SQL = clean_tables_sql("orders_c") + """
+, c AS (SELECT count(DISTINCT order_id) AS t,
+  count(DISTINCT order_id) FILTER (WHERE order_status IS NOT NULL AND order_status <> 'canceled') AS a,
+  count(DISTINCT order_id) FILTER (WHERE order_delivered_carrier_date IS NOT NULL) AS s,
+  count(DISTINCT order_id) FILTER (WHERE order_delivered_customer_date IS NOT NULL) AS d FROM orders_c)
+SELECT CAST(t AS BIGINT) AS total_orders, CAST(a AS BIGINT) AS approved_orders, CAST(s AS BIGINT) AS shipped_orders,
+  CAST(d AS BIGINT) AS delivered_orders, """ + _sql_pct1("a", "t") + " AS approval_rate, " + _sql_pct1("d", "t") + \
+    """ AS delivery_rate FROM c
+"""
+
+ORDER_STATUS_BREAKDOWN_SQL = clean_tables_sql("orders_c") + """
+SELECT order_status, CAST(count(*) AS BIGINT) AS n, 100.0 * count(*) / sum(count(*)) OVER () AS pct
+FROM orders_c GROUP BY 1
+"""
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = clean_tables_sql("orders_c") + """
+SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month,
+  CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
+FROM orders_c WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+MONTHLY_NEW_CUSTOMERS_SQL = clean_tables_sql("orders_c") + """
+, f AS (SELECT customer_id, min(order_purchase_timestamp) AS first_ts FROM orders_c
+        WHERE customer_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL GROUP BY 1)
+SELECT CAST(date_trunc('month', first_ts) AS DATE) AS month, CAST(count(*) AS BIGINT) AS n
+FROM f GROUP BY 1 ORDER BY 1
+"""

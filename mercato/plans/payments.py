@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mercato.functions import cents, half_up, ratio_half_up
 from mercato.operators import with_share
 from mercato.plans.sales import delivered_orders
+from mercato.plans.cleaning import clean_tables_sql
 
 
 def _order_values(orders: DataFrame, items: DataFrame, payments: DataFrame, fanout: bool) -> DataFrame:
@@ -71,3 +72,42 @@ def revenue_by_payment_type(orders: DataFrame, payments: DataFrame) -> DataFrame
             .agg(F.coalesce(F.sum("payment_value"), F.lit(0)).cast("double").alias("revenue"),
                  F.count(F.lit(1)).alias("payments"))
             .orderBy(F.col("revenue").desc(), F.col("payment_type").asc()))
+
+
+# Reference SQL (DuckDB dialect) over the raw exports; tests compare with it.
+
+def _installment_sql(fanout: bool) -> str:
+    value = "l.s * p.n" if fanout else "l.s"
+    return clean_tables_sql("orders_c", "items_c", "payments_c") + f"""
+, l AS (SELECT order_id, sum(price) AS s FROM items_c GROUP BY 1),
+p AS (SELECT order_id, count(*) AS n, max(payment_installments) AS mi FROM payments_c GROUP BY 1),
+v AS (SELECT CASE WHEN p.mi > 1 THEN 'Installment' ELSE 'Single Payment' END AS payment_group,
+             CAST({value} AS DECIMAL(38,2)) AS order_value
+      FROM orders_c o JOIN l ON o.order_id = l.order_id JOIN p ON o.order_id = p.order_id
+      WHERE o.order_status = 'delivered'),
+g AS (SELECT payment_group, count(*) AS n, sum(order_value) AS s, count(order_value) AS c,
+             min(order_value) AS mn, max(order_value) AS mx, stddev_samp(CAST(order_value AS DOUBLE)) AS sd
+      FROM v GROUP BY 1)
+SELECT payment_group, CAST(n AS BIGINT) AS total_orders,
+  CASE WHEN c > 0 THEN CAST((2 * CAST(s * 100 AS HUGEINT) + c) // (2 * c) AS DOUBLE) / 100 END
+    AS avg_order_value,
+  CAST(round(mn, 2) AS DOUBLE) AS min_order_value, CAST(round(mx, 2) AS DOUBLE) AS max_order_value,
+  CAST(round(CAST(sd AS DECIMAL(38,10)), 2) AS DOUBLE) AS std_dev
+FROM g ORDER BY 1
+"""
+
+
+INSTALLMENT_COMPARISON_SQL = _installment_sql(True)
+INSTALLMENT_COMPARISON_BY_ORDER_SQL = _installment_sql(False)
+
+PAYMENT_METHOD_MIX_SQL = clean_tables_sql("payments_c") + """
+SELECT payment_type, CAST(count(*) AS BIGINT) AS n, 100.0 * count(*) / sum(count(*)) OVER () AS pct
+FROM payments_c WHERE payment_type IS NOT NULL GROUP BY 1 ORDER BY n DESC, payment_type
+"""
+
+REVENUE_BY_PAYMENT_TYPE_SQL = clean_tables_sql("orders_c", "payments_c") + """
+SELECT payment_type, CAST(coalesce(sum(payment_value), 0) AS DOUBLE) AS revenue, CAST(count(*) AS BIGINT) AS payments
+FROM payments_c WHERE payment_type IS NOT NULL
+  AND order_id IN (SELECT order_id FROM orders_c WHERE order_status = 'delivered')
+GROUP BY 1 ORDER BY revenue DESC, payment_type
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import floor_days_between, month_start, pct, round_money
+from mercato.plans.cleaning import clean_tables_sql, sql_floor_days
 
 SALES_COLUMNS = ("order_id", "customer_id", "order_purchase_timestamp", "order_delivered_customer_date",
                  "order_estimated_delivery_date", "order_item_id", "product_id", "seller_id", "price",
@@ -171,3 +172,85 @@ def top_sellers(orders: DataFrame, items: DataFrame, sellers: DataFrame, k: int
             .select("seller_id", "seller_state", F.col("_revenue").cast("double").alias("revenue"),
                     F.row_number().over(rank).cast("int").alias("rank"))
             .orderBy("rank"))
+
+
+# Reference SQL (DuckDB dialect) over the raw exports, as views under their
+# raw names. Tests compare the Spark plans with it.
+
+_SALES_CTE = """, sales_c AS (SELECT o.order_id, o.customer_id, o.order_purchase_timestamp,
+  o.order_delivered_customer_date, o.order_estimated_delivery_date, i.order_item_id, i.product_id,
+  i.seller_id, i.price, i.freight_value
+  FROM orders_c o JOIN items_c i ON o.order_id = i.order_id WHERE o.order_status = 'delivered')
+"""
+
+DELIVERED_SALES_SQL = clean_tables_sql("orders_c", "items_c") + _SALES_CTE + "SELECT * FROM sales_c"
+
+CUMULATIVE_REVENUE_SQL = clean_tables_sql("orders_c", "items_c") + _SALES_CTE + """
+, m AS (SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month,
+        round(sum(price), 2) AS monthly_revenue FROM sales_c GROUP BY 1)
+SELECT month, CAST(monthly_revenue AS DOUBLE) AS monthly_revenue,
+  CAST(round(sum(monthly_revenue) OVER (ORDER BY month ASC NULLS LAST
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 2) AS DOUBLE) AS cumulative_revenue
+FROM m ORDER BY month ASC NULLS LAST
+"""
+
+MONTHLY_REVENUE_SQL = clean_tables_sql("orders_c", "items_c") + _SALES_CTE + """
+SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month,
+  CAST(coalesce(sum(price), 0) AS DOUBLE) AS revenue, CAST(count(DISTINCT order_id) AS BIGINT) AS orders
+FROM sales_c WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+MOM_GROWTH_SQL = "WITH mr AS (" + MONTHLY_REVENUE_SQL + """)
+SELECT month, revenue, lag(revenue) OVER (ORDER BY month) AS prev_revenue,
+  CASE WHEN lag(revenue) OVER (ORDER BY month) <> 0
+       THEN 100.0 * (revenue - lag(revenue) OVER (ORDER BY month)) / lag(revenue) OVER (ORDER BY month) END
+  AS growth_pct
+FROM mr ORDER BY month
+"""
+
+EXECUTIVE_KPIS_SQL = clean_tables_sql("orders_c", "items_c", "reviews_c") + _SALES_CTE + """
+, t AS (SELECT coalesce(sum(price), 0) AS rev, count(DISTINCT order_id) AS n FROM sales_c)
+SELECT CAST(rev AS DOUBLE) AS total_revenue, CAST(n AS BIGINT) AS total_orders,
+  CASE WHEN n > 0 THEN CAST(rev AS DOUBLE) / n END AS avg_order_value,
+  (SELECT avg(review_score) FROM reviews_c) AS avg_review_score
+FROM t
+"""
+
+BUSINESS_SUMMARY_SQL = clean_tables_sql("orders_c", "items_c", "reviews_c") + _SALES_CTE + """
+, t AS (SELECT coalesce(sum(price), 0) AS rev, count(DISTINCT order_id) AS n,
+        count(DISTINCT customer_id) AS nc FROM sales_c),
+late AS (SELECT CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE
+          """ + sql_floor_days("order_delivered_customer_date", "order_estimated_delivery_date") + """ >= 1)
+          / count(*) END AS late_pct
+        FROM orders_c WHERE order_status = 'delivered')
+SELECT CAST(rev AS DOUBLE) AS total_revenue, CAST(n AS BIGINT) AS total_orders, CAST(nc AS BIGINT) AS total_customers,
+  CASE WHEN n > 0 THEN CAST(rev AS DOUBLE) / n END AS avg_order_value,
+  (SELECT avg(review_score) FROM reviews_c) AS avg_review_score, late.late_pct
+FROM t, late
+"""
+
+TOP_CATEGORIES_SQL = clean_tables_sql("orders_c", "items_c", "products_c") + _SALES_CTE + """
+, c AS (SELECT p.product_category_name, coalesce(sum(s.price), 0) AS rev
+        FROM sales_c s JOIN products_c p ON s.product_id = p.product_id GROUP BY 1)
+SELECT product_category_name, CAST(rev AS DOUBLE) AS revenue,
+  CAST(row_number() OVER (ORDER BY rev DESC, product_category_name ASC) AS INTEGER) AS rank
+FROM c ORDER BY rev DESC, product_category_name ASC LIMIT 10
+"""
+
+REVENUE_BY_STATE_SQL = clean_tables_sql("orders_c", "items_c", "customers_c") + _SALES_CTE + """
+, st AS (SELECT c.customer_state, coalesce(sum(s.price), 0) AS rev
+         FROM sales_c s JOIN customers_c c ON s.customer_id = c.customer_id
+         WHERE c.customer_state IS NOT NULL GROUP BY 1)
+SELECT customer_state, CAST(rev AS DOUBLE) AS revenue,
+  CAST(row_number() OVER (ORDER BY rev DESC, customer_state ASC) AS INTEGER) AS rank,
+  row_number() OVER (ORDER BY rev DESC, customer_state ASC) <= 3 AS is_top3
+FROM st ORDER BY rank
+"""
+
+TOP_SELLERS_SQL = clean_tables_sql("orders_c", "items_c", "sellers_c") + _SALES_CTE + """
+, r AS (SELECT seller_id, coalesce(sum(price), 0) AS rev FROM sales_c WHERE seller_id IS NOT NULL GROUP BY 1),
+top AS (SELECT * FROM r ORDER BY rev DESC, seller_id ASC LIMIT 10)
+SELECT top.seller_id, s.seller_state, CAST(top.rev AS DOUBLE) AS revenue,
+  CAST(row_number() OVER (ORDER BY top.rev DESC, top.seller_id ASC) AS INTEGER) AS rank
+FROM top LEFT JOIN sellers_c s ON top.seller_id = s.seller_id ORDER BY rank
+"""
