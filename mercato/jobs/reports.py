@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.plans import cleaning, customers, delivery, orders, payments, reviews, sales
+from mercato.plans import cleaning, customers, delivery, forecast, orders, payments, reviews, sales
 from mercato.plans.tables import Marketplace
 
 _O = ("order_id", "customer_id", "order_status", "order_purchase_timestamp")
@@ -224,3 +224,10 @@ def revenue_by_payment_type(spark: SparkSession, location: str) -> DataFrame:
     t = _t(spark, location)
     return payments.revenue_by_payment_type(t.orders("order_id", "order_status"),
                                             t.payments("order_id", "payment_type", "payment_value"))
+
+
+# Forecast ------------------------------------------------------------------
+
+def sales_forecast(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return forecast.sales_forecast(forecast.daily_revenue(t.orders(*_O), t.items("order_id", "price")))

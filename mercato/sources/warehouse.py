@@ -1,77 +1,65 @@
-"""Warehouse tables: one Parquet table per cleaned entity.
-
-A load replaces tables atomically per table: each run writes to a fresh
-folder and only then points the table at it (a small pointer file written
-last), so a reader never sees a mix of two runs and a stopped run leaves
-the previous contents in place.
+"""Warehouse tables: one Parquet table per cleaned entity, replaced by whole versions.
+
+Each load writes every table to a new version folder
+``<warehouse>/<table>/v-<run id>``; Spark's ``_SUCCESS`` marker, written last,
+commits it. Readers take the newest committed version, so a reader never sees
+a mix of two runs, and a run stopped halfway leaves the previous contents in
+effect. Nothing is deleted: superseded versions stay until an operator purges
+them.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_TABLES = ("orders", "items", "customers", "products", "sellers", "payments", "reviews")
 
-_POINTER = "_CURRENT"
+
+def new_run_id() -> str:
+    """Sortable id of one load run: start time in milliseconds, then a random suffix."""
+    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
 
 
-def _jvm_fs(spark: SparkSession, path: str):
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return hpath.getFileSystem(conf), hpath, jvm
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, hpath, _ = _jvm_fs(spark, path)
-    tmp = fs.makeQualified(hpath).toString() + f".tmp-{uuid.uuid4().hex}"
-    fs2, htmp, _ = _jvm_fs(spark, tmp)
-    out = fs2.create(htmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    fs.delete(hpath, False)
-    fs.rename(htmp, hpath)
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, hpath, jvm = _jvm_fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
-    finally:
-        stream.close()
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
 def table_path(warehouse: str, name: str) -> str:
-    """Folder of the current version of table ``name``."""
     return f"{warehouse.rstrip('/')}/{name}"
 
 
-def write_warehouse(spark: SparkSession, df: DataFrame, warehouse: str, name: str,
+def write_warehouse(spark: SparkSession, df: DataFrame, warehouse: str, name: str, run_id: str | None = None,
                     partition_by: list[str] | None = None) -> str:
-    """Replace table ``name`` with ``df`` and return the folder now holding it."""
-    base = table_path(warehouse, name)
-    version = f"{base}/v-{uuid.uuid4().hex}"
+    """Write ``df`` as a new version of table ``name`` and return its folder."""
+    version = f"{table_path(warehouse, name)}/v-{run_id or new_run_id()}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
-    _write_text(spark, f"{base}/{_POINTER}", version)
     return version
 
 
 def current_version(spark: SparkSession, warehouse: str, name: str) -> str | None:
-    """Folder of the committed version of table ``name``, or None."""
-    return _read_text(spark, f"{table_path(warehouse, name)}/{_POINTER}")
+    """Folder of the newest committed version of table ``name``, or None."""
+    fs, base, jvm = _fs(spark, table_path(warehouse, name))
+    if not fs.exists(base):
+        return None
+    committed = []
+    for status in fs.listStatus(base):
+        child = status.getPath()
+        if status.isDirectory() and child.getName().startswith("v-") and \
+                fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
+            committed.append(child.toString())
+    return max(committed, key=lambda p: p.rsplit("/", 1)[-1]) if committed else None
 
 
 def read_warehouse(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """Read the committed version of table ``name``."""
+    """Read the newest committed version of table ``name``."""
     version = current_version(spark, warehouse, name)
     if version is None:
         raise FileNotFoundError(f"warehouse table {name!r} has no committed version in {warehouse}")
