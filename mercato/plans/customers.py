@@ -15,8 +15,7 @@ from mercato.plans.cleaning import clean_tables_sql, sql_floor_days
 
 def _tile(df: DataFrame, order, tiles: int, out: str) -> DataFrame:
     """Add ``out``: the NTILE of each row in ``order``, from an exact distributed rank."""
-    n = df.agg(F.count(F.lit(1)).alias("_tile_n"))
-    ranked = global_position(df, order, "_pos").crossJoin(F.broadcast(n))
+    ranked = global_position(df, order, "_pos", total="_tile_n")
     return ranked.withColumn(out, ntile_of_position("_pos", "_tile_n", tiles)).drop("_pos", "_tile_n")
 
 

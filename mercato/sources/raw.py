@@ -66,11 +66,15 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     Required columns come first in declared order; extra columns follow.
     """
     declared = RAW_SCHEMAS[table]
-    missing = [c for c in declared if c not in df.columns]
+    actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    missing = [c for c in declared if c not in actual]
     if missing:
         raise MissingColumnError(f"raw table {table!r} lacks required columns {missing}")
+    names = list(actual)
+    if names[:len(declared)] == list(declared) and all(actual[c] == t for c, t in declared.items()):
+        return df
     typed = [F.col(c).cast(t).alias(c) for c, t in declared.items()]
-    extra = [F.col(c) for c in df.columns if c not in declared]
+    extra = [F.col(c) for c in names if c not in declared]
     return df.select(*typed, *extra)
 
 

@@ -17,7 +17,8 @@ def test_ntile_matches_sql(spark, values, tiles, parts):
     rows = [(f"k{i:03d}", v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "k string, v int")
     n = len(rows)
-    ranked = global_position(df, [F.col("v").desc_nulls_first(), F.col("k").asc()], "pos", partitions=parts)
+    ranked = global_position(df, [F.col("v").desc_nulls_first(), F.col("k").asc()], "pos", partitions=parts,
+                             single_task_bytes=-1 if parts > 1 else None)
     got = sorted((r.k, r.t) for r in ranked.select("k", ntile_of_position("pos", F.lit(n), tiles).alias("t")).collect())
     con = duckdb.connect()
     con.execute("CREATE TABLE t (k VARCHAR, v INTEGER)")
@@ -31,15 +32,17 @@ def test_ntile_matches_sql(spark, values, tiles, parts):
 def test_positions_are_a_permutation_under_any_partitioning(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("v"))
     for parts in (1, 3, 16):
-        pos = [r.position for r in global_position(df, [F.col("v")], partitions=parts).orderBy("v").collect()]
-        assert pos == list(range(1, 1001))
+        for limit in (-1, None):
+            ranked = global_position(df, [F.col("v")], partitions=parts, single_task_bytes=limit)
+            assert [r.position for r in ranked.orderBy("v").collect()] == list(range(1, 1001))
 
 
 def test_running_totals(spark):
     df = spark.createDataFrame([(i, i % 3) for i in range(50)], "k int, x int")
-    got = [r.c for r in running_totals(df, [F.col("k").desc()], {"c": "x"}, partitions=4).orderBy(F.desc("k")).collect()]
     xs = [k % 3 for k in range(49, -1, -1)]
-    assert got == [sum(xs[:i + 1]) for i in range(50)]
+    for limit in (-1, None):
+        run = running_totals(df, [F.col("k").desc()], {"c": "x"}, partitions=4, single_task_bytes=limit)
+        assert [r.c for r in run.orderBy(F.desc("k")).collect()] == [sum(xs[:i + 1]) for i in range(50)]
 
 
 def test_first_row_per_key_keeps_lowest_line(spark):
