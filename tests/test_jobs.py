@@ -53,9 +53,11 @@ def test_csv_reviews_keep_quoted_newlines_in_one_row(spark, scratch):
     assert len(rows) == 2 and rows[0].review_comment_message == 'great, really\nfast "delivery"'
 
 
-def test_ingest_rejects_counts_match_sql(spark, sf001):
-    got = {(r.table_name, r.column_name, r.reason): r.row_count for r in etl.ingest_rejects(spark, sf001).collect()}
-    con = duck(sf001)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ingest_rejects_counts_match_sql(spark, scale):
+    location = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = {(r.table_name, r.column_name, r.reason): r.row_count for r in etl.ingest_rejects(spark, location).collect()}
+    con = duck(location)
     expected = {}
     for table, key in (("purchase_orders", "order_id"), ("customers", "customer_id"), ("products", "product_id"),
                        ("sellers", "seller_id"), ("reviews", "review_id")):
