@@ -5,12 +5,12 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mercato.plans import cleaning, validation
 from mercato.session import work_path
 from mercato.sources.raw import read_raw_tables
-from mercato.sources.warehouse import WAREHOUSE_TABLES, current_version, new_run_id, read_warehouse, write_warehouse
+from mercato.sources.warehouse import (WAREHOUSE_TABLES, current_version, new_run_id, read_warehouse,
+                                      table_row_counts, write_warehouse)
 
 # Warehouse table -> (raw export, cleaning step).
 LOAD_PLAN = {
@@ -32,17 +32,11 @@ def load_warehouse(spark: SparkSession, raw_location: str, warehouse: str, fmt:
     """
     raw = read_raw_tables(spark, raw_location, fmt)
     run_id = new_run_id()
-    counts = []
     for name, (source, clean) in LOAD_PLAN.items():
         table = cleaning.clean_products(raw["products"], raw["category_translation"]) if clean is None \
             else clean(raw[source])
         write_warehouse(spark, table, warehouse, name, run_id)
-        counts.append(read_warehouse(spark, warehouse, name).agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), "row_count"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return table_row_counts({name: read_warehouse(spark, warehouse, name) for name in LOAD_PLAN})
 
 
 def default_warehouse(spark: SparkSession, raw_location: str) -> str:

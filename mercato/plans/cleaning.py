@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions import (parse_decimal, parse_double, parse_integral, parse_timestamp,
                                strip_unicode, title_case_letter_runs)
-from mercato.operators import drop_null_keys, first_row_per_key
+from mercato.operators import coerce_numerics, drop_null_keys, first_row_per_key, impute_median
 
 ORDER_TIMESTAMPS = ("order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
                     "order_delivered_customer_date", "order_estimated_delivery_date")
@@ -136,15 +136,8 @@ def clean_products(raw: DataFrame, translation: DataFrame, columns=None) -> Data
     the dedupe, as the export is cleaned column by column.
     """
     out = _pick(PRODUCT_COLUMNS, columns, "product_id")
-    parsed = raw.select(*[parse_double(c).alias(c) if c in PRODUCT_MEASURES else F.col(c)
-                          for c in PRODUCT_COLUMNS])
-    needs_median = [c for c in PRODUCT_MEASURES if c in out]
-    if needs_median:
-        medians = raw.agg(*[F.median(parse_double(c)).alias(f"_median_{c}") for c in needs_median])
-        parsed = parsed.crossJoin(F.broadcast(medians))
-        for c in needs_median:
-            parsed = parsed.withColumn(c, F.coalesce(F.col(c), F.col(f"_median_{c}")))
-        parsed = parsed.drop(*[f"_median_{c}" for c in needs_median])
+    parsed = coerce_numerics(raw.select(*PRODUCT_COLUMNS), PRODUCT_MEASURES, "double")
+    parsed = impute_median(parsed, [c for c in PRODUCT_MEASURES if c in out])
     if "product_category_name" in out:
         parsed = translate_categories(parsed, translation)
     carried = sorted(set(out) | {"line_no"}, key=list(PRODUCT_COLUMNS).index)

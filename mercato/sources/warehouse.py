@@ -14,6 +14,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_TABLES = ("orders", "items", "customers", "products", "sellers", "payments", "reviews")
 
@@ -64,3 +65,35 @@ def read_warehouse(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"warehouse table {name!r} has no committed version in {warehouse}")
     return spark.read.parquet(version)
+
+
+def table_row_counts(tables: dict[str, DataFrame], expected: dict[str, int] | None = None) -> DataFrame:
+    """Row count per table, one row each; with ``expected``, also the expected count and whether they match."""
+    out = None
+    for name, df in tables.items():
+        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        if expected is not None:
+            row = row.withColumn("expected_count", F.lit(expected.get(name)).cast("bigint")) \
+                .withColumn("matches", F.col("row_count") == F.col("expected_count"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
+               batch_size: int = 1000, mode: str = "overwrite") -> None:
+    """Store ``df`` in a database table through JDBC, inserting ``batch_size`` rows per batch.
+
+    ``mode="overwrite"`` replaces the table, as a full reload does. The JDBC
+    driver of the database must be on the cluster's classpath.
+    """
+    df.write.mode(mode).option("batchsize", batch_size).jdbc(url, table, properties=properties or {})
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+              partition_column: str | None = None, lower_bound: int | None = None,
+              upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Read a database table through JDBC, split into ``num_partitions`` ranges of ``partition_column``."""
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=properties or {})
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+                           numPartitions=num_partitions, properties=properties or {})
