@@ -25,7 +25,6 @@ def _order_level(orders: DataFrame, items: DataFrame, reviews: DataFrame, paymen
     pays = payments.groupBy("order_id").agg(F.sum("payment_installments").alias("_inst_sum"),
                                             F.count("payment_installments").alias("_inst_n"))
     return (orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp")
-            .filter(F.col("customer_id").isNotNull())
             .join(lines, "order_id", "left").join(revs, "order_id", "left").join(pays, "order_id", "left"))
 
 
@@ -60,14 +59,14 @@ def churn_features(orders: DataFrame, items: DataFrame, reviews: DataFrame, paym
     """
     per_order = _order_level(orders, items, reviews, payments)
     delivered = F.col("order_status") == "delivered"
-    per_buyer = per_order.groupBy("customer_id").agg(
+    per_buyer = per_order.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.max("order_purchase_timestamp").alias("last_purchase_date"),
         F.count_if(delivered).alias("_freq"),
         F.sum(F.when(delivered, F.col("_price_sum"))).alias("_spend"),
         F.sum(F.when(delivered, F.col("_price_n"))).alias("_lines"),
         F.sum("_score_sum").alias("_ssum"), F.sum("_score_n").alias("_sn"),
         F.sum("_inst_sum").alias("_isum"), F.sum("_inst_n").alias("_in"))
-    reference = orders.agg(F.max("order_purchase_timestamp").alias("_ref"))
+    reference = per_order.agg(F.max("order_purchase_timestamp").alias("_ref"))
     since = floor_days_between(F.col("_ref"), F.col("last_purchase_date"))
 
     def mean(total, n):
