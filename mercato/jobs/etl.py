@@ -68,3 +68,16 @@ def ingest_rejects(spark: SparkSession, location: str, quarantine_location: str
     target = quarantine_location or work_path(spark, "quarantine", new_run_id())
     rejected.write.mode("errorifexists").parquet(target)
     return validation.reject_counts(spark.read.parquet(target))
+
+
+# Reference SQL (DuckDB dialect) of the stored row counts over the raw exports.
+WAREHOUSE_ROW_COUNTS_SQL = cleaning.clean_tables_sql(
+    "orders_c", "items_c", "customers_c", "products_c", "sellers_c", "payments_c", "reviews_c") + """
+SELECT 'orders' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM orders_c
+UNION ALL SELECT 'items', count(*) FROM items_c
+UNION ALL SELECT 'customers', count(*) FROM customers_c
+UNION ALL SELECT 'products', count(*) FROM products_c
+UNION ALL SELECT 'sellers', count(*) FROM sellers_c
+UNION ALL SELECT 'payments', count(*) FROM payments_c
+UNION ALL SELECT 'reviews', count(*) FROM reviews_c
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions import floor_days_between
 from mercato.operators import global_position, with_share
+from mercato.plans.cleaning import clean_tables_sql, sql_floor_days
 
 FEATURES = ("order_frequency", "total_spend", "avg_order_value", "avg_review_score", "avg_installments")
 CHURN_DAYS = 180
@@ -141,3 +142,56 @@ def churn_rule_score(features: DataFrame) -> DataFrame:
     action = F.create_map(*[x for k, v in RULE_ACTIONS.items() for x in (F.lit(k), F.lit(v))])
     return (features.select("customer_id", score.alias("score"))
             .withColumn("risk", risk).withColumn("action", action[F.col("risk")]))
+
+
+# Reference SQL (DuckDB dialect) over the raw exports; tests compare with it.
+
+_LABELS_CTE = """
+, ref AS (SELECT max(order_purchase_timestamp) AS r FROM orders_c),
+last_c AS (SELECT customer_id, max(order_purchase_timestamp) AS last_purchase_date FROM orders_c
+           WHERE customer_id IS NOT NULL GROUP BY 1),
+labels_c AS (SELECT customer_id, last_purchase_date, """ + sql_floor_days("ref.r", "last_purchase_date") + \
+    """ AS days_since_purchase,
+  CAST(CASE WHEN """ + sql_floor_days("ref.r", "last_purchase_date") + """ > 180 THEN 1 ELSE 0 END AS INTEGER) AS churned
+  FROM last_c, ref)
+"""
+
+CHURN_LABELS_SQL = clean_tables_sql("orders_c") + _LABELS_CTE + "SELECT * FROM labels_c"
+
+CHURN_RATE_SQL = clean_tables_sql("orders_c") + _LABELS_CTE + """
+SELECT churned, CAST(count(*) AS BIGINT) AS n, 100.0 * count(*) / sum(count(*)) OVER () AS pct
+FROM labels_c GROUP BY 1 ORDER BY 1
+"""
+
+_FEATURES_CTE = _LABELS_CTE + """
+, freq AS (SELECT customer_id, count(DISTINCT order_id) AS f FROM orders_c WHERE order_status = 'delivered' GROUP BY 1),
+spend AS (SELECT o.customer_id, sum(i.price) AS s, CAST(sum(i.price) AS DOUBLE) / count(i.price) AS a
+          FROM orders_c o JOIN items_c i ON o.order_id = i.order_id WHERE o.order_status = 'delivered' GROUP BY 1),
+rev AS (SELECT o.customer_id, CAST(sum(r.review_score) AS DOUBLE) / count(r.review_score) AS a
+        FROM orders_c o JOIN reviews_c r ON o.order_id = r.order_id GROUP BY 1),
+inst AS (SELECT o.customer_id, CAST(sum(p.payment_installments) AS DOUBLE) / count(p.payment_installments) AS a
+         FROM orders_c o JOIN payments_c p ON o.order_id = p.order_id GROUP BY 1),
+features_c AS (SELECT l.customer_id, l.last_purchase_date,
+  CAST(coalesce(l.days_since_purchase, 0) AS BIGINT) AS days_since_purchase, l.churned,
+  CAST(coalesce(freq.f, 0) AS DOUBLE) AS order_frequency, CAST(coalesce(spend.s, 0) AS DOUBLE) AS total_spend,
+  coalesce(spend.a, 0.0) AS avg_order_value, coalesce(rev.a, 0.0) AS avg_review_score,
+  coalesce(inst.a, 0.0) AS avg_installments
+  FROM labels_c l LEFT JOIN freq ON l.customer_id = freq.customer_id
+  LEFT JOIN spend ON l.customer_id = spend.customer_id LEFT JOIN rev ON l.customer_id = rev.customer_id
+  LEFT JOIN inst ON l.customer_id = inst.customer_id)
+"""
+
+CHURN_FEATURES_SQL = clean_tables_sql("orders_c", "items_c", "reviews_c", "payments_c") + _FEATURES_CTE + \
+    "SELECT * FROM features_c"
+
+CHURN_RULE_SCORE_SQL = clean_tables_sql("orders_c", "items_c", "reviews_c", "payments_c") + _FEATURES_CTE + """
+, sc AS (SELECT customer_id, CAST(least(100, (CASE WHEN order_frequency = 1 THEN 40 ELSE 0 END)
+    + (CASE WHEN total_spend < 100 THEN 20 ELSE 0 END) + (CASE WHEN avg_review_score < 3 THEN 25 ELSE 0 END)
+    + (CASE WHEN avg_installments > 6 THEN 15 ELSE 0 END)) AS INTEGER) AS score FROM features_c)
+SELECT customer_id, score,
+  CASE WHEN score >= 60 THEN 'High' WHEN score >= 30 THEN 'Medium' ELSE 'Low' END AS risk,
+  CASE WHEN score >= 60 THEN 'Send retention offer or discount coupon immediately.'
+       WHEN score >= 30 THEN 'Send re-engagement email within 7 days.'
+       ELSE 'Continue standard engagement.' END AS action
+FROM sc
+"""
