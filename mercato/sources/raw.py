@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.operators.ranking import global_position
+
 # Required columns of each raw export and their declared types.
 RAW_SCHEMAS: dict[str, dict[str, str]] = {
     "purchase_orders": {
@@ -78,8 +80,26 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*typed, *extra)
 
 
+def with_line_numbers(df: DataFrame, out: str = "line_no") -> DataFrame:
+    """Number rows 1, 2, ... in file order (file path, then offset of the file split, then row in split).
+
+    For exports that carry no line number: "first row of a key" then means
+    the first in the file, as when the file is read top to bottom. The
+    numbering is an exact distributed rank, so it does not depend on how
+    the files are split into tasks.
+    """
+    tagged = df.select("*", F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.file_block_start").alias("_block"),
+                       F.monotonically_increasing_id().alias("_row"))
+    ranked = global_position(tagged, [F.col("_file"), F.col("_block"), F.col("_row")], out)
+    return ranked.drop("_file", "_block", "_row")
+
+
 def read_raw(spark: SparkSession, location: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw export from ``location`` (a folder holding ``<table>.<fmt>``)."""
+    """Read one raw export from ``location`` (a folder holding ``<table>.<fmt>``).
+
+    A CSV export without a ``line_no`` column gets one from its file order.
+    """
     path = f"{location.rstrip('/')}/{table}.{fmt}"
     if fmt == "csv":
         reader = (spark.read.option("header", True).option("escape", '"')
@@ -89,6 +109,8 @@ def read_raw(spark: SparkSession, location: str, table: str, fmt: str = "parquet
         df = reader.csv(path)
     else:
         df = spark.read.format(fmt).load(path)
+    if "line_no" in RAW_SCHEMAS[table] and "line_no" not in df.columns:
+        df = with_line_numbers(df)
     return conform(df, table)
 
 

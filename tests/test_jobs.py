@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.jobs import etl, notebooks, reports
-from mercato.plans import forecast
+from mercato.plans import cleaning, forecast
 from mercato.sources.raw import MissingColumnError, read_raw
 from mercato.sources.warehouse import WAREHOUSE_TABLES, read_warehouse
 from tests.oracle import duck
@@ -53,6 +53,26 @@ def test_csv_reviews_keep_quoted_newlines_in_one_row(spark, scratch):
     assert len(rows) == 2 and rows[0].review_comment_message == 'great, really\nfast "delivery"'
 
 
+def test_csv_without_line_numbers_is_numbered_in_file_order(spark, scratch):
+    path = os.path.join(scratch, "csv")
+    os.makedirs(path)
+    with open(os.path.join(path, "purchase_orders.csv"), "w", encoding="utf-8") as f:
+        f.write("order_id,customer_id,order_status,order_purchase_timestamp,order_approved_at,"
+                "order_delivered_carrier_date,order_delivered_customer_date,order_estimated_delivery_date\n")
+        for i in range(2000):
+            f.write(f"o{i % 1500:05d},c{i:05d},{'delivered' if i < 1500 else 'canceled'},,,,,\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        raw = read_raw(spark, path, "purchase_orders", fmt="csv")
+        rows = raw.select("customer_id", "line_no").collect()
+        assert sorted((r.line_no, r.customer_id) for r in rows) == [(i + 1, f"c{i:05d}") for i in range(2000)]
+        statuses = {r.order_id: r.order_status for r in cleaning.clean_orders(raw).collect()}
+        assert set(statuses.values()) == {"delivered"}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_ingest_rejects_counts_match_sql(spark, scale):
     location = os.path.join(os.environ["TEST_DATA_DIR"], scale)
