@@ -103,6 +103,18 @@ def top_sellers(spark: SparkSession, location: str) -> DataFrame:
                              t.sellers("seller_id", "seller_state"))
 
 
+def category_monthly_revenue(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return sales.category_monthly_revenue(t.orders(*_O), t.items("order_id", "product_id", "price"),
+                                          t.products("product_id", "product_category_name"))
+
+
+def freight_share_by_state(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return sales.freight_share_by_state(t.orders(*_O), t.items("order_id", "price", "freight_value"),
+                                        t.customers("customer_id", "customer_state"))
+
+
 # Orders --------------------------------------------------------------------
 
 def order_funnel(spark: SparkSession, location: str) -> DataFrame:
@@ -183,6 +195,12 @@ def late_delivery_review_impact(spark: SparkSession, location: str) -> DataFrame
     return delivery.late_delivery_review_impact(t.orders(*_D), t.reviews("review_id", "order_id", "review_score"))
 
 
+def seller_delivery_performance(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return delivery.seller_delivery_performance(t.orders(*_D), t.items("order_id", "seller_id"),
+                                                t.sellers("seller_id", "seller_state"))
+
+
 # Reviews -------------------------------------------------------------------
 
 def review_score_distribution(spark: SparkSession, location: str) -> DataFrame:

@@ -111,6 +111,27 @@ def late_delivery_review_impact(orders: DataFrame, reviews: DataFrame) -> DataFr
     ).orderBy("delivery_type")
 
 
+def seller_delivery_performance(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per seller: delivered orders with a delivery date, how many arrived a whole day or more late, and the mean delay.
+
+    Each (seller, order) pair counts once, however many of the order's lines
+    the seller shipped; pairs are formed by a distinct over the two keys
+    before the per-seller aggregate.
+    """
+    delivered = delivered_orders(orders).filter(F.col("order_delivered_customer_date").isNotNull()).select(
+        "order_id",
+        floor_days_between("order_delivered_customer_date", "order_estimated_delivery_date").alias("_delay"))
+    pairs = (items.select("order_id", "seller_id").filter(F.col("seller_id").isNotNull()).distinct()
+             .join(delivered, "order_id"))
+    per_seller = pairs.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(F.col("_delay") >= 1).alias("late_orders"),
+        F.avg("_delay").alias("avg_delay_days"))
+    return (per_seller.join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+            .select("seller_id", "seller_state", "orders", "late_orders",
+                    pct("late_orders", "orders").alias("late_pct"), "avg_delay_days")
+            .orderBy(F.col("late_pct").desc(), F.col("seller_id").asc()))
+
+
 # Reference SQL (DuckDB dialect) over the raw exports; tests compare with it.
 
 DELIVERY_DURATIONS_SQL = clean_tables_sql("orders_c") + """
@@ -156,3 +177,14 @@ SELECT delivery_type, CAST(n AS BIGINT) AS total_orders,
   CAST((2000 * n + sum(n) OVER ()) // (2 * sum(n) OVER ()) AS DOUBLE) / 10 AS percentage
 FROM g ORDER BY 1
 """
+
+SELLER_DELIVERY_PERFORMANCE_SQL = clean_tables_sql("orders_c", "items_c", "sellers_c") + """
+, d AS (SELECT order_id, """ + sql_floor_days("order_delivered_customer_date", "order_estimated_delivery_date") + \
+    """ AS delay FROM orders_c WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL),
+pairs AS (SELECT DISTINCT i.order_id, i.seller_id FROM items_c i WHERE i.seller_id IS NOT NULL),
+g AS (SELECT p.seller_id, count(*) AS n, count(*) FILTER (WHERE d.delay >= 1) AS late, avg(d.delay) AS a
+      FROM pairs p JOIN d ON p.order_id = d.order_id GROUP BY 1)
+SELECT g.seller_id, s.seller_state, CAST(g.n AS BIGINT) AS orders, CAST(g.late AS BIGINT) AS late_orders,
+  100.0 * g.late / g.n AS late_pct, g.a AS avg_delay_days
+FROM g LEFT JOIN sellers_c s ON g.seller_id = s.seller_id ORDER BY late_pct DESC, g.seller_id
+"""

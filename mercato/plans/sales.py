@@ -174,6 +174,45 @@ def top_sellers(orders: DataFrame, items: DataFrame, sellers: DataFrame, k: int
             .orderBy("rank"))
 
 
+def category_monthly_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Delivered revenue, orders and lines per purchase month and translated category.
+
+    Lines of unknown products or with no purchase time are left out. The
+    product lookup is a dimension joined at line level, since an order
+    counts once per category however many of its lines fall in it.
+    """
+    sales = delivered_sales(orders.select("order_id", "order_status", "order_purchase_timestamp"),
+                            items.select("order_id", "product_id", "price"))
+    return (sales.filter(F.col("order_purchase_timestamp").isNotNull())
+            .join(products.select("product_id", "product_category_name"), "product_id")
+            .groupBy(month_start("order_purchase_timestamp").alias("month"), "product_category_name")
+            .agg(F.coalesce(F.sum("price"), F.lit(0)).cast("double").alias("revenue"),
+                 F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"))
+            .orderBy("month", "product_category_name"))
+
+
+def freight_share_by_state(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Freight as a percentage of item price per buyer state, over delivered lines with both amounts.
+
+    Amounts are summed per buyer before the join with buyers, so a buyer with
+    many orders is one row by then.
+    """
+    sales = delivered_sales(orders.select("order_id", "order_status", "customer_id"),
+                            items.select("order_id", "price", "freight_value"))
+    per_buyer = (sales.filter(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
+                 .groupBy("customer_id").agg(F.sum("price").alias("_price"), F.sum("freight_value").alias("_freight"),
+                                             F.count(F.lit(1)).alias("_lines")))
+    return (per_buyer.join(customers.select("customer_id", "customer_state"), "customer_id")
+            .filter(F.col("customer_state").isNotNull())
+            .groupBy("customer_state")
+            .agg(F.sum("_price").alias("_p"), F.sum("_freight").alias("_f"), F.sum("_lines").alias("lines"))
+            .select("customer_state", F.col("_p").cast("double").alias("price"),
+                    F.col("_f").cast("double").alias("freight"),
+                    F.when(F.col("_p") > 0, F.lit(100.0) * F.col("_f").cast("double") / F.col("_p").cast("double"))
+                    .alias("freight_pct"), "lines")
+            .orderBy("customer_state"))
+
+
 # Reference SQL (DuckDB dialect) over the raw exports, as views under their
 # raw names. Tests compare the Spark plans with it.
 
@@ -254,3 +293,20 @@ SELECT top.seller_id, s.seller_state, CAST(top.rev AS DOUBLE) AS revenue,
   CAST(row_number() OVER (ORDER BY top.rev DESC, top.seller_id ASC) AS INTEGER) AS rank
 FROM top LEFT JOIN sellers_c s ON top.seller_id = s.seller_id ORDER BY rank
 """
+
+CATEGORY_MONTHLY_REVENUE_SQL = clean_tables_sql("orders_c", "items_c", "products_c") + _SALES_CTE + """
+SELECT CAST(date_trunc('month', s.order_purchase_timestamp) AS DATE) AS month, p.product_category_name,
+  CAST(coalesce(sum(s.price), 0) AS DOUBLE) AS revenue, CAST(count(DISTINCT s.order_id) AS BIGINT) AS orders,
+  CAST(count(*) AS BIGINT) AS lines
+FROM sales_c s JOIN products_c p ON s.product_id = p.product_id
+WHERE s.order_purchase_timestamp IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+FREIGHT_SHARE_BY_STATE_SQL = clean_tables_sql("orders_c", "items_c", "customers_c") + _SALES_CTE + """
+, g AS (SELECT c.customer_state, sum(s.price) AS p, sum(s.freight_value) AS f, count(*) AS n
+        FROM sales_c s JOIN customers_c c ON s.customer_id = c.customer_id
+        WHERE s.price IS NOT NULL AND s.freight_value IS NOT NULL AND c.customer_state IS NOT NULL GROUP BY 1)
+SELECT customer_state, CAST(p AS DOUBLE) AS price, CAST(f AS DOUBLE) AS freight,
+  CASE WHEN p > 0 THEN 100.0 * CAST(f AS DOUBLE) / CAST(p AS DOUBLE) END AS freight_pct, CAST(n AS BIGINT) AS lines
+FROM g ORDER BY 1
+"""
