@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,5 +30,9 @@ def first_row_per_key(df: DataFrame, keys: list[str], order: str = "line_no") ->
 
 
 def drop_null_keys(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Drop rows in which any of ``cols`` is null."""
-    return df.dropna(subset=cols)
+    """Drop rows in which any of ``cols`` is null.
+
+    Written as ``IS NOT NULL`` tests (not ``dropna``) so the filter reaches the
+    Parquet reader, which can skip row groups by their null counts.
+    """
+    return df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))

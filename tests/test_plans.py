@@ -24,7 +24,12 @@ def test_reports_run_without_python(spark, sf001, name):
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
-    plan = plan_of(reports.order_funnel(spark, sf001))
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = plan_of(reports.order_funnel(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all("customer_id" not in s and "order_purchase_timestamp" not in s for s in schemas)
 
