@@ -16,7 +16,11 @@ from mercato.sources.warehouse import read_warehouse
 
 
 class Marketplace:
-    """Cleaned views over the raw exports in ``location``."""
+    """Cleaned views over the raw exports in ``location``.
+
+    Only declared columns are read, so Parquet exports are opened with the
+    declared schema rather than an inferred one.
+    """
 
     def __init__(self, spark: SparkSession, location: str, fmt: str = "parquet"):
         self.spark, self.location, self.fmt = spark, location, fmt
@@ -24,7 +28,7 @@ class Marketplace:
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
-            self._raw[name] = read_raw(self.spark, self.location, name, self.fmt)
+            self._raw[name] = read_raw(self.spark, self.location, name, self.fmt, extra_columns=False)
         return self._raw[name]
 
     def orders(self, *cols: str) -> DataFrame:

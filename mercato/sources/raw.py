@@ -95,12 +95,24 @@ def with_line_numbers(df: DataFrame, out: str = "line_no") -> DataFrame:
     return ranked.drop("_file", "_block", "_row")
 
 
-def read_raw(spark: SparkSession, location: str, table: str, fmt: str = "parquet") -> DataFrame:
+def declared_ddl(table: str) -> str:
+    """The declared columns of a raw export as a DDL schema string."""
+    return ", ".join(f"`{c}` {t}" for c, t in RAW_SCHEMAS[table].items())
+
+
+def read_raw(spark: SparkSession, location: str, table: str, fmt: str = "parquet",
+             extra_columns: bool = True) -> DataFrame:
     """Read one raw export from ``location`` (a folder holding ``<table>.<fmt>``).
 
+    By default the export's own schema is read, a missing required column
+    fails and extra columns pass through. With ``extra_columns=False`` a
+    Parquet export is read with the declared schema only, which skips reading
+    the file footers to infer one (reports need only declared columns).
     A CSV export without a ``line_no`` column gets one from its file order.
     """
     path = f"{location.rstrip('/')}/{table}.{fmt}"
+    if fmt == "parquet" and not extra_columns:
+        return spark.read.schema(declared_ddl(table)).parquet(path)
     if fmt == "csv":
         reader = (spark.read.option("header", True).option("escape", '"')
                   .option("inferSchema", False).option("mode", "PERMISSIVE"))
