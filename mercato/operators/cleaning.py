@@ -37,12 +37,10 @@ def normalize_text(df: DataFrame, cases: dict[str, str]) -> DataFrame:
 def impute_median(df: DataFrame, cols) -> DataFrame:
     """Fill nulls with each column's exact median over all rows (a column with no value stays null).
 
-    The medians are one aggregate row, joined by broadcast.
+    Each median is a scalar subquery; Spark merges subqueries over the same
+    input into one aggregate.
     """
     cols = list(cols)
     if not cols:
         return df
-    medians = df.agg(*[F.median(c).alias(f"_median_{c}") for c in cols])
-    filled = df.crossJoin(F.broadcast(medians))
-    return _replace(filled, {c: F.coalesce(F.col(c), F.col(f"_median_{c}")) for c in cols}) \
-        .drop(*[f"_median_{c}" for c in cols])
+    return _replace(df, {c: F.coalesce(F.col(c), df.select(F.median(c)).scalar()) for c in cols})

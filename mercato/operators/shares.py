@@ -11,11 +11,9 @@ from mercato.functions.math import pct, pct_half_up
 def with_share(df: DataFrame, count_col: str, out: str, digits: int | None = None) -> DataFrame:
     """Add ``out = 100 * count / sum(count)`` over all rows of ``df``.
 
-    ``df`` is a grouped result (one row per class), so its total is a one-row
-    aggregate joined back by broadcast instead of an unpartitioned window.
+    The total is a scalar subquery (computed once, then a constant in every
+    task) rather than an unpartitioned window or a join.
     """
-    total = df.agg(F.sum(count_col).alias("_total"))
-    joined = df.crossJoin(F.broadcast(total))
-    share = pct(F.col(count_col), F.col("_total")) if digits is None \
-        else pct_half_up(F.col(count_col), F.col("_total"), digits)
-    return joined.withColumn(out, share).drop("_total")
+    total = df.select(F.sum(count_col)).scalar()
+    share = pct(F.col(count_col), total) if digits is None else pct_half_up(F.col(count_col), total, digits)
+    return df.withColumn(out, share)

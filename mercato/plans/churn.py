@@ -35,11 +35,11 @@ def churn_labels(orders: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
     Churned means more than ``days`` whole (floored) days; an unknown last
     purchase is not churned.
     """
-    reference = orders.agg(F.max("order_purchase_timestamp").alias("_ref"))
+    reference = orders.select(F.max("order_purchase_timestamp")).scalar()
     last = (orders.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
             .agg(F.max("order_purchase_timestamp").alias("last_purchase_date")))
-    since = floor_days_between(F.col("_ref"), F.col("last_purchase_date"))
-    return last.crossJoin(F.broadcast(reference)).select(
+    since = floor_days_between(reference, F.col("last_purchase_date"))
+    return last.select(
         "customer_id", "last_purchase_date", since.alias("days_since_purchase"),
         F.when(since > days, 1).otherwise(0).cast("int").alias("churned"))
 
@@ -67,13 +67,13 @@ def churn_features(orders: DataFrame, items: DataFrame, reviews: DataFrame, paym
         F.sum(F.when(delivered, F.col("_price_n"))).alias("_lines"),
         F.sum("_score_sum").alias("_ssum"), F.sum("_score_n").alias("_sn"),
         F.sum("_inst_sum").alias("_isum"), F.sum("_inst_n").alias("_in"))
-    reference = per_order.agg(F.max("order_purchase_timestamp").alias("_ref"))
-    since = floor_days_between(F.col("_ref"), F.col("last_purchase_date"))
+    reference = per_order.select(F.max("order_purchase_timestamp")).scalar()
+    since = floor_days_between(reference, F.col("last_purchase_date"))
 
     def mean(total, n):
         return F.when(F.col(n) > 0, F.col(total).cast("double") / F.col(n)).otherwise(F.lit(0.0))
 
-    return per_buyer.crossJoin(F.broadcast(reference)).select(
+    return per_buyer.select(
         "customer_id", "last_purchase_date",
         F.coalesce(since, F.lit(0)).cast("bigint").alias("days_since_purchase"),
         F.when(since > days, 1).otherwise(0).cast("int").alias("churned"),
@@ -108,14 +108,14 @@ def stratified_split(features: DataFrame, test_fraction: float = 0.2, seed: int
 def standardize_features(features: DataFrame, split: DataFrame, cols=FEATURES) -> DataFrame:
     """Z-scores of ``cols`` from the training rows' means and population deviations (0 gives 1)."""
     joined = features.select("customer_id", *cols).join(split.select("customer_id", "split"), "customer_id")
-    stats = joined.filter(F.col("split") == "train").agg(
-        *[F.avg(c).alias(f"_m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols])
-    scaled = joined.crossJoin(F.broadcast(stats))
+    train = joined.filter(F.col("split") == "train")
     out = [F.col("customer_id"), F.col("split")]
     for c in cols:
-        s = F.when(F.col(f"_s_{c}") == 0, F.lit(1.0)).otherwise(F.col(f"_s_{c}"))
-        out.append(((F.col(c) - F.col(f"_m_{c}")) / s).alias(c))
-    return scaled.select(*out)
+        mean = train.select(F.avg(c)).scalar()
+        dev = train.select(F.stddev_pop(c)).scalar()
+        s = F.when(dev == 0, F.lit(1.0)).otherwise(dev)
+        out.append(((F.col(c) - mean) / s).alias(c))
+    return joined.select(*out)
 
 
 RULE_ACTIONS = {

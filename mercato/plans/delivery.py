@@ -31,22 +31,21 @@ def delivery_histogram(durations: DataFrame, bins: int = 50) -> DataFrame:
     edge comparison puts it.
     """
     values = durations.select(F.col("delivery_days").cast("double").alias("v")).filter(F.col("v").isNotNull())
-    stats = values.agg(F.min("v").alias("_mn"), F.max("v").alias("_mx"))
-    bounds = stats.select(
-        F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("_lo0"),
-        F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi0"),
-    ).filter(F.col("_lo0").isNotNull()).withColumn("_w", (F.col("_hi0") - F.col("_lo0")) / F.lit(bins))
+    mn, mx = values.select(F.min("v")).scalar(), values.select(F.max("v")).scalar()
+    lo0 = F.when(mn == mx, mn - 0.5).otherwise(mn)
+    hi0 = F.when(mn == mx, mx + 0.5).otherwise(mx)
+    width = (hi0 - lo0) / F.lit(bins)
 
     def edge(b):
-        return F.col("_lo0") + b * F.col("_w")
+        return lo0 + b * width
 
-    guess = F.least(F.greatest(F.floor((F.col("v") - F.col("_lo0")) / F.col("_w")), F.lit(0)), F.lit(bins - 1))
-    binned = values.crossJoin(F.broadcast(bounds)).withColumn("_b", guess)
+    guess = F.least(F.greatest(F.floor((F.col("v") - lo0) / width), F.lit(0)), F.lit(bins - 1))
+    binned = values.withColumn("_b", guess)
     binned = binned.withColumn("_b", F.when(F.col("v") < edge(F.col("_b")), F.col("_b") - 1).otherwise(F.col("_b")))
     binned = binned.withColumn("_b", F.when((F.col("_b") < bins - 1) & (F.col("v") >= edge(F.col("_b") + 1)),
                                             F.col("_b") + 1).otherwise(F.col("_b")))
     counts = binned.groupBy(F.greatest(F.col("_b"), F.lit(0)).cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    grid = values.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(bounds))
+    grid = values.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")).filter(mn.isNotNull())
     return (grid.join(counts, "bin", "left")
             .select("bin", edge(F.col("bin")).alias("lo"), edge(F.col("bin") + 1).alias("hi"),
                     F.coalesce(F.col("n"), F.lit(0)).alias("n"))
@@ -103,11 +102,11 @@ def late_delivery_review_impact(orders: DataFrame, reviews: DataFrame) -> DataFr
     per_type = rows.groupBy("delivery_type").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("review_score").alias("_sum"), F.count("review_score").alias("_cnt"))
-    total = per_type.agg(F.sum("total_orders").alias("_all"))
-    return per_type.crossJoin(F.broadcast(total)).select(
+    total = per_type.select(F.sum("total_orders")).scalar()
+    return per_type.select(
         "delivery_type", "total_orders",
         ratio_half_up("_sum", "_cnt", 2).alias("avg_review_score"),
-        pct_half_up("total_orders", "_all", 1).alias("percentage"),
+        pct_half_up("total_orders", total, 1).alias("percentage"),
     ).orderBy("delivery_type")
 
 

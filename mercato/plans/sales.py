@@ -97,13 +97,12 @@ def executive_kpis(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> D
     The review mean covers every review, whatever its order's status.
     """
     totals = _sales_totals(orders, items)
-    review_mean = reviews.agg(F.avg("review_score").alias("avg_review_score"))
-    return totals.crossJoin(review_mean).select(
+    return totals.select(
         F.col("_revenue").cast("double").alias("total_revenue"),
         "total_orders",
         F.when(F.col("total_orders") > 0,
                F.col("_revenue").cast("double") / F.col("total_orders")).alias("avg_order_value"),
-        "avg_review_score",
+        reviews.select(F.avg("review_score")).scalar().alias("avg_review_score"),
     )
 
 
@@ -115,16 +114,15 @@ def business_summary(orders: DataFrame, items: DataFrame, reviews: DataFrame) ->
     denominator.
     """
     totals = _sales_totals(orders, items)
-    review_mean = reviews.agg(F.avg("review_score").alias("avg_review_score"))
     delay = floor_days_between("order_delivered_customer_date", "order_estimated_delivery_date")
-    late = delivered_orders(orders).agg(
-        pct(F.count_if(delay >= 1), F.count(F.lit(1))).alias("late_pct"))
-    return totals.crossJoin(review_mean).crossJoin(late).select(
+    late = delivered_orders(orders).select(pct(F.count_if(delay >= 1), F.count(F.lit(1)))).scalar()
+    return totals.select(
         F.col("_revenue").cast("double").alias("total_revenue"),
         "total_orders", "total_customers",
         F.when(F.col("total_orders") > 0,
                F.col("_revenue").cast("double") / F.col("total_orders")).alias("avg_order_value"),
-        "avg_review_score", "late_pct",
+        reviews.select(F.avg("review_score")).scalar().alias("avg_review_score"),
+        late.alias("late_pct"),
     )
 
 
