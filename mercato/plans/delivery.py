@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import floor_days_between, pct, pct_half_up, ratio_half_up
@@ -28,24 +28,30 @@ def delivery_histogram(durations: DataFrame, bins: int = 50) -> DataFrame:
     Bins are ``[lo, hi)`` except the last, which also holds the maximum. A
     constant column spans value +- 0.5. The bin of each value is computed
     from the bin edges themselves, so a value on an edge lands where the
-    edge comparison puts it.
+    edge comparison puts it. The data is read once, to count rows per
+    distinct day value; bounds and bins are then worked out on that small
+    table (one row per distinct value).
     """
-    values = durations.select(F.col("delivery_days").cast("double").alias("v")).filter(F.col("v").isNotNull())
-    mn, mx = values.select(F.min("v")).scalar(), values.select(F.max("v")).scalar()
-    lo0 = F.when(mn == mx, mn - 0.5).otherwise(mn)
-    hi0 = F.when(mn == mx, mx + 0.5).otherwise(mx)
-    width = (hi0 - lo0) / F.lit(bins)
+    values = (durations.filter(F.col("delivery_days").isNotNull())
+              .groupBy(F.col("delivery_days").cast("double").alias("v")).agg(F.count(F.lit(1)).alias("_k")))
+    # One row per distinct day value: a window over all of them is a small single-task sort.
+    everything = Window.partitionBy()
+    mn, mx = F.min("v").over(everything), F.max("v").over(everything)
+    stats = values.select("v", "_k", F.when(mn == mx, mn - 0.5).otherwise(mn).alias("_lo0"),
+                          F.when(mn == mx, mx + 0.5).otherwise(mx).alias("_hi0"))
+    stats = stats.withColumn("_w", (F.col("_hi0") - F.col("_lo0")) / F.lit(bins))
 
     def edge(b):
-        return lo0 + b * width
+        return F.col("_lo0") + b * F.col("_w")
 
-    guess = F.least(F.greatest(F.floor((F.col("v") - lo0) / width), F.lit(0)), F.lit(bins - 1))
-    binned = values.withColumn("_b", guess)
+    guess = F.least(F.greatest(F.floor((F.col("v") - F.col("_lo0")) / F.col("_w")), F.lit(0)), F.lit(bins - 1))
+    binned = stats.withColumn("_b", guess)
     binned = binned.withColumn("_b", F.when(F.col("v") < edge(F.col("_b")), F.col("_b") - 1).otherwise(F.col("_b")))
     binned = binned.withColumn("_b", F.when((F.col("_b") < bins - 1) & (F.col("v") >= edge(F.col("_b") + 1)),
                                             F.col("_b") + 1).otherwise(F.col("_b")))
-    counts = binned.groupBy(F.greatest(F.col("_b"), F.lit(0)).cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    grid = values.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")).filter(mn.isNotNull())
+    counts = binned.groupBy(F.greatest(F.col("_b"), F.lit(0)).cast("int").alias("bin")).agg(F.sum("_k").alias("n"))
+    grid = stats.select("_lo0", "_w").limit(1).select(
+        F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), "_lo0", "_w")
     return (grid.join(counts, "bin", "left")
             .select("bin", edge(F.col("bin")).alias("lo"), edge(F.col("bin") + 1).alias("hi"),
                     F.coalesce(F.col("n"), F.lit(0)).alias("n"))

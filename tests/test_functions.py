@@ -62,3 +62,15 @@ def test_exact_half_up_rounding(spark):
 def test_risk_bins_are_right_closed(spark):
     got = one_col(spark, [0.0, 0.3, 0.30001, 0.6, 1.0, None], risk_segment, "double")
     assert got == [None, "Low Risk", "Medium Risk", "Medium Risk", "High Risk", None]
+
+
+def test_histogram_edges(spark):
+    from mercato.plans.delivery import delivery_histogram
+    const = spark.createDataFrame([(7,), (7,)], "delivery_days bigint")
+    rows = delivery_histogram(const).collect()
+    assert len(rows) == 50 and rows[0].lo == 6.5 and rows[-1].hi == 7.5 and sum(r.n for r in rows) == 2
+    spread = spark.createDataFrame([(0,), (5,), (10,), (None,)], "delivery_days bigint")
+    rows = delivery_histogram(spread).collect()
+    assert rows[0].n == 1 and rows[25].n == 1 and rows[49].n == 1 and sum(r.n for r in rows) == 3
+    empty = spark.createDataFrame([(None,)], "delivery_days bigint")
+    assert delivery_histogram(empty).count() == 0
