@@ -47,16 +47,18 @@ def monthly_active_customers(orders: DataFrame) -> DataFrame:
             .orderBy("month"))
 
 
-def approx_monthly_active_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers per purchase month (HyperLogLog++), for very long histories.
+def approx_monthly_active_customers(orders: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct buyers per purchase month from HyperLogLog sketches, for very long histories.
 
-    The months are exact; each count is an estimate with relative standard
-    error ``rsd``. Per-month sketches are fixed-size, so the aggregate never
-    holds the buyer ids themselves.
+    The months are exact; each count is estimated from a DataSketches HLL
+    sketch with ``2**lg_k`` buckets (relative standard error about
+    ``1.04 / sqrt(2**lg_k)``, 0.8% at the default). Sketches are small and
+    mergeable, so the aggregate never holds the buyer ids themselves.
     """
     return (orders.filter(F.col("order_purchase_timestamp").isNotNull())
             .groupBy(month_start("order_purchase_timestamp").alias("month"))
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("customers"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("customers"))
+            .select("month", F.col("customers").cast("bigint").alias("customers"))
             .orderBy("month"))
 
 
