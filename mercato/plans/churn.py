@@ -35,10 +35,10 @@ def churn_labels(orders: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
     Churned means more than ``days`` whole (floored) days; an unknown last
     purchase is not churned.
     """
-    reference = orders.select(F.max("order_purchase_timestamp")).scalar()
+    latest_purchase = orders.select(F.max("order_purchase_timestamp")).scalar()
     last = (orders.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
             .agg(F.max("order_purchase_timestamp").alias("last_purchase_date")))
-    since = floor_days_between(reference, F.col("last_purchase_date"))
+    since = floor_days_between(latest_purchase, F.col("last_purchase_date"))
     return last.select(
         "customer_id", "last_purchase_date", since.alias("days_since_purchase"),
         F.when(since > days, 1).otherwise(0).cast("int").alias("churned"))
@@ -67,8 +67,8 @@ def churn_features(orders: DataFrame, items: DataFrame, reviews: DataFrame, paym
         F.sum(F.when(delivered, F.col("_price_n"))).alias("_lines"),
         F.sum("_score_sum").alias("_ssum"), F.sum("_score_n").alias("_sn"),
         F.sum("_inst_sum").alias("_isum"), F.sum("_inst_n").alias("_in"))
-    reference = per_order.select(F.max("order_purchase_timestamp")).scalar()
-    since = floor_days_between(reference, F.col("last_purchase_date"))
+    latest_purchase = per_order.select(F.max("order_purchase_timestamp")).scalar()
+    since = floor_days_between(latest_purchase, F.col("last_purchase_date"))
 
     def mean(total, n):
         return F.when(F.col(n) > 0, F.col(total).cast("double") / F.col(n)).otherwise(F.lit(0.0))
