@@ -218,6 +218,11 @@ def worst_reviewed_categories(spark: SparkSession, location: str) -> DataFrame:
         t.products("product_id", "product_category_name"), t.reviews("review_id", "order_id", "review_score"))
 
 
+def review_response_times(spark: SparkSession, location: str) -> DataFrame:
+    return reviews.review_response_times(_t(spark, location).reviews(
+        "review_id", "review_score", "review_creation_date", "review_answer_timestamp"))
+
+
 # Payments ------------------------------------------------------------------
 
 def installment_comparison(spark: SparkSession, location: str) -> DataFrame:
@@ -244,6 +249,12 @@ def revenue_by_payment_type(spark: SparkSession, location: str) -> DataFrame:
                                             t.payments("order_id", "payment_type", "payment_value"))
 
 
+def payment_installment_buckets(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return payments.payment_installment_buckets(t.orders("order_id", "order_status"),
+                                                t.payments("order_id", "payment_installments", "payment_value"))
+
+
 # Forecast ------------------------------------------------------------------
 
 def sales_forecast(spark: SparkSession, location: str) -> DataFrame:

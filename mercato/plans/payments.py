@@ -74,6 +74,29 @@ def revenue_by_payment_type(orders: DataFrame, payments: DataFrame) -> DataFrame
             .orderBy(F.col("revenue").desc(), F.col("payment_type").asc()))
 
 
+INSTALLMENT_BUCKETS = ("1", "2-3", "4-6", "7-12", "13+", "Unknown")
+
+
+def payment_installment_buckets(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Delivered orders and their paid value by the order's largest installment count.
+
+    Buckets: 1 (also 0), 2-3, 4-6, 7-12, 13+, and Unknown when no payment row
+    of the order states installments. Payments are reduced to one row per
+    order before the join with delivered orders; ``pct`` is the bucket's
+    share of those orders.
+    """
+    per_order = payments.groupBy("order_id").agg(F.max("payment_installments").alias("_inst"),
+                                                 F.sum("payment_value").alias("_paid"))
+    paid = per_order.join(delivered_orders(orders).select("order_id"), "order_id")
+    n = F.col("_inst")
+    bucket = (F.when(n.isNull(), "Unknown").when(n <= 1, "1").when(n <= 3, "2-3").when(n <= 6, "4-6")
+              .when(n <= 12, "7-12").otherwise("13+"))
+    counts = paid.groupBy(bucket.alias("installments")).agg(
+        F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("_paid"), F.lit(0)).cast("double").alias("paid_value"))
+    order = F.array_position(F.array(*[F.lit(b) for b in INSTALLMENT_BUCKETS]), F.col("installments"))
+    return with_share(counts, "orders", "pct").orderBy(order)
+
+
 # Reference SQL (DuckDB dialect) over the raw exports; tests compare with it.
 
 def _installment_sql(fanout: bool) -> str:
@@ -111,3 +134,12 @@ FROM payments_c WHERE payment_type IS NOT NULL
   AND order_id IN (SELECT order_id FROM orders_c WHERE order_status = 'delivered')
 GROUP BY 1 ORDER BY revenue DESC, payment_type
 """
+
+PAYMENT_INSTALLMENT_BUCKETS_SQL = clean_tables_sql("orders_c", "payments_c") + """
+, p AS (SELECT order_id, max(payment_installments) AS n, sum(payment_value) AS paid FROM payments_c GROUP BY 1),
+b AS (SELECT CASE WHEN n IS NULL THEN 'Unknown' WHEN n <= 1 THEN '1' WHEN n <= 3 THEN '2-3' WHEN n <= 6 THEN '4-6'
+                  WHEN n <= 12 THEN '7-12' ELSE '13+' END AS installments, paid
+      FROM p WHERE order_id IN (SELECT order_id FROM orders_c WHERE order_status = 'delivered')),
+g AS (SELECT installments, count(*) AS orders, CAST(coalesce(sum(paid), 0) AS DOUBLE) AS paid_value FROM b GROUP BY 1)
+SELECT installments, CAST(orders AS BIGINT) AS orders, paid_value, 100.0 * orders / sum(orders) OVER () AS pct FROM g
+"""
