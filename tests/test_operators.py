@@ -50,3 +50,22 @@ def test_first_row_per_key_keeps_lowest_line(spark):
                                "k string, line_no long, v string")
     got = sorted(first_row_per_key(df, ["k"]).collect(), key=lambda r: r.line_no)
     assert [(r.k, r.v) for r in got] == [("a", "first"), ("b", "only"), (None, "n1")]
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    n = 30_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), F.col("id").cast("string"))).alias("k"),
+        (F.lit(n) - F.col("id")).alias("line_no"), F.col("id").alias("v"))
+    firsts = {r.k: r.v for r in first_row_per_key(df, ["k"]).collect()}
+    assert len(firsts) == 1 + 2 * n // 3 and firsts["hot"] == 29_997
+
+
+def test_quartiles_with_a_third_of_rows_tied(spark):
+    rows = [(f"c{i:05d}", 0 if i % 3 == 0 else i) for i in range(3001)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    for limit in (-1, None):
+        ranked = global_position(df, [F.col("v").desc(), F.col("k").asc()], "pos", partitions=8,
+                                 single_task_bytes=limit, total="n")
+        tiles = ranked.select(ntile_of_position("pos", "n", 4).alias("t")).groupBy("t").count().collect()
+        assert sorted(r["count"] for r in tiles) == [750, 750, 750, 751]
