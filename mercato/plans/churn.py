@@ -195,3 +195,10 @@ SELECT customer_id, score,
        ELSE 'Continue standard engagement.' END AS action
 FROM sc
 """
+
+STRATIFIED_SPLIT_SQL = clean_tables_sql("orders_c", "items_c", "reviews_c", "payments_c") + _FEATURES_CTE + """
+, h AS (SELECT customer_id, churned, md5('42:' || customer_id) AS hh FROM features_c),
+r AS (SELECT customer_id, churned, row_number() OVER (PARTITION BY churned ORDER BY hh, customer_id) AS rk,
+             count(*) OVER (PARTITION BY churned) AS n FROM h)
+SELECT customer_id, churned, CASE WHEN rk <= (400 * n + 1000) // 2000 THEN 'test' ELSE 'train' END AS split FROM r
+"""
