@@ -133,3 +133,21 @@ def test_forecast_repeats_a_weekday_pattern(spark):
 
 def test_warehouse_tables_named_as_documented():
     assert WAREHOUSE_TABLES == ("orders", "items", "customers", "products", "sellers", "payments", "reviews")
+
+
+def test_churn_training_job_writes_every_table(spark, scratch):
+    location = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    wh, out = os.path.join(scratch, "wh"), os.path.join(scratch, "churn")
+    etl.load_warehouse(spark, location, wh).collect()
+    auc = {r.model: r.auc for r in notebooks.run_churn_model_training(spark, wh, out).collect()}
+    assert set(auc) == {"Logistic Regression", "Random Forest", "Boosted Trees"}
+    assert all(v is None or 0.0 <= v <= 1.0 for v in auc.values())
+    features = read_warehouse(spark, out, "churn_features").count()
+    assert read_warehouse(spark, out, "stratified_split").count() == features
+    assert read_warehouse(spark, out, "churn_risk_segments").count() == features
+    test_rows = read_warehouse(spark, out, "stratified_split").filter("split = 'test'").count()
+    assert read_warehouse(spark, out, "test_scores").count() == 3 * test_rows
+    assert read_warehouse(spark, out, "shap_values").count() == 5 * test_rows
+    for name in ("classification_report", "roc_curve", "revenue_at_risk"):
+        assert read_warehouse(spark, out, name).count() > 0
+    assert any(name.startswith("boosted-") for name in os.listdir(os.path.join(out, "models")))
