@@ -67,3 +67,11 @@ def test_cleaning_is_idempotent_on_orders(spark, sf001):
                               for c in once.columns])
     twice = cleaning.clean_orders(raw_again)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_table_row_counts_compare_with_expected(spark):
+    from mercato.sources.warehouse import table_row_counts
+    tables = {"a": spark.range(3), "b": spark.range(0)}
+    got = {r.table_name: (r.row_count, r.expected_count, r.matches)
+           for r in table_row_counts(tables, {"a": 3, "b": 1}).collect()}
+    assert got == {"a": (3, 3, True), "b": (0, 1, False)}
