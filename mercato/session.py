@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -38,22 +36,25 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by the whole cluster for checkpoints and job outputs.
 
-    It is the session's checkpoint folder (``spark.checkpoint.dir``). Only
-    when the session names none, as in a local test session, a fresh
-    temporary folder is created and registered as the checkpoint folder.
+    It is the configured ``spark.checkpoint.dir``, so a restarted application
+    finds what an earlier one wrote. Where that is unset it is a folder below
+    ``spark.sql.warehouse.dir``.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="mercato-checkpoints-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shared"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, for tables a job writes for itself."""
-    base = shared_dir(spark).rstrip("/")
-    return "/".join([base, *parts])
+    return "/".join([shared_dir(spark).rstrip("/"), *parts])
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that a lost executor costs no recomputation."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
