@@ -27,22 +27,29 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 LAST_SPACE = re.compile(f"(?<=[{SPACE}])(?=[{SPACE}][^{SPACE}])")
-# Chunks whose ids a worker keeps, and the longest chunk it keeps; memory stays below about 100 MB.
-KEPT_CHUNKS, KEPT_LENGTH = 400_000, 40
+# Chunks whose ids a worker keeps, and the longest chunk it keeps; memory stays below about 150 MB.
+KEPT_CHUNKS, KEPT_LENGTH = 300_000, 40
 
 
 class ChunkIds(dict):
-    """Maps a chunk to its token ids, packed as little-endian 32-bit integers."""
+    """Maps a chunk to its token ids, packed as little-endian 32-bit integers.
+
+    When it is full it starts anew, and takes back from its former content what occurs again.
+    """
 
     def __init__(self, rank_file: bytes) -> None:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         self.encoding = tiktoken.Encoding("local", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.former: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = [i for part in LAST_SPACE.split(chunk) for i in self.encoding.encode_ordinary(part)]
-        packed = np.array(ids, "<i4").tobytes()
+        packed = self.former.get(chunk)
+        if packed is None:
+            ids = [i for part in LAST_SPACE.split(chunk) for i in self.encoding.encode_ordinary(part)]
+            packed = np.array(ids, "<i4").tobytes()
         if len(chunk) <= KEPT_LENGTH:
             if len(self) >= KEPT_CHUNKS:
+                self.former = dict(self)
                 self.clear()
             self[chunk] = packed
         return packed

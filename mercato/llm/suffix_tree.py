@@ -6,10 +6,10 @@ diverges from that of the context without its earliest word. A word is scored in
 the longest context that stayed; what that context rarely or never saw next is left
 to the shorter one, and at last to the words' own frequencies.
 
-Frequent means a share of all tokens, not a count: at most ``1 / MIN_SHARE`` words,
-and as many runs of two or of three words, can pass in a corpus of any size. So the
-tree and its words can be broadcast. All other words, without bound, stay in tables
-that are joined.
+Frequent means a share of all tokens, not a count: at most ``1 / WORD_SHARE`` words,
+and ``1 / RUN_SHARE`` runs of two or of three words, can pass in a corpus of any
+size. So the tree and its words can be broadcast. All other words, without bound,
+stay in tables that are joined.
 """
 
 from __future__ import annotations
@@ -23,13 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.text import blocks, distinct_pieces, occurrences, piece_frequencies, words_of
+from mercato.llm.text import blocks, distinct_pieces, piece_occurrences, words_of
 from mercato.session import checkpointed
 
 DEPTH = 2
-MIN_SHARE = 1e-5
-# Frequent words are numbered from 1, so a run of words is one integer.
-CODE_BITS = 17
+WORD_SHARE = 1e-6
+RUN_SHARE = 1e-5
+# Frequent words are numbered from 1, the most frequent first, so a run of words is one integer.
+CODE_BITS = 20
 # Bits by which a context's predictions must beat those of its suffix, on average, to stay.
 MIN_DIVERGENCE = 0.01
 # Weight of the shorter context's distribution, in observations.
@@ -116,17 +117,18 @@ def _flat(codes: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return codes.flatten().to_numpy(zero_copy_only=False).astype(np.int64), np.repeat(np.arange(len(codes)), sizes)
 
 
-def _frequent_runs(encoded: DataFrame, length: int, shorter: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+def _frequent_runs(encoded: DataFrame, length: int, shorter: np.ndarray, least: float, last_code: int) -> tuple[np.ndarray, np.ndarray]:
     """Runs of ``length`` + 1 words that training texts have at least ``least`` times, and their counts.
 
-    A run can only be frequent if the runs within it are; from three words on,
-    those are looked up in ``shorter``.
+    A run can only be frequent if its words are, whose codes end at ``last_code``,
+    and the runs within it, which from three words on are looked up in ``shorter``.
     """
     known = encoded.sparkSession.sparkContext.broadcast(shorter)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = run_keys(*_flat(batch.column(0)), length)
+            codes, doc = _flat(batch.column(0))
+            keys = run_keys(np.where(codes <= last_code, codes, 0), doc, length)
             keys = keys[keys > 0]
             if length > 1:
                 within = _find(known.value, keys >> CODE_BITS)[1] & _find(known.value, keys & (1 << CODE_BITS * length) - 1)[1]
@@ -154,7 +156,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     vocabulary = checkpointed(distinct_pieces(docs, text, tokens_of, training))
     n_train, n_distinct, n_once = (int(n or 0) for n in vocabulary.agg(
         F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first())
-    least = max(1.0, n_train * MIN_SHARE)
+    least, least_run = (max(1.0, n_train * share) for share in (WORD_SHARE, RUN_SHARE))
     unknown = (n_once + 0.5) / (n_train + 1)
     size = n_train + 0.5 * (n_distinct + 1)
 
@@ -177,7 +179,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     encoded = checkpointed(rows.mapInArrow(encode, f"doc_id {id_type}, codes array<int>, training boolean"))
     runs, run_counts = np.arange(len(counts)), counts
     for length in range(1, DEPTH + 1):
-        longer, longer_counts = _frequent_runs(encoded, length, runs, least)
+        longer, longer_counts = _frequent_runs(encoded, length, runs, least_run, int((counts >= least_run).sum()))
         # A context occurs as often as the run of its own words.
         tree.add_level(longer, longer_counts, run_counts[np.searchsorted(runs, longer >> CODE_BITS)])
         runs, run_counts = longer, longer_counts
@@ -204,9 +206,16 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     own = F.when(F.col("n") > 0, alone + float(np.log10(1 - unknown)) if n_train else alone).otherwise(float(np.log10(unknown)))
     rare = vocabulary.where(F.col("n") < least).select("piece", (F.col("n") > 0).cast("bigint").alias("known"),
                                                        alone.alias("base"), own.alias("own"))
-    found = occurrences(piece_frequencies(docs, doc_id, text, lambda x: [t for t in tokens_of(x) if t not in shared.value]), rare)
-    of_rare = found.select("doc_id", F.col("count").cast("bigint").alias("n_tokens"), (F.col("count") * F.col("known")).alias("n_known"),
-                           (F.col("count") * F.col("base")).alias("base_score"), (F.col("count") * F.col("own")).alias("score"))
+
+    def rare_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for block in blocks(batches, 1):
+            yield pa.RecordBatch.from_arrays(list(piece_occurrences(
+                block.column(0), block.column(1).to_pylist(), lambda x: [t for t in tokens_of(x) if t not in known])), ["piece", "doc_ids"])
+
+    of_rare = (rows.select("doc_id", "text").mapInArrow(rare_words, f"piece string, doc_ids array<{id_type}>").join(rare, "piece")
+               .select(F.explode("doc_ids").alias("doc_id"), F.lit(1).cast("bigint").alias("n_tokens"), F.col("known").alias("n_known"),
+                       F.col("base").alias("base_score"), F.col("own").alias("score")))
     return (of_frequent.unionByName(of_rare).groupBy("doc_id")
             .agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known")],
                  F.lit(n_train).cast("bigint").alias("train_tokens"), F.sum("base_score").alias("base_score"),

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-TO_LOWER = str.maketrans(UPPER, UPPER.lower())
 WORD = re.compile("[^\x20\x09-\x0d]+")
 SPACES = "[\\x20\\x09-\\x0D]+"
 # Text handled together inside a task; bounds the memory of its word lists.
@@ -26,7 +25,8 @@ BLOCK_BYTES = 16 * 1024 * 1024
 
 def words_of(text: str | None) -> list[str]:
     """The words of one text, in order."""
-    return WORD.findall((text or "").translate(TO_LOWER))
+    # Only A-Z have lower-case forms among bytes, which are much faster to convert than characters.
+    return WORD.findall((text or "").encode().lower().decode())
 
 
 def words_column(text: Column) -> Column:
@@ -60,59 +60,32 @@ class Codes(dict):
         return code
 
 
-def piece_frequencies(docs: DataFrame, doc_id: str, text: str,
-                      split: Callable[[str], list[str]]) -> DataFrame:
-    """How often each piece occurs in each document.
+def block_pieces(texts: list[str | None], split: Callable[[str], list[str]]) -> tuple[Codes, np.ndarray, np.ndarray]:
+    """Number the pieces of a block of texts: the numbers, each occurrence's number, and its text's place."""
+    codes, pieces = Codes(), [split(t or "") for t in texts]
+    sizes = np.fromiter(map(len, pieces), np.int64, len(texts))
+    code = np.fromiter(map(codes.__getitem__, chain.from_iterable(pieces)), np.int64, int(sizes.sum()))
+    return codes, code, np.repeat(np.arange(len(texts)), sizes)
 
-    ``split`` cuts a text into pieces. One row holds a piece with the ids of
-    the documents of one block of input that have it (``doc_ids``) and its
-    count in each (``counts``). A frequent piece thus has one row per block
-    instead of one per document, and no row exceeds its block.
-    """
-    id_type = docs.schema[doc_id].dataType.simpleString()
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, 1):
-            ids, texts, codes = block.column(0), block.column(1).to_pylist(), Codes()
-            pieces = [split(t or "") for t in texts]
-            sizes = np.fromiter(map(len, pieces), np.int64, len(texts))
-            code = np.fromiter(map(codes.__getitem__, chain.from_iterable(pieces)), np.int64, int(sizes.sum()))
-            pairs, counts = np.unique(code * len(texts) + np.repeat(np.arange(len(texts)), sizes), return_counts=True)
-            offsets = pa.array(np.searchsorted(pairs, np.arange(len(codes) + 1) * len(texts)).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(list(codes), pa.string()),
-                pa.ListArray.from_arrays(offsets, ids.take(pa.array(pairs % len(texts)))),
-                pa.ListArray.from_arrays(offsets, pa.array(counts.astype(np.int32))),
-            ], ["piece", "doc_ids", "counts"])
-
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        count, f"piece string, doc_ids array<{id_type}>, counts array<int>")
-
-
-def distinct_pieces(docs: DataFrame, text: str, split: Callable[[str], list[str]], weight: Column) -> DataFrame:
+def piece_occurrences(ids: pa.Array, texts: list[str | None], split: Callable[[str], list[str]]) -> tuple[pa.Array, pa.Array]:
+    """The distinct pieces of a block of texts, and for each the ids of its texts, once per occurrence."""
+    codes, code, text = block_pieces(texts, split)
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(code, minlength=len(codes)))]).astype(np.int32)
+    return (pa.array(list(codes), pa.string()),
+            pa.ListArray.from_arrays(pa.array(offsets), ids.take(pa.array(text[np.argsort(code, kind="stable")]))))
+
+
+def distinct_pieces(docs: DataFrame, text_column: str, split: Callable[[str], list[str]], weight: Column) -> DataFrame:
     """Every distinct piece of the texts, with its count summed over the rows where ``weight`` is true."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, 0):
-            codes = Codes()
-            pieces = [split(t or "") for t in block.column(0).to_pylist()]
-            sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-            code = np.fromiter(map(codes.__getitem__, chain.from_iterable(pieces)), np.int64, int(sizes.sum()))
-            counted = np.repeat(block.column(1).to_numpy(zero_copy_only=False), sizes)
+            codes, code, text = block_pieces(block.column(0).to_pylist(), split)
+            counted = block.column(1).to_numpy(zero_copy_only=False)[text]
             total = np.bincount(code[counted], minlength=len(codes)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(list(codes), pa.string()), pa.array(total)], ["piece", "n"])
 
-    rows = docs.select(F.col(text).alias("text"), F.coalesce(weight, F.lit(False)).alias("counted"))
+    rows = docs.select(F.col(text_column).alias("text"), F.coalesce(weight, F.lit(False)).alias("counted"))
     return (rows.mapInArrow(count, "piece string, n bigint")
             .groupBy("piece").agg(F.sum("n").alias("n")))
-
-
-def occurrences(frequencies: DataFrame, values: DataFrame) -> DataFrame:
-    """Join per-document frequencies to one row of values per piece: a row per document and piece.
-
-    The frequencies are the side with hot pieces; as a plain join of two
-    shuffled inputs, adaptive execution splits those.
-    """
-    return (frequencies.join(values, "piece")
-            .select(*[c for c in values.columns if c != "piece"], F.inline(F.arrays_zip("doc_ids", "counts")))
-            .withColumnsRenamed({"doc_ids": "doc_id", "counts": "count"}))
