@@ -27,8 +27,8 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 LAST_SPACE = re.compile(f"(?<=[{SPACE}])(?=[{SPACE}][^{SPACE}])")
-# Chunks whose ids a worker keeps, and the longest chunk it keeps; memory stays below about 150 MB.
-KEPT_CHUNKS, KEPT_LENGTH = 300_000, 40
+# Chunks whose ids a worker keeps, and the longest chunk it keeps; memory stays below about 300 MB.
+KEPT_CHUNKS, KEPT_LENGTH = 700_000, 40
 
 
 class ChunkIds(dict):
