@@ -3,7 +3,8 @@
 The raw exports carry every value as text, with junk such as ``N/A``,
 ``0000-00-00 00:00:00``, ``2020-02-30 10:00:00``, ``R$ 12,90`` or ``NaN``.
 These parsers accept only the well-formed shapes and return null otherwise,
-also under ANSI mode.
+also under ANSI mode. The patterns end in ``\\z``, as ``$`` would let a final
+line break pass.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: ASCII digits, optionally a point and more digits.
-PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?\z"
 # A zone-less timestamp written exactly as yyyy-MM-dd HH:mm:ss.
-PLAIN_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+PLAIN_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c) -> Column:

@@ -1,8 +1,8 @@
 """Churn entry points over raw exports: ``name(spark, location) -> DataFrame``.
 
-The three models are fitted once per (application, location) and kept for
-the other churn queries of the same application, as fitting dominates
-their cost.
+The three models are fitted once per application and location and kept for the
+other churn queries, as fitting dominates their cost. When the exports change,
+the next query fits them anew.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from mercato.plans import churn, evaluation, explain, models, risk
 from mercato.plans.tables import Marketplace
+from mercato.sources.raw import read_raw
 
-_FITTED: dict[tuple[str, str], models.ChurnModels] = {}
+# By application and location: the state of the exports, and the models fitted on it.
+_FITTED: dict[tuple[str, str], tuple[int, models.ChurnModels]] = {}
 
 
 def _features(spark: SparkSession, location: str) -> DataFrame:
@@ -24,14 +26,27 @@ def _features(spark: SparkSession, location: str) -> DataFrame:
         t.payments("order_id", "payment_installments"))
 
 
+def _exports_state(spark: SparkSession, location: str) -> int:
+    """A hash of the names, sizes and times of the files that the models are fitted on."""
+    state = 0
+    for name in ("purchase_orders", "order_items", "reviews", "payments"):
+        files = read_raw(spark, location, name).select("_metadata.file_path", "_metadata.file_size",
+                                                       "_metadata.file_modification_time").distinct()
+        state ^= files.agg(F.coalesce(F.bit_xor(F.xxhash64(*files.columns)), F.lit(0))).first()[0]
+    return state
+
+
 def fitted_models(spark: SparkSession, location: str) -> models.ChurnModels:
-    """The churn models for ``location``, fitted on first use."""
-    key = (spark.sparkContext.applicationId, location)
-    if key not in _FITTED:
+    """The churn models for the present exports in ``location``, fitted on first use."""
+    key, state = (spark.sparkContext.applicationId, location), _exports_state(spark, location)
+    fitted = _FITTED.get(key)
+    if fitted is None or fitted[0] != state:
+        if fitted:
+            fitted[1].release()
         features = _features(spark, location)
         split = churn.stratified_split(features)
-        _FITTED[key] = models.train_churn_models(features, split)
-    return _FITTED[key]
+        _FITTED[key] = state, models.train_churn_models(features, split)
+    return _FITTED[key][1]
 
 
 def churn_labels(spark: SparkSession, location: str) -> DataFrame:

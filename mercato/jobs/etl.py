@@ -17,13 +17,17 @@ LOAD_PLAN = {
     "orders": ("purchase_orders", cleaning.clean_orders),
     "items": ("order_items", cleaning.clean_items),
     "customers": ("customers", cleaning.clean_customers),
-    "products": ("products", None),
+    "products": ("products", cleaning.clean_products),
     "sellers": ("sellers", cleaning.clean_sellers),
     "payments": ("payments", cleaning.clean_payments),
     "reviews": ("reviews", cleaning.clean_reviews),
 }
 
 
+# Free text that the warehouse leaves out. Other columns that an export adds are stored as they are.
+REVIEW_COMMENTS = ("review_comment_title", "review_comment_message")
+
+
 def load_warehouse(spark: SparkSession, raw_location: str, warehouse: str, fmt: str = "parquet") -> DataFrame:
     """Clean the raw exports and replace the seven warehouse tables; return stored row counts.
 
@@ -33,8 +37,9 @@ def load_warehouse(spark: SparkSession, raw_location: str, warehouse: str, fmt:
     raw = read_raw_tables(spark, raw_location, fmt)
     run_id = new_run_id()
     for name, (source, clean) in LOAD_PLAN.items():
-        table = cleaning.clean_products(raw["products"], raw["category_translation"]) if clean is None \
-            else clean(raw[source])
+        lookup = [raw["category_translation"]] if name == "products" else []
+        columns = [c for c in raw[source].columns if c not in REVIEW_COMMENTS]
+        table = clean(raw[source], *lookup, columns=columns)
         write_warehouse(spark, table, warehouse, name, run_id)
     return table_row_counts({name: read_warehouse(spark, warehouse, name) for name in LOAD_PLAN})
 

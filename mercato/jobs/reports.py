@@ -260,3 +260,22 @@ def payment_installment_buckets(spark: SparkSession, location: str) -> DataFrame
 def sales_forecast(spark: SparkSession, location: str) -> DataFrame:
     t = _t(spark, location)
     return forecast.sales_forecast(forecast.daily_revenue(t.orders(*_O), t.items("order_id", "price")))
+
+
+def order_payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return payments.order_payment_reconciliation(
+        t.orders("order_id", "order_status"), t.items("order_id", "product_id", "price", "freight_value"),
+        t.payments("order_id", "payment_value"))
+
+
+# Dependence and loyalty ----------------------------------------------------
+
+def seller_revenue_concentration(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return sales.seller_revenue_concentration(t.orders("order_id", "order_status"), t.items("order_id", "seller_id", "price"))
+
+
+def repeat_purchase_interval(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return customers.repeat_purchase_interval(t.orders(*_O), t.customers("customer_id", "customer_state"))

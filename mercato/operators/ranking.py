@@ -9,11 +9,6 @@ Only one small table (one row per partition) is brought together.
 The range-partitioned rows are checkpointed to the shared checkpoint folder
 before positions are read, so a retried task sees the same partitions and the
 positions stay consistent after an executor loss.
-
-Inputs whose planned size (the optimizer's estimate, the one Spark also uses
-to decide broadcasts) is below ``SINGLE_TASK_BYTES`` are ranked by one
-ordinary window in a single task instead, which saves the sampling and
-checkpoint jobs; both ways give the same exact positions.
 """
 
 from __future__ import annotations
@@ -21,25 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.session import shared_dir
+from mercato.session import checkpointed
 
 _PID = "_range_pid"
 
-# Largest estimated input ranked in one task (a sort of at most this much data).
-SINGLE_TASK_BYTES = 32 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` in bytes (no job is run)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
-def _small(df: DataFrame, single_task_bytes: int | None) -> bool:
-    limit = SINGLE_TASK_BYTES if single_task_bytes is None else single_task_bytes
-    return estimated_bytes(df) <= limit
-
-
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
@@ -47,12 +27,11 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
-    shared_dir(df.sparkSession)
     ranged = (df.repartitionByRange(_partitions(df, partitions), *order)
               .sortWithinPartitions(*order)
               .withColumn(_PID, F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id()))
-    return ranged.checkpoint(eager=True)
+    return checkpointed(ranged)
 
 
 def _offsets(ranged: DataFrame, sums: dict[str, Column]) -> DataFrame:
@@ -65,20 +44,13 @@ def _offsets(ranged: DataFrame, sums: dict[str, Column]) -> DataFrame:
 
 
 def global_position(df: DataFrame, order: list[Column], out: str = "position",
-                    partitions: int | None = None, single_task_bytes: int | None = None,
-                    total: str | None = None) -> DataFrame:
+                    partitions: int | None = None, total: str | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of each row in the total ``order``.
 
     ``order`` must be a total order (break ties with a key) for the result to
     be deterministic. With ``total``, also add the number of rows, which
     comes for free from the same pass.
     """
-    if _small(df, single_task_bytes):
-        cols = {out: F.row_number().over(Window.orderBy(*order)).cast("bigint")}
-        if total:
-            whole = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            cols[total] = F.count(F.lit(1)).over(whole)
-        return df.withColumns(cols)
     ranged = _ranged(df, order, partitions)
     offsets = _offsets(ranged, {})
     local = F.col("_mono") - F.shiftleft(F.col(_PID).cast("bigint"), 33)
@@ -89,14 +61,11 @@ def global_position(df: DataFrame, order: list[Column], out: str = "position",
 
 
 def running_totals(df: DataFrame, order: list[Column], sums: dict[str, str],
-                   partitions: int | None = None, single_task_bytes: int | None = None) -> DataFrame:
+                   partitions: int | None = None) -> DataFrame:
     """Add inclusive running sums of columns in the total ``order``.
 
     ``sums`` maps an output name to the input column it accumulates.
     """
-    if _small(df, single_task_bytes):
-        frame = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumns({k: F.sum(v).over(frame) for k, v in sums.items()})
     ranged = _ranged(df, order, partitions)
     offsets = _offsets(ranged, {f"_s_{k}": F.sum(v) for k, v in sums.items()})
     local = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

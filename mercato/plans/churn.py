@@ -109,13 +109,10 @@ def standardize_features(features: DataFrame, split: DataFrame, cols=FEATURES) -
     """Z-scores of ``cols`` from the training rows' means and population deviations (0 gives 1)."""
     joined = features.select("customer_id", *cols).join(split.select("customer_id", "split"), "customer_id")
     train = joined.filter(F.col("split") == "train")
-    out = [F.col("customer_id"), F.col("split")]
-    for c in cols:
-        mean = train.select(F.avg(c)).scalar()
-        dev = train.select(F.stddev_pop(c)).scalar()
-        s = F.when(dev == 0, F.lit(1.0)).otherwise(dev)
-        out.append(((F.col(c) - mean) / s).alias(c))
-    return joined.select(*out)
+    stats = train.select(F.struct(*[F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("dev")).alias(c) for c in cols]))
+    of = joined.withColumn("_stats", stats.scalar())
+    scale = lambda c: F.when(F.col(f"_stats.{c}.dev") == 0, F.lit(1.0)).otherwise(F.col(f"_stats.{c}.dev"))
+    return of.select("customer_id", "split", *[((F.col(c) - F.col(f"_stats.{c}.mean")) / scale(c)).alias(c) for c in cols])
 
 
 RULE_ACTIONS = {

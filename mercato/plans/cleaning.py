@@ -7,7 +7,8 @@ are append-only and later rows are re-sends.
 
 ``columns`` (where offered) narrows the output to the columns a report needs.
 Which row is kept depends only on the key and ``line_no``, so the result equals
-the full table projected on those columns, and Parquet reads only them.
+the full table projected on those columns, and Parquet reads only them. Names
+beyond the warehouse columns are passed through from the export.
 """
 
 from __future__ import annotations
@@ -34,8 +35,13 @@ PRODUCT_COLUMNS = ("product_id", "product_category_name", "product_photos_qty",
 
 
 def _pick(all_cols, columns, key):
-    wanted = list(all_cols) if columns is None else [c for c in all_cols if c in set(columns) | {key}]
-    return wanted
+    if columns is None:
+        return list(all_cols)
+    return [*[c for c in all_cols if c in set(columns) | {key}], *[c for c in columns if c not in all_cols]]
+
+
+def _with_line(out):
+    return out if "line_no" in out else [*out, "line_no"]
 
 
 def normalize_status(c):
@@ -46,7 +52,7 @@ def normalize_status(c):
 def clean_orders(raw: DataFrame, columns=None) -> DataFrame:
     """First export row per ``order_id``, five timestamps parsed, status normalised."""
     out = _pick(ORDER_COLUMNS, columns, "order_id")
-    carried = sorted(set(out) | {"line_no"}, key=list(ORDER_COLUMNS).index)
+    carried = _with_line(out)
     first = first_row_per_key(raw.select(*carried), ["order_id"], "line_no")
     exprs = {"order_status": normalize_status(F.col("order_status"))}
     exprs.update({c: parse_timestamp(c) for c in ORDER_TIMESTAMPS})
@@ -77,7 +83,7 @@ def clean_payments(raw: DataFrame, columns=None) -> DataFrame:
 def clean_reviews(raw: DataFrame, columns=None) -> DataFrame:
     """First export row per ``review_id``; dates and score parsed; comment text dropped."""
     out = _pick(REVIEW_COLUMNS, columns, "review_id")
-    carried = sorted(set(out) | {"line_no"}, key=list(REVIEW_COLUMNS).index)
+    carried = _with_line(out)
     first = first_row_per_key(raw.select(*carried), ["review_id"], "line_no")
     exprs = {"review_score": parse_integral("review_score"),
              "review_creation_date": parse_timestamp("review_creation_date"),
@@ -87,7 +93,7 @@ def clean_reviews(raw: DataFrame, columns=None) -> DataFrame:
 
 def _clean_place(raw: DataFrame, key: str, all_cols, city: str, state: str, columns) -> DataFrame:
     out = _pick(all_cols, columns, key)
-    carried = sorted(set(out) | {"line_no"}, key=list(all_cols).index)
+    carried = _with_line(out)
     first = first_row_per_key(raw.select(*carried), [key], "line_no")
     exprs = {state: F.upper(strip_unicode(state)), city: title_case_letter_runs(strip_unicode(city))}
     return first.select(*[exprs.get(c, F.col(c)).alias(c) for c in out])
@@ -136,11 +142,11 @@ def clean_products(raw: DataFrame, translation: DataFrame, columns=None) -> Data
     the dedupe, as the export is cleaned column by column.
     """
     out = _pick(PRODUCT_COLUMNS, columns, "product_id")
-    parsed = coerce_numerics(raw.select(*PRODUCT_COLUMNS), PRODUCT_MEASURES, "double")
+    parsed = coerce_numerics(raw.select(*dict.fromkeys([*PRODUCT_COLUMNS, *out])), PRODUCT_MEASURES, "double")
     parsed = impute_median(parsed, [c for c in PRODUCT_MEASURES if c in out])
     if "product_category_name" in out:
         parsed = translate_categories(parsed, translation)
-    carried = sorted(set(out) | {"line_no"}, key=list(PRODUCT_COLUMNS).index)
+    carried = _with_line(out)
     first = first_row_per_key(parsed.select(*carried), ["product_id"], "line_no")
     return first.select(*out)
 

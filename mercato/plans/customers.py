@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import cents, floor_days_between, month_start, pct, ratio_half_up, round_money
@@ -60,24 +60,46 @@ def repeat_customer_mix(orders: DataFrame) -> DataFrame:
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """Monthly cohorts by first delivered purchase and the share active in each later month.
 
-    The cohort of a buyer is a per-buyer minimum (a hash aggregate), joined
-    back to the buyer's orders; no window over all of a buyer's rows.
+    Orders are reduced to one row per buyer and month first, so a buyer with
+    many orders has as few rows as months when the buyer's first month is joined.
     """
     base = (delivered_orders(orders)
             .filter(F.col("customer_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
-            .select("customer_id", month_start("order_purchase_timestamp").alias("_month")))
+            .select("customer_id", month_start("order_purchase_timestamp").alias("_month")).distinct())
     cohorts = base.groupBy("customer_id").agg(F.min("_month").alias("cohort_month"))
     active = (base.join(cohorts, "customer_id")
               .select("customer_id", "cohort_month",
                       F.months_between("_month", "cohort_month").cast("int").alias("month_offset"))
               .groupBy("cohort_month", "month_offset")
-              .agg(F.count_distinct("customer_id").alias("customers")))
+              .agg(F.count(F.lit(1)).alias("customers")))
     sizes = active.filter(F.col("month_offset") == 0).select("cohort_month", F.col("customers").alias("_size"))
     return (active.join(sizes, "cohort_month")
             .select("cohort_month", "month_offset", "customers", pct("customers", "_size").alias("retention_pct"))
             .orderBy("cohort_month", "month_offset"))
 
 
+def repeat_purchase_interval(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Whole days between a buyer's consecutive delivered purchases, summarised per buyer state.
+
+    Shows how soon buyers of a region come back. Orders at the same time are 0
+    days apart. Intervals are counted per buyer and length before buyers are joined, and
+    the median is found in those counts.
+    """
+    bought = delivered_orders(orders).filter(F.col("customer_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
+    before = F.lag("order_purchase_timestamp").over(Window.partitionBy("customer_id").orderBy("order_purchase_timestamp"))
+    intervals = (bought.select("customer_id", "order_purchase_timestamp", before.alias("_before"))
+                 .filter(F.col("_before").isNotNull())
+                 .groupBy("customer_id", floor_days_between("order_purchase_timestamp", "_before").alias("_days"))
+                 .agg(F.count(F.lit(1)).alias("_n")))
+    return (intervals.join(customers.select("customer_id", "customer_state"), "customer_id")
+            .filter(F.col("customer_state").isNotNull())
+            .groupBy("customer_state")
+            .agg(F.count_distinct("customer_id").alias("buyers"), F.sum("_n").alias("intervals"),
+                 (F.sum(F.col("_days") * F.col("_n")) / F.sum("_n")).alias("avg_days"),
+                 F.percentile("_days", 0.5, F.col("_n")).alias("median_days"))
+            .orderBy("customer_state"))
+
+
 def rfm_segments(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Recency, frequency and monetary quintiles (5 is best) per buyer and a segment from their sum."""
     sales = delivered_sales(orders.select("order_id", "order_status", "customer_id", "order_purchase_timestamp"),

@@ -75,10 +75,11 @@ def delivery_days_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame
         "customer_id",
         floor_days_between("order_delivered_customer_date", "order_purchase_timestamp").alias("_days"),
     ).filter(F.col("_days").isNotNull())
-    return (days.join(customers.select("customer_id", "customer_state"), "customer_id")
+    per_buyer = days.groupBy("customer_id").agg(F.sum("_days").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    return (per_buyer.join(customers.select("customer_id", "customer_state"), "customer_id")
             .filter(F.col("customer_state").isNotNull())
             .groupBy("customer_state")
-            .agg(F.avg("_days").alias("avg_days"), F.count(F.lit(1)).alias("orders"))
+            .agg((F.sum("_sum") / F.sum("_n")).alias("avg_days"), F.sum("_n").alias("orders"))
             .orderBy("customer_state"))
 
 

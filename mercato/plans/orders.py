@@ -15,16 +15,16 @@ def order_funnel(orders: DataFrame) -> DataFrame:
 
     The stages are independent tests on each order (a delivery date counts
     whatever the status), so they need not nest. Rates are percentages of
-    all orders to one decimal. The cleaned table has one row per id, so one
-    pass of conditional distinct counts does it.
+    all orders to one decimal. The cleaned table has one row per id, so plain
+    conditional counts are distinct counts.
     """
-    oid = F.col("order_id")
+    known = F.col("order_id").isNotNull()
     counts = orders.agg(
-        F.count_distinct(oid).alias("total_orders"),
-        F.count_distinct(F.when(F.col("order_status").isNotNull() & (F.col("order_status") != "canceled"), oid))
+        F.count_if(known).alias("total_orders"),
+        F.count_if(known & F.col("order_status").isNotNull() & (F.col("order_status") != "canceled"))
         .alias("approved_orders"),
-        F.count_distinct(F.when(F.col("order_delivered_carrier_date").isNotNull(), oid)).alias("shipped_orders"),
-        F.count_distinct(F.when(F.col("order_delivered_customer_date").isNotNull(), oid)).alias("delivered_orders"),
+        F.count_if(known & F.col("order_delivered_carrier_date").isNotNull()).alias("shipped_orders"),
+        F.count_if(known & F.col("order_delivered_customer_date").isNotNull()).alias("delivered_orders"),
     )
     return counts.select(
         "total_orders", "approved_orders", "shipped_orders", "delivered_orders",

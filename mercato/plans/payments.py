@@ -57,6 +57,19 @@ def installment_comparison_by_order(orders: DataFrame, items: DataFrame, payment
     return _value_stats(_order_values(orders, items, payments, fanout=False))
 
 
+def order_payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order, what its lines charge against what was paid, to find payments that don't add up.
+
+    Both amounts are summed per order before the joins, so neither multiplies the
+    other. An amount with an unknown part, or without any row, is null.
+    """
+    whole = lambda amount: F.when(F.count_if(amount.isNull()) == 0, F.sum(amount)).cast("decimal(28,2)")
+    charged = items.groupBy("order_id").agg(whole(F.col("price") + F.col("freight_value")).alias("charged"))
+    paid = payments.groupBy("order_id").agg(whole(F.col("payment_value")).alias("paid"))
+    return (orders.select("order_id", "order_status").join(charged, "order_id", "left").join(paid, "order_id", "left")
+            .withColumn("difference", (F.col("paid") - F.col("charged")).cast("decimal(28,2)")))
+
+
 def payment_method_mix(payments: DataFrame) -> DataFrame:
     """Share of payment rows per non-null payment type, all orders, largest first."""
     counts = (payments.filter(F.col("payment_type").isNotNull())

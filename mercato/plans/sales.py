@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import floor_days_between, month_start, pct, round_money
+from mercato.operators import global_position, join_spread
 from mercato.plans.cleaning import clean_tables_sql, sql_floor_days
 
 SALES_COLUMNS = ("order_id", "customer_id", "order_purchase_timestamp", "order_delivered_customer_date",
@@ -84,10 +85,11 @@ def mom_growth(monthly: DataFrame) -> DataFrame:
 
 
 def _sales_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
-    sales = delivered_sales(orders.select("order_id", "order_status", "customer_id"),
-                            items.select("order_id", "price"))
-    return sales.agg(F.coalesce(F.sum("price"), F.lit(0)).alias("_revenue"),
-                     F.count_distinct("order_id").alias("total_orders"),
+    """Revenue, orders and buyers of delivered orders with lines; lines are summed per order before the join."""
+    per_order = items.groupBy("order_id").agg(F.sum("price").alias("_price"))
+    sales = delivered_orders(orders).select("order_id", "customer_id").join(per_order, "order_id")
+    return sales.agg(F.coalesce(F.sum("_price"), F.lit(0)).alias("_revenue"),
+                     F.count(F.lit(1)).alias("total_orders"),
                      F.count_distinct("customer_id").alias("total_customers"))
 
 
@@ -175,20 +177,38 @@ def top_sellers(orders: DataFrame, items: DataFrame, sellers: DataFrame, k: int
 def category_monthly_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Delivered revenue, orders and lines per purchase month and translated category.
 
-    Lines of unknown products or with no purchase time are left out. The
-    product lookup is a dimension joined at line level, since an order
-    counts once per category however many of its lines fall in it.
+    Lines of unknown products or with no purchase time are left out. An order
+    counts once per category however many of its lines fall in it, so products
+    are joined to single lines; a product with many of them is spread.
     """
     sales = delivered_sales(orders.select("order_id", "order_status", "order_purchase_timestamp"),
                             items.select("order_id", "product_id", "price"))
-    return (sales.filter(F.col("order_purchase_timestamp").isNotNull())
-            .join(products.select("product_id", "product_category_name"), "product_id")
+    return (join_spread(sales.filter(F.col("order_purchase_timestamp").isNotNull()),
+                        products.select("product_id", "product_category_name"), "product_id", "order_id")
             .groupBy(month_start("order_purchase_timestamp").alias("month"), "product_category_name")
             .agg(F.coalesce(F.sum("price"), F.lit(0)).cast("double").alias("revenue"),
                  F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"))
             .orderBy("month", "product_category_name"))
 
 
+def seller_revenue_concentration(orders: DataFrame, items: DataFrame, tops=(1, 10, 50)) -> DataFrame:
+    """Share of delivered revenue held by the top 1%, 10% and 50% of sellers.
+
+    A high share of few sellers means that the marketplace depends on them. The
+    number of sellers is rounded up. Ranks come from a distributed rank.
+    """
+    by_seller = (_revenue_by(orders, items, "seller_id").filter(F.col("seller_id").isNotNull())
+                 .select("seller_id", F.coalesce("_revenue", F.lit(0)).alias("_revenue")))
+    ranked = global_position(by_seller, [F.col("_revenue").desc(), F.col("seller_id").asc()], "_rank", total="_n")
+    within = lambda pct_: F.col("_rank") * 100 <= F.col("_n") * pct_ + 99
+    sums = ranked.agg(F.coalesce(F.sum("_revenue"), F.lit(0)).alias("_all"), F.array(*[F.struct(
+        F.lit(p).alias("top_pct"), F.count_if(within(p)).alias("sellers"),
+        F.coalesce(F.sum(F.when(within(p), F.col("_revenue"))), F.lit(0)).alias("_top")) for p in tops]).alias("_rows"))
+    return (sums.select("_all", F.inline("_rows"))
+            .select("top_pct", "sellers", F.col("_top").cast("double").alias("revenue"), pct("_top", "_all").alias("revenue_share"))
+            .orderBy("top_pct"))
+
+
 def freight_share_by_state(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """Freight as a percentage of item price per buyer state, over delivered lines with both amounts.
 

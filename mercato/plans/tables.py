@@ -18,8 +18,7 @@ from mercato.sources.warehouse import read_warehouse
 class Marketplace:
     """Cleaned views over the raw exports in ``location``.
 
-    Only declared columns are read, so Parquet exports are opened with the
-    declared schema rather than an inferred one.
+    Only declared columns are read; an export that lacks one fails.
     """
 
     def __init__(self, spark: SparkSession, location: str, fmt: str = "parquet"):

@@ -17,17 +17,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "mercato", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the reports assume.
 
     Reports compare zone-less timestamps and truncate them to months, so the
-    session time zone is pinned to UTC.
+    session time zone is pinned to UTC. The number of shuffle partitions is
+    Spark's own setting unless ``shuffle_partitions`` gives one.
     """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+               .config("spark.ui.showConsoleProgress", "false"))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -54,6 +54,10 @@ RAW_SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
+# Words that stand for a missing value in CSV exports.
+MISSING_WORDS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+                 "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
 # Raw tables whose text may hold quoted line breaks.
 _MULTILINE = {"reviews"}
 
@@ -65,7 +69,8 @@ class MissingColumnError(ValueError):
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Check the required columns and cast them to their declared types.
 
-    Required columns come first in declared order; extra columns follow.
+    Required columns come first in declared order; extra columns follow. A
+    value that does not fit its declared type becomes null.
     """
     declared = RAW_SCHEMAS[table]
     actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}
@@ -75,7 +80,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     names = list(actual)
     if names[:len(declared)] == list(declared) and all(actual[c] == t for c, t in declared.items()):
         return df
-    typed = [F.col(c).cast(t).alias(c) for c, t in declared.items()]
+    typed = [F.col(c).try_cast(t).alias(c) for c, t in declared.items()]
     extra = [F.col(c) for c in names if c not in declared]
     return df.select(*typed, *extra)
 
@@ -95,35 +100,29 @@ def with_line_numbers(df: DataFrame, out: str = "line_no") -> DataFrame:
     return ranked.drop("_file", "_block", "_row")
 
 
-def declared_ddl(table: str) -> str:
-    """The declared columns of a raw export as a DDL schema string."""
-    return ", ".join(f"`{c}` {t}" for c, t in RAW_SCHEMAS[table].items())
-
-
 def read_raw(spark: SparkSession, location: str, table: str, fmt: str = "parquet",
              extra_columns: bool = True) -> DataFrame:
     """Read one raw export from ``location`` (a folder holding ``<table>.<fmt>``).
 
-    By default the export's own schema is read, a missing required column
-    fails and extra columns pass through. With ``extra_columns=False`` a
-    Parquet export is read with the declared schema only, which skips reading
-    the file footers to infer one (reports need only declared columns).
-    A CSV export without a ``line_no`` column gets one from its file order.
+    A missing required column fails. Extra columns pass through unless
+    ``extra_columns`` is false. In CSV exports the usual words for a missing
+    value are nulls, and a file without a ``line_no`` column gets one from its
+    order of rows.
     """
     path = f"{location.rstrip('/')}/{table}.{fmt}"
-    if fmt == "parquet" and not extra_columns:
-        return spark.read.schema(declared_ddl(table)).parquet(path)
     if fmt == "csv":
         reader = (spark.read.option("header", True).option("escape", '"')
                   .option("inferSchema", False).option("mode", "PERMISSIVE"))
         if table in _MULTILINE:
             reader = reader.option("multiLine", True)
         df = reader.csv(path)
+        df = df.select(*[F.when(~F.col(c).isin(*MISSING_WORDS), F.col(c)).alias(c) for c in df.columns], "_metadata")
     else:
         df = spark.read.format(fmt).load(path)
     if "line_no" in RAW_SCHEMAS[table] and "line_no" not in df.columns:
         df = with_line_numbers(df)
-    return conform(df, table)
+    df = conform(df.drop("_metadata") if fmt == "csv" else df, table)
+    return df if extra_columns else df.select(*RAW_SCHEMAS[table])
 
 
 def read_raw_tables(spark: SparkSession, location: str, fmt: str = "parquet",

@@ -20,10 +20,10 @@ def data_dir(scale: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", 8, app_name="mercato-tests")
+    folder = tempfile.mkdtemp(prefix="mercato-test-")
+    session = build_session("local[8]", 8, app_name="mercato-tests", extra={
+        "spark.checkpoint.dir": f"{folder}/shared", "spark.sql.warehouse.dir": f"{folder}/warehouse"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mercato-test-ckpt-"))
     yield session
     session.stop()
 

@@ -17,8 +17,7 @@ def test_ntile_matches_sql(spark, values, tiles, parts):
     rows = [(f"k{i:03d}", v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "k string, v int")
     n = len(rows)
-    ranked = global_position(df, [F.col("v").desc_nulls_first(), F.col("k").asc()], "pos", partitions=parts,
-                             single_task_bytes=-1 if parts > 1 else None)
+    ranked = global_position(df, [F.col("v").desc_nulls_first(), F.col("k").asc()], "pos", partitions=parts)
     got = sorted((r.k, r.t) for r in ranked.select("k", ntile_of_position("pos", F.lit(n), tiles).alias("t")).collect())
     con = duckdb.connect()
     con.execute("CREATE TABLE t (k VARCHAR, v INTEGER)")
@@ -32,17 +31,15 @@ def test_ntile_matches_sql(spark, values, tiles, parts):
 def test_positions_are_a_permutation_under_any_partitioning(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("v"))
     for parts in (1, 3, 16):
-        for limit in (-1, None):
-            ranked = global_position(df, [F.col("v")], partitions=parts, single_task_bytes=limit)
-            assert [r.position for r in ranked.orderBy("v").collect()] == list(range(1, 1001))
+        ranked = global_position(df, [F.col("v")], partitions=parts)
+        assert [r.position for r in ranked.orderBy("v").collect()] == list(range(1, 1001))
 
 
 def test_running_totals(spark):
     df = spark.createDataFrame([(i, i % 3) for i in range(50)], "k int, x int")
     xs = [k % 3 for k in range(49, -1, -1)]
-    for limit in (-1, None):
-        run = running_totals(df, [F.col("k").desc()], {"c": "x"}, partitions=4, single_task_bytes=limit)
-        assert [r.c for r in run.orderBy(F.desc("k")).collect()] == [sum(xs[:i + 1]) for i in range(50)]
+    run = running_totals(df, [F.col("k").desc()], {"c": "x"}, partitions=4)
+    assert [r.c for r in run.orderBy(F.desc("k")).collect()] == [sum(xs[:i + 1]) for i in range(50)]
 
 
 def test_first_row_per_key_keeps_lowest_line(spark):
@@ -64,8 +61,6 @@ def test_hot_key_holding_a_third_of_rows(spark):
 def test_quartiles_with_a_third_of_rows_tied(spark):
     rows = [(f"c{i:05d}", 0 if i % 3 == 0 else i) for i in range(3001)]
     df = spark.createDataFrame(rows, "k string, v int")
-    for limit in (-1, None):
-        ranked = global_position(df, [F.col("v").desc(), F.col("k").asc()], "pos", partitions=8,
-                                 single_task_bytes=limit, total="n")
-        tiles = ranked.select(ntile_of_position("pos", "n", 4).alias("t")).groupBy("t").count().collect()
-        assert sorted(r["count"] for r in tiles) == [750, 750, 750, 751]
+    ranked = global_position(df, [F.col("v").desc(), F.col("k").asc()], "pos", partitions=8, total="n")
+    tiles = ranked.select(ntile_of_position("pos", "n", 4).alias("t")).groupBy("t").count().collect()
+    assert sorted(r["count"] for r in tiles) == [750, 750, 750, 751]
