@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from mercato.plans import cleaning, validation
 from mercato.session import work_path
 from mercato.sources.raw import read_raw_tables
-from mercato.sources.warehouse import (WAREHOUSE_TABLES, current_version, new_run_id, read_warehouse,
-                                      table_row_counts, write_warehouse)
+from mercato.sources.warehouse import (WAREHOUSE_TABLES, commit, current_tables, new_run_id, read_warehouse,
+                                      table_row_counts, write_version)
 
 # Warehouse table -> (raw export, cleaning step).
 LOAD_PLAN = {
@@ -31,17 +31,18 @@ REVIEW_COMMENTS = ("review_comment_title", "review_comment_message")
 def load_warehouse(spark: SparkSession, raw_location: str, warehouse: str, fmt: str = "parquet") -> DataFrame:
     """Clean the raw exports and replace the seven warehouse tables; return stored row counts.
 
-    Every table is written as a new version under one run id and counted by
-    reading it back, so the counts are those of the stored tables.
+    All tables are written first and then committed together. They are counted by
+    reading them back, so the counts are those of the stored tables.
     """
     raw = read_raw_tables(spark, raw_location, fmt)
-    run_id = new_run_id()
+    run_id, written = new_run_id(), {}
     for name, (source, clean) in LOAD_PLAN.items():
         lookup = [raw["category_translation"]] if name == "products" else []
         columns = [c for c in raw[source].columns if c not in REVIEW_COMMENTS]
         table = clean(raw[source], *lookup, columns=columns)
-        write_warehouse(spark, table, warehouse, name, run_id)
-    return table_row_counts({name: read_warehouse(spark, warehouse, name) for name in LOAD_PLAN})
+        written[name] = write_version(table, warehouse, name, run_id)
+    commit(spark, warehouse, written)
+    return table_row_counts({name: read_warehouse(spark, warehouse, name, written) for name in LOAD_PLAN})
 
 
 def default_warehouse(spark: SparkSession, raw_location: str) -> str:
@@ -58,7 +59,7 @@ def warehouse_full_load(spark: SparkSession, location: str) -> DataFrame:
 def ensure_warehouse(spark: SparkSession, location: str) -> str:
     """The default warehouse of ``location``, loaded first if it holds no committed tables."""
     warehouse = default_warehouse(spark, location)
-    if any(current_version(spark, warehouse, t) is None for t in WAREHOUSE_TABLES):
+    if not set(WAREHOUSE_TABLES) <= set(current_tables(spark, warehouse)):
         load_warehouse(spark, location, warehouse).collect()
     return warehouse
 

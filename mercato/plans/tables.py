@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.plans import cleaning
 from mercato.sources.raw import read_raw
-from mercato.sources.warehouse import read_warehouse
+from mercato.sources.warehouse import current_tables, read_warehouse
 
 
 class Marketplace:
@@ -53,13 +53,14 @@ class Marketplace:
 
 
 class Warehouse:
-    """The stored warehouse tables in ``location``, with the same accessors."""
+    """The warehouse tables in ``location`` as they stand when this is made, with the same accessors."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark, self.location = spark, location
+        self._current = current_tables(spark, location)
 
     def _table(self, name: str, cols) -> DataFrame:
-        df = read_warehouse(self.spark, self.location, name)
+        df = read_warehouse(self.spark, self.location, name, self._current)
         return df.select(*cols) if cols else df
 
     def orders(self, *cols: str) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Warehouse tables: one Parquet table per cleaned entity, replaced by whole versions.
-
-Each load writes every table to a new version folder
-``<warehouse>/<table>/v-<run id>``; Spark's ``_SUCCESS`` marker, written last,
-commits it. Readers take the newest committed version, so a reader never sees
-a mix of two runs, and a run stopped halfway leaves the previous contents in
-effect. Nothing is deleted: superseded versions stay until an operator purges
-them.
+"""Warehouse tables: one Parquet table per cleaned entity, replaced as a whole.
+
+Tables are written to new folders, ``<warehouse>/<table>/v-<run id>`` by a load
+and ``<warehouse>/<table>/stream-<id>`` by a stream, which adds a folder per
+micro-batch there. A commit record names the folder that each table now consists
+of. A load writes one record after all its tables, in a single file, so readers
+see either the whole load or none of it. Nothing is deleted: superseded folders
+stay until an operator purges them.
 """
 
 from __future__ import annotations
@@ -16,7 +16,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.sources.batches import BatchTable
+
 WAREHOUSE_TABLES = ("orders", "items", "customers", "products", "sellers", "payments", "reviews")
+COMMIT_SCHEMA = "commit_id string, table_name string, folder string"
 
 
 def new_run_id() -> str:
@@ -24,47 +27,47 @@ def new_run_id() -> str:
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+def write_version(df: DataFrame, warehouse: str, name: str, run_id: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` to a new folder of table ``name`` and return it; readers see it once it is committed."""
+    folder = f"{name}/v-{run_id}"
+    df.write.mode("errorifexists").parquet(f"{warehouse.rstrip('/')}/{folder}", partitionBy=partition_by)
+    return folder
 
 
-def table_path(warehouse: str, name: str) -> str:
-    return f"{warehouse.rstrip('/')}/{name}"
+def commit(spark: SparkSession, warehouse: str, folders: dict[str, str]) -> None:
+    """Make the given folders the current contents of their tables, all at once."""
+    commit_id = new_run_id()
+    rows = spark.createDataFrame([(commit_id, name, folder) for name, folder in folders.items()], COMMIT_SCHEMA)
+    rows.coalesce(1).write.mode("errorifexists").parquet(f"{warehouse.rstrip('/')}/commits/{commit_id}")
+
+
+def current_tables(spark: SparkSession, warehouse: str) -> dict[str, str]:
+    """The committed folder of every table, as of now."""
+    jvm = spark.sparkContext._jvm
+    commits = jvm.org.apache.hadoop.fs.Path(f"{warehouse.rstrip('/')}/commits")
+    if not commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(commits):
+        return {}
+    records = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(commits.toString())
+    return dict(map(tuple, records.groupBy("table_name").agg(F.max_by("folder", "commit_id")).collect()))
 
 
 def write_warehouse(spark: SparkSession, df: DataFrame, warehouse: str, name: str, run_id: str | None = None,
                     partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of table ``name`` and return its folder."""
-    version = f"{table_path(warehouse, name)}/v-{run_id or new_run_id()}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(version)
-    return version
-
-
-def current_version(spark: SparkSession, warehouse: str, name: str) -> str | None:
-    """Folder of the newest committed version of table ``name``, or None."""
-    fs, base, jvm = _fs(spark, table_path(warehouse, name))
-    if not fs.exists(base):
-        return None
-    committed = []
-    for status in fs.listStatus(base):
-        child = status.getPath()
-        if status.isDirectory() and child.getName().startswith("v-") and \
-                fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
-            committed.append(child.toString())
-    return max(committed, key=lambda p: p.rsplit("/", 1)[-1]) if committed else None
-
-
-def read_warehouse(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """Read the newest committed version of table ``name``."""
-    version = current_version(spark, warehouse, name)
-    if version is None:
+    """Replace table ``name`` by ``df`` and return its folder in the warehouse."""
+    folder = write_version(df, warehouse, name, run_id or new_run_id(), partition_by)
+    commit(spark, warehouse, {name: folder})
+    return folder
+
+
+def read_warehouse(spark: SparkSession, warehouse: str, name: str, tables: dict[str, str] | None = None) -> DataFrame:
+    """Read table ``name``. Reports over several tables pass the ``tables`` that ``current_tables`` gave once."""
+    folder = (current_tables(spark, warehouse) if tables is None else tables).get(name)
+    if folder is None:
         raise FileNotFoundError(f"warehouse table {name!r} has no committed version in {warehouse}")
-    return spark.read.parquet(version)
+    path = f"{warehouse.rstrip('/')}/{folder}"
+    if folder.startswith(f"{name}/stream-"):
+        return spark.read.parquet(*BatchTable(spark, path).committed())
+    return spark.read.parquet(path)
 
 
 def table_row_counts(tables: dict[str, DataFrame], expected: dict[str, int] | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mercato.jobs import etl, notebooks, reports
 from mercato.plans import cleaning, forecast
 from mercato.sources.raw import MissingColumnError, read_raw
-from mercato.sources.warehouse import WAREHOUSE_TABLES, read_warehouse
+from mercato.sources.warehouse import WAREHOUSE_TABLES, read_warehouse, write_version
 from tests.oracle import duck
 
 
@@ -26,8 +26,8 @@ def test_load_replaces_tables_and_counts_stored_rows(spark, sf001, scratch):
     second = dict(map(tuple, etl.load_warehouse(spark, sf001, wh).collect()))
     assert second == first
     assert read_warehouse(spark, wh, "orders").orderBy("order_id").collect() == before
-    # A load stopped halfway leaves an uncommitted version, which readers ignore.
-    os.makedirs(os.path.join(wh, "orders", "v-9999999999999-000000000000"))
+    # A load stopped halfway leaves whole tables that no commit names, which readers ignore.
+    write_version(read_warehouse(spark, wh, "orders").limit(1), wh, "orders", "9999999999999-000000000000")
     assert read_warehouse(spark, wh, "orders").count() == first["orders"]
 
 
