@@ -7,6 +7,7 @@ U+0009 to U+000D, compared with A-Z lower-cased. Null texts count as empty.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
@@ -16,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mercato.session import work_path
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WORD = re.compile("[^\x20\x09-\x0d]+")
 SPACES = "[\\x20\\x09-\\x0D]+"
@@ -36,6 +39,13 @@ def words_column(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACES))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder as a table; smaller than a checkpoint, and readers take single columns."""
+    path = work_path(df.sparkSession, "corpus_tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def id_remainder(doc_id: Column, parts: int) -> Column:
     """CRC-32 of the id's decimal text modulo ``parts``: a stable split of the documents."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % parts

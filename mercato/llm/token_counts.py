@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mercato.llm.bpe import CHUNK
-from mercato.llm.text import blocks, distinct_pieces, piece_occurrences
-from mercato.session import checkpointed
+from mercato.llm.text import blocks, distinct_pieces, piece_occurrences, stored
 
 MIN_SHARE = 1e-6
 
@@ -74,7 +73,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", t
         encoded = tokenizer(shared.value).encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)
         return pa.array([len(e) for e in encoded], pa.int32())
 
-    pieces = checkpointed(distinct_pieces(docs, text, split, F.lit(True)).select("piece", "n", tokens_in("piece").alias("n_tokens")))
+    pieces = stored(distinct_pieces(docs, text, split, F.lit(True)).select("piece", "n", tokens_in("piece").alias("n_tokens")))
     least = (pieces.agg(F.sum("n")).first()[0] or 0) * MIN_SHARE
     table = pieces.where(F.col("n") >= least).select("piece", "n_tokens").toArrow()
     frequent = spark.sparkContext.broadcast(dict(zip(*(c.to_pylist() for c in table.columns))))
