@@ -40,7 +40,7 @@ _ODD = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(1, BINS + 1)
 class WordHashes(dict):
     """64-bit hashes of words, kept for words seen before."""
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: bytes) -> int:
         if len(self) >= KEPT_WORDS:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)

@@ -36,10 +36,10 @@ MIN_DIVERGENCE = 0.01
 # Weight of the shorter context's distribution, in observations.
 BACKOFF = 1.0
 # The token after the last word; no word contains a line break.
-END = "\n"
+END = b"\n"
 
 
-def tokens_of(text: str | None) -> list[str]:
+def tokens_of(text: str | None) -> list[bytes]:
     """The words of a text, then one end token."""
     return [*words_of(text), END]
 
@@ -161,7 +161,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     size = n_train + 0.5 * (n_distinct + 1)
 
     frequent = vocabulary.where(F.col("n") >= least).orderBy(F.desc("n"), "piece").toArrow()
-    codes = {piece: i for i, piece in enumerate(frequent.column(0).to_pylist(), 1)}
+    codes = {piece: i for i, piece in enumerate(frequent.column(0).cast("binary").to_pylist(), 1)}
     counts = np.concatenate([[0], frequent.column(1).to_numpy()])
     base = np.log10((counts + 0.5) / size)
     tree = SuffixTree(base + np.log10(1 - unknown) if n_train else base)

@@ -6,7 +6,6 @@ U+0009 to U+000D, compared with A-Z lower-cased. Null texts count as empty.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
@@ -20,16 +19,15 @@ from pyspark.sql import functions as F
 from mercato.session import work_path
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-WORD = re.compile("[^\x20\x09-\x0d]+")
 SPACES = "[\\x20\\x09-\\x0D]+"
 # Text handled together inside a task; bounds the memory of its word lists.
 BLOCK_BYTES = 16 * 1024 * 1024
 
 
-def words_of(text: str | None) -> list[str]:
-    """The words of one text, in order."""
-    # Only A-Z have lower-case forms among bytes, which are much faster to convert than characters.
-    return WORD.findall((text or "").encode().lower().decode())
+def words_of(text: str | None) -> list[bytes]:
+    """The words of one text, in order, as UTF-8 bytes."""
+    # Bytes have just these letters and this white space, and are much faster to convert and split than characters.
+    return (text or "").encode().lower().split()
 
 
 def words_column(text: Column) -> Column:
@@ -65,20 +63,20 @@ def blocks(batches: Iterable[pa.RecordBatch], text: int, limit: int = BLOCK_BYTE
 class Codes(dict):
     """Numbers pieces in order of first appearance."""
 
-    def __missing__(self, piece: str) -> int:
+    def __missing__(self, piece: str | bytes) -> int:
         self[piece] = code = len(self)
         return code
 
 
-def block_pieces(texts: list[str | None], split: Callable[[str], list[str]]) -> tuple[Codes, np.ndarray, np.ndarray]:
-    """Number the pieces of a block of texts: the numbers, each occurrence's number, and its text's place."""
+def block_pieces(texts: list[str | None], split: Callable[[str], list]) -> tuple[Codes, np.ndarray, np.ndarray]:
+    """Number the pieces (strings or UTF-8 bytes) of a block of texts: the numbers, each occurrence's number, and its text's place."""
     codes, pieces = Codes(), [split(t or "") for t in texts]
     sizes = np.fromiter(map(len, pieces), np.int64, len(texts))
     code = np.fromiter(map(codes.__getitem__, chain.from_iterable(pieces)), np.int64, int(sizes.sum()))
     return codes, code, np.repeat(np.arange(len(texts)), sizes)
 
 
-def piece_occurrences(ids: pa.Array, texts: list[str | None], split: Callable[[str], list[str]]) -> tuple[pa.Array, pa.Array]:
+def piece_occurrences(ids: pa.Array, texts: list[str | None], split: Callable[[str], list]) -> tuple[pa.Array, pa.Array]:
     """The distinct pieces of a block of texts, and for each the ids of its texts, once per occurrence."""
     codes, code, text = block_pieces(texts, split)
     offsets = np.concatenate([[0], np.cumsum(np.bincount(code, minlength=len(codes)))]).astype(np.int32)
@@ -86,7 +84,7 @@ def piece_occurrences(ids: pa.Array, texts: list[str | None], split: Callable[[s
             pa.ListArray.from_arrays(pa.array(offsets), ids.take(pa.array(text[np.argsort(code, kind="stable")]))))
 
 
-def distinct_pieces(docs: DataFrame, text_column: str, split: Callable[[str], list[str]], weight: Column) -> DataFrame:
+def distinct_pieces(docs: DataFrame, text_column: str, split: Callable[[str], list], weight: Column) -> DataFrame:
     """Every distinct piece of the texts, with its count summed over the rows where ``weight`` is true."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
