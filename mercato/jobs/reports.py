@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.plans import cleaning, customers, delivery, forecast, orders, payments, reviews, sales
+from mercato.plans import cleaning, customers, delivery, forecast, integrity, orders, payments, reviews, sales
 from mercato.plans.tables import Marketplace
 
 _O = ("order_id", "customer_id", "order_status", "order_purchase_timestamp")
@@ -262,6 +262,11 @@ def sales_forecast(spark: SparkSession, location: str) -> DataFrame:
     return forecast.sales_forecast(forecast.daily_revenue(t.orders(*_O), t.items("order_id", "price")))
 
 
+def sales_forecast_backtest(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return forecast.sales_forecast_backtest(forecast.daily_revenue(t.orders(*_O), t.items("order_id", "price")))
+
+
 def order_payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     t = _t(spark, location)
     return payments.order_payment_reconciliation(
@@ -279,3 +284,12 @@ def seller_revenue_concentration(spark: SparkSession, location: str) -> DataFram
 def repeat_purchase_interval(spark: SparkSession, location: str) -> DataFrame:
     t = _t(spark, location)
     return customers.repeat_purchase_interval(t.orders(*_O), t.customers("customer_id", "customer_state"))
+
+
+def products_bought_together(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return sales.products_bought_together(t.orders("order_id", "order_status"), t.items("order_id", "product_id"))
+
+
+def warehouse_integrity_check(spark: SparkSession, location: str) -> DataFrame:
+    return integrity.warehouse_integrity_check(_t(spark, location))

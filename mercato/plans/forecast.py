@@ -11,10 +11,10 @@ carries the forecast.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.plans.sales import delivered_sales
@@ -45,17 +45,38 @@ def _calendar(df: DataFrame) -> DataFrame:
     })
 
 
-def sales_forecast(daily: DataFrame, horizon: int = 30, rounds: int = 60, depth: int = 4,
-                   step: float = 0.15, seed: int = 42) -> DataFrame:
-    """Fit on the daily series and predict the ``horizon`` days after its last day."""
-    train = _calendar(daily).persist()
-    model = Pipeline(stages=[
+def fit_forecast(daily: DataFrame, rounds: int = 60, depth: int = 4, step: float = 0.15, seed: int = 42) -> PipelineModel:
+    """Fit the calendar model to a daily series."""
+    return Pipeline(stages=[
         VectorAssembler(inputCols=list(CALENDAR_FEATURES), outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="revenue", maxIter=rounds, maxDepth=depth,
                      stepSize=step, seed=seed),
-    ]).fit(train)
+    ]).fit(_calendar(daily).persist())
+
+
+def sales_forecast(daily: DataFrame, horizon: int = 30) -> DataFrame:
+    """Fit on the daily series and predict the ``horizon`` days after its last day."""
+    model = fit_forecast(daily)
     last = daily.agg(F.max("day").alias("_last"), F.max("day_index").alias("_idx"))
     future = last.select(F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_k"), "_last", "_idx").select(
         F.date_add("_last", F.col("_k")).alias("day"), (F.col("_idx") + F.col("_k")).alias("day_index"))
     return (model.transform(_calendar(future))
             .select("day", F.col("prediction").alias("forecast")).orderBy("day"))
+
+
+def sales_forecast_backtest(daily: DataFrame, horizon: int = 30) -> DataFrame:
+    """Forecast the last ``horizon`` known days from the days before them, beside their actual revenue.
+
+    ``mean_abs_error`` is the mean absolute difference over all these days. A
+    series without earlier days gives no rows.
+    """
+    daily = daily.persist()
+    last = daily.agg(F.max("day_index")).first()[0]
+    if last is None or last < horizon:
+        return daily.limit(0).select("day", F.col("revenue").alias("actual"), F.col("revenue").alias("forecast"),
+                                     F.col("revenue").alias("mean_abs_error"))
+    known = F.col("day_index") <= last - horizon
+    tested = fit_forecast(daily.where(known)).transform(_calendar(daily.where(~known)))
+    error = F.avg(F.abs(F.col("prediction") - F.col("revenue"))).over(Window.partitionBy())  # over ``horizon`` rows
+    return tested.select("day", F.col("revenue").alias("actual"), F.col("prediction").alias("forecast"),
+                         error.alias("mean_abs_error")).orderBy("day")

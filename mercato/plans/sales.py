@@ -234,6 +234,26 @@ def freight_share_by_state(orders: DataFrame, items: DataFrame, customers: DataF
 # Reference SQL (DuckDB dialect) over the raw exports, as views under their
 # raw names. Tests compare the Spark plans with it.
 
+def products_bought_together(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of products that delivered orders hold together, for cross-selling.
+
+    ``orders`` counts the orders with both; ``lift`` is how many times more that
+    is than if products were bought independently. A product on several lines
+    of an order counts once. All pairs are returned, however rare.
+    """
+    baskets = delivered_sales(orders.select("order_id", "order_status"), items.select("order_id", "product_id")).distinct()
+    first, second = (baskets.withColumnRenamed("product_id", name) for name in ("product_a", "product_b"))
+    pairs = (first.join(second, "order_id").where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
+    sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    # A product in many orders has many partners, so its pairs are spread.
+    pairs = join_spread(pairs, sold.withColumnsRenamed({"product_id": "product_a", "n": "_a"}), "product_a", "product_b")
+    pairs = join_spread(pairs, sold.withColumnsRenamed({"product_id": "product_b", "n": "_b"}), "product_b", "product_a")
+    total = baskets.select(F.count_distinct("order_id")).scalar()
+    lift = F.col("orders").cast("double") * total / (F.col("_a").cast("double") * F.col("_b"))
+    return pairs.select("product_a", "product_b", "orders", lift.alias("lift"))
+
+
 _SALES_CTE = """, sales_c AS (SELECT o.order_id, o.customer_id, o.order_purchase_timestamp,
   o.order_delivered_customer_date, o.order_estimated_delivery_date, i.order_item_id, i.product_id,
   i.seller_id, i.price, i.freight_value
@@ -328,3 +348,13 @@ SELECT customer_state, CAST(p AS DOUBLE) AS price, CAST(f AS DOUBLE) AS freight,
   CASE WHEN p > 0 THEN 100.0 * CAST(f AS DOUBLE) / CAST(p AS DOUBLE) END AS freight_pct, CAST(n AS BIGINT) AS lines
 FROM g ORDER BY 1
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = clean_tables_sql("orders_c", "items_c") + _SALES_CTE + """
+, b AS (SELECT DISTINCT order_id, product_id FROM sales_c),
+n AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT p.product_a, p.product_b, p.orders,
+  CAST(p.orders AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM b) / (CAST(na.n AS DOUBLE) * nb.n) AS lift
+FROM p JOIN n na ON na.product_id = p.product_a JOIN n nb ON nb.product_id = p.product_b
+"""

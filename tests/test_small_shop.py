@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from mercato.jobs import churn, reports
+from mercato.plans import forecast, sales
 from tests.fixtures import SMALL_SHOP, write_raw
 
 
@@ -106,3 +108,29 @@ def test_rule_score_applies_literally(spark, shop):
     got = {r.customer_id: (r.score, r.risk) for r in churn.churn_rule_score(spark, shop).collect()}
     assert got == {"c1": (0, "Low"), "c2": (80, "High"), "c3": (85, "High"), "c4": (45, "Medium"),
                    "c5": (45, "Medium")}
+
+
+def test_products_bought_together(spark):
+    baskets = {"o1": "pq", "o2": "pqr", "o3": "p", "o4": "s"}
+    orders = spark.createDataFrame([(o, "delivered") for o in baskets], "order_id string, order_status string")
+    # Every line is repeated, which must not change a count.
+    items = spark.createDataFrame([(o, p) for o, ps in baskets.items() for p in ps * 2], "order_id string, product_id string")
+    got = {(r[0], r[1]): (r[2], round(r[3], 4)) for r in rows(sales.products_bought_together(orders, items))}
+    assert got == {("p", "q"): (2, 1.3333), ("p", "r"): (1, 1.3333), ("q", "r"): (1, 2.0)}
+
+
+def test_integrity_check_counts_missing_and_unused_parents(spark, shop):
+    assert rows(reports.warehouse_integrity_check(spark, shop)) == [
+        ("items", "order_id", "orders", 7, 0, 0, 0), ("items", "product_id", "products", 7, 0, 0, 0),
+        ("items", "seller_id", "sellers", 7, 7, 0, 0), ("payments", "order_id", "orders", 6, 0, 0, 1),
+        ("reviews", "order_id", "orders", 5, 0, 0, 2), ("orders", "customer_id", "customers", 6, 0, 0, 0)]
+
+
+def test_backtest_finds_a_weekly_pattern(spark):
+    days = spark.range(365).select(F.expr("date_add(DATE'2017-01-01', CAST(id AS INT))").alias("day"),
+                                   F.col("id").cast("int").alias("day_index"))
+    daily = days.withColumn("revenue", 100.0 * F.dayofweek("day"))
+    got = rows(forecast.sales_forecast_backtest(daily))
+    assert len(got) == 30 and got[-1][0].isoformat() == "2017-12-31"
+    assert all(abs(predicted - actual) <= 0.1 * actual for _, actual, predicted, _ in got)
+    assert rows(forecast.sales_forecast_backtest(daily.where("day_index < 30"))) == []
