@@ -16,9 +16,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.operators import first_row_per_key
 from mercato.sources.batches import BatchTable
 
 WAREHOUSE_TABLES = ("orders", "items", "customers", "products", "sellers", "payments", "reviews")
+# Tables with one row per id. A stream adds every batch's first rows; readers keep the first of them all.
+FIRST_ROW_KEYS = {"orders": "order_id", "reviews": "review_id"}
 COMMIT_SCHEMA = "commit_id string, table_name string, folder string"
 
 
@@ -66,7 +69,8 @@ def read_warehouse(spark: SparkSession, warehouse: str, name: str, tables: dict[
         raise FileNotFoundError(f"warehouse table {name!r} has no committed version in {warehouse}")
     path = f"{warehouse.rstrip('/')}/{folder}"
     if folder.startswith(f"{name}/stream-"):
-        return spark.read.parquet(*BatchTable(spark, path).committed())
+        rows = spark.read.parquet(*BatchTable(spark, path).committed())
+        return first_row_per_key(rows, [FIRST_ROW_KEYS[name]], "line_no") if name in FIRST_ROW_KEYS else rows
     return spark.read.parquet(path)
 
 
