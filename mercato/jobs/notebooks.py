@@ -1,4 +1,4 @@
-"""Whole analysis jobs over the warehouse: exploratory report, dashboard refresh, churn training.
+"""Whole analysis jobs over the warehouse: exploratory report, dashboard and headline refresh, churn training.
 
 Each job reads the stored warehouse tables, writes every table it produces
 under an output folder (one sub-folder per table, as a new run version) and
@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.jobs.etl import ensure_warehouse
-from mercato.plans import churn, delivery, evaluation, explain, models, orders, payments, reviews, risk, sales
+from mercato.functions import pct
+from mercato.jobs.etl import default_warehouse, ensure_warehouse, load_warehouse
+from mercato.plans import (churn, customers, delivery, evaluation, explain, forecast, models, orders, payments, reviews,
+                           risk, sales)
 from mercato.plans.tables import Warehouse
-from mercato.session import work_path
-from mercato.sources.warehouse import new_run_id, read_warehouse, write_warehouse
+from mercato.session import checkpointed, work_path
+from mercato.sources.warehouse import commit, new_run_id, read_warehouse, write_version, write_warehouse
 
 _O = ("order_id", "customer_id", "order_status", "order_purchase_timestamp")
 _D = (*_O, "order_delivered_customer_date", "order_estimated_delivery_date")
@@ -95,6 +97,58 @@ def run_churn_model_training(spark: SparkSession, warehouse: str, out: str,
     return auc
 
 
+def run_headline_refresh(spark: SparkSession, raw_location: str, warehouse: str, out: str,
+                         settings: models.ModelSettings = models.ModelSettings()) -> DataFrame:
+    """Load the raw exports, write the analyses, the forecast and the churn risks; returns the headline figures in one row.
+
+    All tables come from this one load, and they are committed together after
+    the last is written. So readers of ``out`` never mix two runs, and a run that
+    was stopped leaves the former tables in place.
+    """
+    load_warehouse(spark, raw_location, warehouse).collect()
+    w = Warehouse(spark, warehouse)
+    run_id, written = new_run_id(), {}
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        written[name] = write_version(df, out, name, run_id)
+        return read_warehouse(spark, out, name, written)
+
+    o, items, rv = w.orders(), w.items("order_id", "seller_id", "price"), w.reviews("review_id", "order_id", "review_score")
+    buyers, paid = w.customers("customer_id", "customer_state"), w.payments()
+    write("order_funnel", orders.order_funnel(o))
+    write("order_status_breakdown", orders.order_status_breakdown(o))
+    write("monthly_new_customers", orders.monthly_new_customers(o))
+    write("customer_lifetime_value", customers.customer_lifetime_value(o, items))
+    write("repeat_customer_mix", customers.repeat_customer_mix(o))
+    write("cohort_retention", customers.cohort_retention(o))
+    write("rfm_segments", customers.rfm_segments(o, items))
+    write("customers_by_state", customers.customers_by_state(buyers))
+    write("installment_comparison", payments.installment_comparison(o, items, paid))
+    write("revenue_by_payment_type", payments.revenue_by_payment_type(o, paid))
+    write("late_delivery_review_impact", delivery.late_delivery_review_impact(o, rv))
+    write("delivery_days_by_state", delivery.delivery_days_by_state(o, buyers))
+    write("cumulative_revenue", sales.cumulative_revenue(o, items))
+    write("mom_growth", sales.mom_growth(sales.monthly_revenue(o, items)))
+    write("top_sellers", sales.top_sellers(o, items, w.sellers("seller_id", "seller_state")))
+    days = write("sales_forecast", forecast.sales_forecast(forecast.daily_revenue(o, items)))
+
+    features = write("churn_features", churn.churn_features(o, items, rv, paid))
+    split = write("stratified_split", churn.stratified_split(features))
+    train = features.join(split.filter(F.col("split") == "train").select("customer_id"), "customer_id")
+    model = models.fit_boosted(checkpointed(train.hint("rebalance", "customer_id")), settings)
+    segments = write("churn_risk_segments", risk.churn_risk_segments(model, features))
+    at_risk = write("revenue_at_risk", risk.revenue_at_risk(segments)).filter(F.col("risk_segment") == "High Risk")
+
+    figures = sales.business_summary(o, items, rv).select(
+        "total_revenue", "total_orders", "avg_order_value", "avg_review_score", "late_pct",
+        churn.churn_labels(o).select(pct(F.count_if(F.col("churned") == 1), F.count(F.lit(1)))).scalar().alias("churn_pct"),
+        at_risk.select("total_revenue_at_risk").scalar().alias("revenue_at_risk"),
+        days.select(F.sum("forecast")).scalar().alias("forecast_revenue"))
+    headline = write("headline_metrics", figures)
+    commit(spark, out, written)
+    return headline
+
+
 def exploratory_report(spark: SparkSession, location: str) -> DataFrame:
     warehouse = ensure_warehouse(spark, location)
     return run_exploratory_report(spark, warehouse, work_path(spark, "reports", "exploratory"))
@@ -109,3 +163,7 @@ def churn_model_training(spark: SparkSession, location: str) -> DataFrame:
     warehouse = ensure_warehouse(spark, location)
     return run_churn_model_training(spark, warehouse, work_path(spark, "reports", "churn"))
 
+
+
+def headline_metrics_refresh(spark: SparkSession, location: str) -> DataFrame:
+    return run_headline_refresh(spark, location, default_warehouse(spark, location), work_path(spark, "reports", "headline"))

@@ -8,10 +8,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from mercato.jobs import etl, notebooks, reports
-from mercato.plans import cleaning, forecast
+from mercato.jobs import churn, etl, notebooks, reports
+from mercato.plans import cleaning, forecast, models
 from mercato.sources.raw import MissingColumnError, read_raw
-from mercato.sources.warehouse import WAREHOUSE_TABLES, read_warehouse, write_version
+from mercato.sources.warehouse import WAREHOUSE_TABLES, current_tables, read_warehouse, write_version
 from tests.oracle import duck
 
 
@@ -151,3 +151,16 @@ def test_churn_training_job_writes_every_table(spark, scratch):
     for name in ("classification_report", "roc_curve", "revenue_at_risk"):
         assert read_warehouse(spark, out, name).count() > 0
     assert any(name.startswith("boosted-") for name in os.listdir(os.path.join(out, "models")))
+
+
+def test_headline_refresh_replaces_all_tables_together(spark, scratch):
+    location = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    wh, out = os.path.join(scratch, "wh"), os.path.join(scratch, "headline")
+    (row,) = notebooks.run_headline_refresh(spark, location, wh, out, models.ModelSettings(boost_rounds=3)).collect()
+    summary = reports.business_summary(spark, location).first()
+    churned = {r.churned: r.pct for r in churn.churn_rate(spark, location).collect()}
+    assert (row.total_revenue, row.total_orders, row.late_pct) == (summary.total_revenue, summary.total_orders, summary.late_pct)
+    assert row.churn_pct == pytest.approx(churned[1])
+    assert row.forecast_revenue == pytest.approx(read_warehouse(spark, out, "sales_forecast").agg(F.sum("forecast")).first()[0])
+    assert len(current_tables(spark, out)) == 21
+    assert len(os.listdir(os.path.join(out, "commits"))) == 1
