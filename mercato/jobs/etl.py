@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.plans import cleaning, validation
 from mercato.session import work_path
-from mercato.sources.raw import read_raw_tables
+from mercato.sources.raw import RAW_SCHEMAS, read_csv_text, read_raw_tables
 from mercato.sources.warehouse import (WAREHOUSE_TABLES, commit, current_tables, new_run_id, read_warehouse,
                                       table_row_counts, write_version)
 
@@ -76,6 +78,21 @@ def ingest_rejects(spark: SparkSession, location: str, quarantine_location: str
     return validation.reject_counts(spark.read.parquet(target))
 
 
+def profile_csv_exports(spark: SparkSession, location: str) -> DataFrame:
+    """What arrived in the CSV exports: rows, values and their characters, per table and column.
+
+    Columns that no schema declares are included, so a changed export shows
+    before it is loaded.
+    """
+    def profile(name: str) -> DataFrame:
+        df = read_csv_text(spark, f"{location.rstrip('/')}/{name}.csv").drop("_metadata")
+        columns = [F.struct(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("row_count"), F.count(c).alias("value_count"),
+                            F.coalesce(F.sum(F.char_length(c)), F.lit(0)).cast("bigint").alias("char_count")) for c in df.columns]
+        return df.agg(F.array(*columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
+
+    return reduce(DataFrame.unionByName, map(profile, RAW_SCHEMAS))
+
+
 # Reference SQL (DuckDB dialect) of the stored row counts over the raw exports.
 WAREHOUSE_ROW_COUNTS_SQL = cleaning.clean_tables_sql(
     "orders_c", "items_c", "customers_c", "products_c", "sellers_c", "payments_c", "reviews_c") + """

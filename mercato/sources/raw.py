@@ -100,6 +100,18 @@ def with_line_numbers(df: DataFrame, out: str = "line_no") -> DataFrame:
     return ranked.drop("_file", "_block", "_row")
 
 
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Every column of a headered CSV export as text, words for a missing value as null, and ``_metadata`` of the file.
+
+    ``multi_line`` allows line breaks inside quoted fields. All other text arrives as it is.
+    """
+    reader = spark.read.options(header=True, escape='"', inferSchema=False, mode="PERMISSIVE", multiLine=multi_line)
+    if multi_line:
+        reader = reader.option("lineSep", "\n")
+    df = reader.csv(path)
+    return df.select(*[F.when(~F.col(c).isin(*MISSING_WORDS), F.col(c)).alias(c) for c in df.columns], "_metadata")
+
+
 def read_raw(spark: SparkSession, location: str, table: str, fmt: str = "parquet",
              extra_columns: bool = True) -> DataFrame:
     """Read one raw export from ``location`` (a folder holding ``<table>.<fmt>``).
@@ -111,12 +123,7 @@ def read_raw(spark: SparkSession, location: str, table: str, fmt: str = "parquet
     """
     path = f"{location.rstrip('/')}/{table}.{fmt}"
     if fmt == "csv":
-        reader = (spark.read.option("header", True).option("escape", '"')
-                  .option("inferSchema", False).option("mode", "PERMISSIVE"))
-        if table in _MULTILINE:
-            reader = reader.option("multiLine", True)
-        df = reader.csv(path)
-        df = df.select(*[F.when(~F.col(c).isin(*MISSING_WORDS), F.col(c)).alias(c) for c in df.columns], "_metadata")
+        df = read_csv_text(spark, path, table in _MULTILINE)
     else:
         df = spark.read.format(fmt).load(path)
     if "line_no" in RAW_SCHEMAS[table] and "line_no" not in df.columns:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mercato.jobs import churn, etl, notebooks, reports
 from mercato.plans import cleaning, forecast, models
-from mercato.sources.raw import MissingColumnError, read_raw
+from mercato.sources.raw import RAW_SCHEMAS, MissingColumnError, read_raw
 from mercato.sources.warehouse import WAREHOUSE_TABLES, current_tables, read_warehouse, write_version
 from tests.oracle import duck
 
@@ -164,3 +164,12 @@ def test_headline_refresh_replaces_all_tables_together(spark, scratch):
     assert row.forecast_revenue == pytest.approx(read_warehouse(spark, out, "sales_forecast").agg(F.sum("forecast")).first()[0])
     assert len(current_tables(spark, out)) == 21
     assert len(os.listdir(os.path.join(out, "commits"))) == 1
+
+
+def test_profile_of_csv_exports_counts_what_arrived(spark, scratch):
+    for name in RAW_SCHEMAS:
+        with open(os.path.join(scratch, f"{name}.csv"), "w", encoding="utf-8", newline="") as file:
+            file.write('id,note\n1," a ""b"",\r\n\\c"\n2,NA\n3,""\n4, NA\n' if name == "reviews" else "id\n")
+    got = {tuple(r[:2]): tuple(r[2:]) for r in etl.profile_csv_exports(spark, scratch).collect()}
+    assert len(got) == 9 and got["payments", "id"] == (0, 0, 0)
+    assert got["reviews", "id"] == (4, 4, 4) and got["reviews", "note"] == (4, 2, 14)
