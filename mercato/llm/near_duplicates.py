@@ -6,10 +6,11 @@ each of ``BINS`` bins, empty bins filled from others by hashes that depend on
 the bin alone (optimal densification). Bands of the signature name buckets, and the
 members of a bucket are linked to its least one, a star instead of all pairs.
 
-A star can miss two similar classes that are both unlike its centre. Where a bucket
-still holds several groups after the first round, its members therefore meet again
-in smaller buckets, named by two bands at once. All candidate links are confirmed on
-the full shingle sets.
+A star misses two similar classes that are both unlike its centre. Where a bucket still
+holds several groups, further members are therefore compared with all others of the bucket,
+in blocks, until every pair between two groups has been compared. Members of the bucket's
+largest group need no comparisons of their own: those of the other groups cover all such
+pairs. All links are decided on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -34,6 +35,12 @@ LINK = (100, 75)
 BAND_ROWS, BANDS = 4, 24
 BINS = BAND_ROWS * BANDS
 KEPT_WORDS = 400_000
+# Members of a bucket on each side of a block of comparisons.
+BLOCK_MEMBERS = 128
+# Each round compares this many times more blocks of a bucket than the one before, so that few rounds remain.
+ROUND_GROWTH = 8
+# Shingles compared at a time inside a block; bounds its memory.
+BLOCK_SHINGLES = 1 << 15
 _ODD = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(1, BINS + 1)], np.uint64)
 
 
@@ -134,6 +141,104 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many elements each set on the left shares with each one on the right."""
+    flat = [np.concatenate(side) for side in (left, right)]
+    owners = [np.repeat(np.arange(len(side)), [len(s) for s in side]) for side in (left, right)]
+    shared = np.intersect1d(*flat)
+    places = [np.searchsorted(shared, values) for values in flat]
+    found = [np.append(shared, 0)[place] == values for place, values in zip(places, flat)]
+    found = [same & (place < len(shared)) for same, place in zip(found, places)]
+    total = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, len(shared), BLOCK_SHINGLES):
+        width = min(BLOCK_SHINGLES, len(shared) - start)
+        holds = []
+        for side, owner, place, same in zip((left, right), owners, places, found):
+            here = same & (place >= start) & (place < start + width)
+            table = np.zeros((len(side), width), np.float32)
+            table[owner[here], place[here] - start] = 1
+            holds.append(table)
+        total += (holds[0] @ holds[1].T).astype(np.int64)
+    return total
+
+
+def _joined_groups(block: pa.Table) -> pa.Table:
+    """Links between the groups of a block that hold similar members, as few as join them."""
+    groups = block["component"].to_pylist()
+    is_centre = block["centre"].to_numpy()
+    sides = [np.flatnonzero(is_centre), np.flatnonzero(~is_centre)]
+    links = []
+    if len(sides[0]) and len(sides[1]):
+        column = block["shingles"].combine_chunks()
+        values, offsets = column.values.to_numpy(), column.offsets.to_numpy()
+        sets = [[values[offsets[i]:offsets[i + 1]] for i in side] for side in sides]
+        sizes = [np.array([len(s) for s in side]) for side in sets]
+        common = common_counts(*sets)
+        similar = LINK[0] * common >= LINK[1] * (sizes[0][:, None] + sizes[1] - common)
+        root: dict = {}
+
+        def find(group):
+            while group in root:
+                group = root[group]
+            return group
+
+        for i, j in zip(*np.nonzero(similar)):
+            a, b = sorted((find(groups[sides[0][i]]), find(groups[sides[1][j]])))
+            if a != b:
+                root[b] = a
+                links.append((a, b))
+    kind = block.schema.field("component").type
+    return pa.table({"a": pa.array([a for a, _ in links], kind), "b": pa.array([b for _, b in links], kind)})
+
+
+def _blocks_of(others: DataFrame, blocks: int) -> DataFrame:
+    """Rows of the blocks that compare a bucket's chosen centres with all its members."""
+    centre_blocks = F.least(F.lit(blocks), F.col("centre_blocks")).cast("int")
+    as_member = others.select("bucket", "class_id", "component", F.lit(False).alias("centre"), "member_block",
+                              F.explode(F.sequence(F.lit(0), centre_blocks - 1)).alias("centre_block"))
+    as_centre = others.where("centre").select(
+        "bucket", "class_id", "component", "centre",
+        F.explode(F.sequence(F.lit(0), F.col("member_blocks") - 1)).alias("member_block"), "centre_block")
+    return as_member.unionByName(as_centre)
+
+
+def _completed(members: DataFrame, groups: DataFrame, sets: DataFrame, id_type: str) -> DataFrame:
+    """``groups`` joined further until no bucket holds a pair of similar members in two of them.
+
+    ``members`` are those not yet compared with all others of their bucket.
+    """
+    left = members.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
+        "bucket", "class_id", F.coalesce("component", "class_id").alias("component"))
+    number = lambda of, salt: F.pmod(F.xxhash64("class_id", F.lit(salt)), F.col(of)).cast("int")
+    in_blocks = lambda n: F.ceil(n / BLOCK_MEMBERS).cast("int")
+    blocks = 1
+    while True:
+        sizes = left.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+        mixed = (sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                             F.sum("n").alias("size"), F.max("n").alias("most"))
+                 .where("size > most")
+                 .select("bucket", "largest", in_blocks(F.col("size")).alias("member_blocks"),
+                         in_blocks(F.col("size") - F.col("most")).alias("centre_blocks")))
+        open_members = checkpointed(
+            left.join(mixed, "bucket")
+            .withColumns({"member_block": number("member_blocks", 0), "centre_block": number("centre_blocks", blocks)})
+            .withColumn("centre", (F.col("component") != F.col("largest")) & (F.col("centre_block") < blocks)))
+        most_blocks = open_members.agg(F.max("centre_blocks")).first()[0]
+        if not most_blocks:
+            return groups
+        links = (_blocks_of(open_members, blocks).join(sets, "class_id")
+                 .groupBy("bucket", "member_block", "centre_block")
+                 .applyInArrow(_joined_groups, f"a {id_type}, b {id_type}"))
+        moved = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+        now = F.coalesce("joined", "component").alias("component")
+        known = groups.unionByName(moved.select(F.col("component").alias("node"), "component").join(groups, "node", "left_anti"))
+        groups = checkpointed(known.join(moved, "component", "left").select("node", now))
+        if most_blocks <= blocks:
+            return groups
+        left = open_members.where("not centre").join(moved, "component", "left").select("bucket", "class_id", now)
+        blocks *= ROUND_GROWTH
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id among the documents linked to it.
 
@@ -158,19 +263,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         _sets, f"class_id {id_type}, shingles array<bigint>").dropDuplicates(["class_id"]))
     links = checkpointed(_confirmed(_stars(members), sets))
 
-    groups = connected_components(links)
-    grouped = members.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn(
-        "component", F.coalesce("component", "class_id"))
-    mixed = (grouped.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-             .where("least <> most").select("bucket"))
-    open_members = grouped.join(mixed, "bucket").select("class_id", "n_shingles", "bucket")
-    closer = (open_members.join(classes.select("class_id", "buckets"), "class_id")
-              .select("class_id", "n_shingles", "bucket", F.explode("buckets").alias("second"))
-              .where("bucket <> second")
-              .select("class_id", "n_shingles",
-                      F.xxhash64(F.least("bucket", "second"), F.greatest("bucket", "second")).alias("bucket")).distinct())
-    more = _confirmed(_stars(closer).join(links, ["a", "b"], "left_anti"), sets)
-    groups = connected_components(links.unionByName(more))
+    centres = members.groupBy("bucket").agg(F.min("class_id").alias("class_id"))
+    groups = _completed(members.join(centres, ["bucket", "class_id"], "left_anti"), connected_components(links), sets, id_type)
 
     of_class = (classes.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
                 .select("set_key", F.coalesce("component", "class_id").alias("component_id")))

@@ -214,6 +214,19 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert near_duplicate_groups(table(spark, [])).count() == 0
 
 
+def test_large_families_of_form_letters_are_grouped_like_by_brute_force(spark):
+    rng = random.Random(8)
+    letter = [f"{rng.choice(WORDS)}{i}" for i in range(200)]
+    texts = []
+    for i in range(700):
+        copy = list(letter)
+        for place in rng.sample(range(200), rng.randint(4, 8)):
+            copy[place] = f"name{i}x{place}"
+        texts.append(" ".join(copy))
+    found = {r.doc_id: r.component_id for r in near_duplicate_groups(table(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == components_by_force(texts)
+
+
 def test_long_chains_become_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(edges).collect()}
