@@ -20,7 +20,8 @@ Template = Callable[[list[Turn]], str]
 
 # Stands for a turn's text while its place in the rendered turn is looked for (a private-use character).
 PROBE = "\uf8ff"
-# A prefix is rendered from at most this many turns back, so that long conversations take linear time.
+# Where a template renders each turn by itself, a prefix starts at most this many turns back, so that long
+# conversations take linear time. All other templates see every prefix from the first turn on.
 BLOCK_TURNS = 64
 
 _CONTROL = re.compile(r"<(?=\\*/?turn>)")
@@ -43,6 +44,9 @@ def tagged_turns(turns: list[Turn]) -> str:
     return "".join(f"<turn>{escape(_one_line(role))}\n{escape(text)}</turn>\n" for role, text in turns)
 
 
+tagged_turns.each_by_itself = True
+
+
 def _one_line(role: str) -> str:
     return role.replace("\\", "\\\\").replace("\n", "\\n")
 
@@ -58,14 +62,17 @@ def turn_spans(turns: list[Turn], template: Template) -> tuple[str, list[tuple[i
 
     Where a template rewrites history the spans are those of the text that
     was new when the turn was added, and the text is the whole rendering.
+    A template whose attribute ``each_by_itself`` is true promises that no turn's
+    rendering depends on the others.
     """
     parts: list[str] = []
     spans, at, rewrites = [], 0, False
-    for first in range(0, len(turns), BLOCK_TURNS):
+    block = BLOCK_TURNS if getattr(template, "each_by_itself", False) else max(1, len(turns))
+    for first in range(0, len(turns), block):
         # The turn before the block is its context: a block's text goes on from there.
         context = turns[max(0, first - 1):first]
         before = template(context) if context else ""
-        for last in range(first, min(first + BLOCK_TURNS, len(turns))):
+        for last in range(first, min(first + block, len(turns))):
             prefix = [*context, *turns[first:last]]
             role, text = turns[last]
             after = template([*prefix, (role, text)])

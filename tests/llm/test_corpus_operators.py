@@ -130,6 +130,20 @@ def test_escaping_is_reversible_and_rewritten_history_is_seen():
     assert not turn_spans([("user", "one"), ("user", "two")], tagged_turns)[2]
 
 
+def test_templates_see_long_conversations_from_their_first_turn():
+    # Made-up turns.
+    turns = [(("user", "assistant")[i % 2], f"text {i}") for i in range(150)]
+
+    def numbered(turns):
+        assert turns[0][0] == "user"
+        return "".join(f"{i} {role}: {text}\n" for i, (role, text) in enumerate(turns, 1))
+
+    formatted, spans, rewrites = turn_spans(turns, numbered)
+    assert formatted == numbered(turns) and not rewrites
+    assert [formatted[s[2]:s[3]] for s in spans] == [text for _, text in turns]
+    assert turn_spans(turns, lambda turns: tagged_turns(turns[-100:]))[2]
+
+
 def test_suffix_tree_beats_word_counts_on_held_out_text(spark):
     rng = random.Random(3)
     follows = {w: rng.sample(WORDS, 3) for w in WORDS}
