@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import itertools
 import os
 import random
 
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from mercato.llm.bpe import ByteBpe, chunk_ids
 from mercato.llm.chat import escape, format_conversations, read_back, tagged_turns, turn_spans, unescape, unescaped_spans
 from mercato.llm.components import connected_components
-from mercato.llm.decontamination import benchmark_matches, without_benchmark
+from mercato.llm.decontamination import LEAST_EQUAL, MASKS, PASSAGE_WORDS, SPAN, benchmark_matches, without_benchmark
 from mercato.llm.near_duplicates import near_duplicate_groups, shingle_hashes, without_near_duplicates
 from mercato.llm.order_minhash import likeness, signature
 from mercato.llm.packing import best_fit_decreasing, pack_documents
@@ -264,6 +265,26 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     assert without_benchmark(docs, benchmark.limit(0)).count() == len(texts)
 
 
+@pytest.mark.parametrize("length", range(SPAN, PASSAGE_WORDS + 1))
+def test_every_pattern_of_replaced_words_leaves_a_hit(length):
+    replaced = max(n for n in range(length) if (length - n) / length >= LEAST_EQUAL)
+    patterns = np.array([sum(1 << i for i in places) for places in itertools.combinations(range(length), replaced)])
+    missed = np.ones(len(patterns), bool)
+    for mask in MASKS:
+        for start in range(length - mask[-1]):
+            missed &= (patterns & sum(1 << start + i for i in mask)) != 0
+    assert not missed.any()
+
+
+def test_short_items_and_regularly_replaced_words_are_found(spark):
+    rng = random.Random(9)
+    long, short = sentence(rng, 60), "seven words that stand in a row"
+    changed = " ".join("other" if i % 5 == 4 else word for i, word in enumerate(long.split()))
+    docs = table(spark, [f"{sentence(rng, 40)} {changed} {sentence(rng, 9)}", f"a {short.upper()} b", short, "seven words that stand in a line"])
+    benchmark = spark.createDataFrame([(1, long), (2, short)], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_matches(docs, benchmark).collect()) == [(0, 1), (1, 2), (2, 2)]
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<p>Just &amp; text", "Just & text"),
     ("<body><nav><a href=x>Menu</a></nav><article><h1>Title</h1><p><b>One,\n two.<br><p>Three &lt; four.</p></article>"
