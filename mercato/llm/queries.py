@@ -17,12 +17,13 @@ from mercato.llm.decontamination import benchmark_matches
 from mercato.llm.near_duplicates import near_duplicate_groups
 from mercato.llm.packing import pack_documents
 from mercato.llm.page_text import extract_text
+from mercato.llm.piece_bpe import PieceBpe
 from mercato.llm.suffix_tree import score_texts
 from mercato.llm.text import id_remainder
 from mercato.llm.token_counts import token_counts
 from mercato.llm.toxicity import learn_toxicity, toxic_probability
 
-RANKS = "byte_bpe_multi_50k.tiktoken"
+RANKS, PIECES = "byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"
 CONTEXT_TOKENS = 512
 FOLDS = 5
 
@@ -52,6 +53,16 @@ def token_id_digests(spark: SparkSession, location: str, tokenizers: str | None
                     hex_digest(F.col("decoded")).alias("decoded_sha256")))
 
 
+def piece_id_digests(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every document with the SentencePiece model, end id included, and decode it again; digests of both."""
+    bpe = PieceBpe(spark, tokenizer_file(PIECES, tokenizers))
+    encoded = table(spark, location, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    return (encoded.select("doc_id", "ids", bpe.decode(F.col("ids")).alias("decoded"))
+            .select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                    hex_digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
+                    hex_digest(F.col("decoded")).alias("decoded_sha256")))
+
+
 def document_token_counts(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
     counts = token_counts(table(spark, location, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers))

@@ -68,6 +68,29 @@ class Codes(dict):
         return code
 
 
+class Remembered(dict):
+    """The values that ``find`` gives for texts, found once for every text of up to ``longest`` characters.
+
+    When it holds ``limit`` texts it starts anew, and takes back from its former
+    content what occurs again. So at most twice as many are in memory.
+    """
+
+    def __init__(self, find: Callable[[str], bytes], limit: int, longest: int = 40) -> None:
+        self.find, self.limit, self.longest = find, limit, longest
+        self.former: dict[str, bytes] = {}
+
+    def __missing__(self, text: str) -> bytes:
+        value = self.former.get(text)
+        if value is None:
+            value = self.find(text)
+        if len(text) <= self.longest:
+            if len(self) >= self.limit:
+                self.former = dict(self)
+                self.clear()
+            self[text] = value
+        return value
+
+
 def block_pieces(texts: list[str | None], split: Callable[[str], list]) -> tuple[Codes, np.ndarray, np.ndarray]:
     """Number the pieces (strings or UTF-8 bytes) of a block of texts: the numbers, each occurrence's number, and its text's place."""
     codes, pieces = Codes(), [split(t or "") for t in texts]
