@@ -14,7 +14,7 @@ Anchors meet the slices in blocks, so no task needs all rows or all anchors.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +27,13 @@ from mercato.llm.text import stored
 SCALE = 256
 # Rows of a slice and anchors of a block, which bound a task's memory.
 SLICE_ROWS, BLOCK_ANCHORS = 32_768, 4_096
+# Anchors of a block whose scores are found and held together.
+GROUP_ANCHORS = 256
 # A node of up to so many rows is a leaf.
-LEAF_ROWS = 128
+LEAF_ROWS = 256
 # The radius shrinks by this factor from level to level. A node whose rows need more than one centre
 # for so many rows stays a leaf: where vectors have no clusters, further levels would only add work.
-SHRINK, ROWS_A_CENTRE = 0.85, 8
+SHRINK, ROWS_A_CENTRE = 0.9, 32
 NODE = np.dtype([("start", "<i4"), ("end", "<i4"), ("first", "<i4"), ("last", "<i4"), ("radius", "<f8")])
 
 
@@ -87,51 +89,60 @@ class CoverTree:
 
 
 class Search:
-    """The search of one anchor in one tree; leaves are scored once for all its ranges."""
+    """Searches of a few anchors in one tree. A leaf that one of them visits is scored for all at once."""
 
-    def __init__(self, tree: CoverTree, anchor: np.ndarray, least: np.ndarray, greatest: np.ndarray, fit: np.ndarray) -> None:
-        self.tree, self.anchor, self.fit = tree, anchor, fit
-        self.least, self.greatest = least.tolist(), greatest.tolist()
-        self.scored: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    def __init__(self, tree: CoverTree, anchors: np.ndarray) -> None:
+        self.tree, self.anchors = tree, anchors
+        self.least, self.greatest = (bound.tolist() for bound in tree.bounds(anchors))
+        self.nodes = tree.nodes.tolist()
+        self.scored: dict[int, tuple[np.ndarray, list[int]]] = {}
 
-    def _leaf(self, node: int, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Scores and ids of a leaf's fitting rows, best first."""
+    def _leaf(self, node: int) -> tuple[np.ndarray, list[int]]:
+        """Each anchor's exact scores with the rows of a leaf, and the greatest of them."""
         if node not in self.scored:
-            fit = self.fit[start:end]
-            scores, ids = exact_scores(self.tree.vectors[start:end][fit], self.anchor), self.tree.ids[start:end][fit]
-            order = np.lexsort((ids, -scores))
-            self.scored[node] = scores[order], ids[order]
+            start, end, *_ = self.nodes[node]
+            scores = exact_scores(self.anchors, self.tree.vectors[start:end].T)
+            self.scored[node] = scores, scores.max(axis=1).tolist()
         return self.scored[node]
 
-    def best(self, count: int, low: float = -np.inf, high: float = np.inf) -> list[tuple[int, int]]:
-        """The first ``count`` fitting rows with scores from ``low`` to ``high``, as (negative score, id)."""
+    def best(self, anchor: int, fits: Callable[[np.ndarray], np.ndarray], count: int, low: float = -np.inf,
+             high: float = np.inf) -> list[tuple[int, int]]:
+        """The first ``count`` rows that fit and score from ``low`` to ``high``, as (negative score, id).
+
+        ``fits`` says which of the given rows of the tree are looked for.
+        """
         found: list[tuple[int, int]] = []
-        waiting = [(-self.greatest[0], 0)]
+        least, greatest = self.least[anchor], self.greatest[anchor]
+        waiting = [(-greatest[0], 0)]
         while waiting:
-            greatest, node = heapq.heappop(waiting)
-            if -greatest < low or len(found) == count and greatest > found[-1][0]:
+            bound, node = heapq.heappop(waiting)
+            if -bound < low:
                 break
-            if self.least[node] > high:
-                continue
-            start, end, first, last, _ = self.tree.nodes[node].item()
+            start, _, first, last, _ = self.nodes[node]
             if first < last:
                 for child in range(first, last):
-                    heapq.heappush(waiting, (-self.greatest[child], child))
+                    if greatest[child] >= low and least[child] <= high:
+                        heapq.heappush(waiting, (-greatest[child], child))
+                continue
+            scores, largest = self._leaf(node)
+            if largest[anchor] < low:
                 continue
-            scores, ids = self._leaf(node, start, end)
-            skipped = int(np.searchsorted(-scores, -high))
-            rows = slice(skipped, skipped + count)
-            found.extend((-s, i) for s, i in zip(scores[rows].tolist(), ids[rows].tolist()) if s >= low)
-            found = sorted(found)[:count]
-        return found
+            scores = scores[anchor]
+            rows = np.flatnonzero((scores >= low) & (scores <= high))
+            rows = rows[fits(rows + start)]
+            found.extend(zip((-scores[rows]).tolist(), self.tree.ids[rows + start].tolist()))
+            if len(found) >= count:
+                found = sorted(found)[:count]
+                # Later rows must score at least as high as the last one found.
+                low = max(low, -found[-1][0])
+        return sorted(found)
 
 
-def exact_scores(vectors: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    """Inner products of vectors of whole numbers, as 64-bit integers."""
-    largest = float(np.abs(vectors).max(initial=0)) * float(np.abs(anchor).sum())
-    if largest < 2 ** 53:
-        return (vectors @ anchor).astype(np.int64)
-    return vectors.astype(np.int64) @ anchor.astype(np.int64)
+def exact_scores(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The matrix product of whole numbers, as 64-bit integers."""
+    if np.abs(left).max(initial=0) * np.abs(right).max(initial=0) * len(right) < 2 ** 53:
+        return (left @ right).astype(np.int64)
+    return left.astype(np.int64) @ right.astype(np.int64)
 
 
 def _matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
@@ -179,20 +190,20 @@ def _found(anchors: DataFrame, trees: DataFrame, same_label: bool, count: int, l
     def search(key: tuple, asked: pa.Table, slices: pa.Table) -> pa.Table:
         rows: list[tuple] = []
         tree = _tree(slices) if slices.num_rows else None
-        # The bounds of a few anchors at a time.
-        for start in range(0, asked.num_rows if tree else 0, 256):
-            part = asked.slice(start, 256)
+        for start in range(0, asked.num_rows if tree else 0, GROUP_ANCHORS):
+            part = asked.slice(start, GROUP_ANCHORS)
             ids, labels, aims = (part.column(c).to_pylist() for c in ("anchor_id", "label", "aims"))
             vectors = [c for chunk in part.column("vector").chunks for c in chunk]
-            anchors = _matrix(vectors, tree.vectors.shape[1])
-            least, greatest = tree.bounds(anchors)
-            for i, anchor_id in enumerate(ids):
-                same = tree.labels == labels[i]
-                one = Search(tree, anchors[i], least[i], greatest[i], same & (tree.ids != anchor_id) if same_label else ~same)
+            searches = Search(tree, _matrix(vectors, tree.vectors.shape[1]))
+            for i, (anchor_id, label) in enumerate(zip(ids, labels)):
+                if same_label:
+                    fits = lambda at: (tree.labels[at] == label) & (tree.ids[at] != anchor_id)
+                else:
+                    fits = lambda at: tree.labels[at] != label
                 for aim in aims[i]:
                     high = aim["score"]
                     span = () if high is None else (-(-lowest * high // 100), high)
-                    rows.extend((anchor_id, aim["id"], high, found, -score) for score, found in one.best(count, *span))
+                    rows.extend((anchor_id, aim["id"], high, found, -score) for score, found in searches.best(i, fits, count, *span))
         columns = list(zip(*rows)) or [()] * 5
         return pa.table({name: pa.array(values, pa.int64()) for name, values in zip(FOUND, columns)})
 
