@@ -31,6 +31,8 @@ SPACE = "▁"
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Chunks whose ids a worker keeps, and pairs of tokens whose test it keeps.
 KEPT_CHUNKS, KEPT_PAIRS = 250_000, 400_000
+# Characters of a text that are cut into chunks at a time, and the start of a run of space marks behind another character.
+PART_LENGTH, RUN = 1 << 18, re.compile(f"[^{SPACE}]{SPACE}")
 NEVER = float("inf")
 
 
@@ -137,7 +139,20 @@ class PrefixTable:
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a text, without any begin or end; none for null."""
-        return np.frombuffer(b"".join(map(self.known.__getitem__, CHUNK.findall(self.library.normalize(text or "")))), np.int32)
+        text, start, packed = self.library.normalize(text or ""), 0, []
+        # Chunks of a long text are listed a part at a time.
+        while start < len(text):
+            found = RUN.search(text, start + PART_LENGTH)
+            end = found.start() + 1 if found else len(text)
+            packed.append(b"".join(map(self.known.__getitem__, CHUNK.findall(text, start, end))))
+            start = end
+        return np.frombuffer(b"".join(packed), np.int32)
+
+    def decode(self, ids: list | None) -> str | None:
+        """The text that token ids stand for; null for null or an id the model lacks."""
+        if ids is None or any(i is None or not 0 <= i < self.none for i in ids):
+            return None
+        return self.library.decode(ids) if ids else ""
 
 
 @lru_cache(maxsize=1)
@@ -163,15 +178,25 @@ class PieceBpe:
         Characters without a token of their own become the tokens of their
         UTF-8 bytes. Strings that look like control tokens are ordinary text.
         """
+        return self._encoded(text, end, False)["ids"]
+
+    def round_trip(self, text: Column, end: bool = True) -> Column:
+        """``ids`` as ``encode`` gives them and the text ``decoded`` from them, in one pass: two calls would encode twice."""
+        return self._encoded(text, end, True)
+
+    def _encoded(self, text: Column, end: bool, decodes: bool) -> Column:
         model = self.model
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("struct<ids: array<int>, decoded: string>")
         def encode(texts: pa.Array) -> pa.Array:
             table = prefix_table(model.value)
             last = np.array([table.library.eos_id()] if end else [], np.int32)
-            ids = [part for t in texts.to_pylist() for part in (table.encode(t), last)]
-            offsets = np.cumsum([0, *(len(a) + len(b) for a, b in zip(ids[::2], ids[1::2]))], dtype=np.int32)
-            return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+            ids = [np.append(table.encode(text.as_py()), last) for text in texts]
+            decoded = [table.decode(row.tolist()) if decodes else None for row in ids]
+            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            values = pa.array(np.concatenate([*ids, np.empty(0, np.int32)]))
+            return pa.StructArray.from_arrays(
+                [pa.ListArray.from_arrays(pa.array(offsets), values), pa.array(decoded, pa.string())], ["ids", "decoded"])
 
         return encode(text)
 
@@ -181,14 +206,7 @@ class PieceBpe:
 
         @F.arrow_udf("string")
         def decode(arrays: pa.Array) -> pa.Array:
-            library = prefix_table(model.value).library
-            size = library.get_piece_size()
-
-            def text(row: list | None) -> str | None:
-                if row is None or any(i is None or not 0 <= i < size for i in row):
-                    return None
-                return library.decode(row) if row else ""
-
-            return pa.array(map(text, arrays.to_pylist()), pa.string())
+            table = prefix_table(model.value)
+            return pa.array((table.decode(row.as_py()) for row in arrays), pa.string())
 
         return decode(ids)

@@ -46,8 +46,7 @@ def hex_digest(value: Column) -> Column:
 def token_id_digests(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document and decode it again; digests of both prove that the round trip is exact."""
     bpe = ByteBpe(spark, tokenizer_file(RANKS, tokenizers))
-    encoded = table(spark, location, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    return (encoded.select("doc_id", "ids", bpe.decode(F.col("ids")).alias("decoded"))
+    return (table(spark, location, "documents").select("doc_id", bpe.round_trip(F.col("text")).alias("_")).select("doc_id", "_.*")
             .select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                     hex_digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
                     hex_digest(F.col("decoded")).alias("decoded_sha256")))
@@ -56,8 +55,7 @@ def token_id_digests(spark: SparkSession, location: str, tokenizers: str | None
 def piece_id_digests(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document with the SentencePiece model, end id included, and decode it again; digests of both."""
     bpe = PieceBpe(spark, tokenizer_file(PIECES, tokenizers))
-    encoded = table(spark, location, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    return (encoded.select("doc_id", "ids", bpe.decode(F.col("ids")).alias("decoded"))
+    return (table(spark, location, "documents").select("doc_id", bpe.round_trip(F.col("text")).alias("_")).select("doc_id", "_.*")
             .select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                     hex_digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
                     hex_digest(F.col("decoded")).alias("decoded_sha256")))
