@@ -41,9 +41,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, their number, and whether they decode to the same text."""
     bpe = ByteBpe(spark, tokenizer_file(RANKS))
-    encoded = docs.select("doc_id", "text", bpe.encode(F.col("text")).alias("token_ids"))
-    same = bpe.decode(F.col("token_ids")) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("round_trip"))
+    encoded = docs.select("doc_id", "text", bpe.round_trip(F.col("text")).alias("_encoded")).select("doc_id", "text", "_encoded.*")
+    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return encoded.select("doc_id", F.col("ids").alias("token_ids"), F.size("ids").alias("n_tokens"), same.alias("round_trip"))
 
 
 STAGES = [
