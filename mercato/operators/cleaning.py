@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions import parse_decimal, parse_double, parse_integral, parse_timestamp
 from mercato.functions.text import strip_unicode, title_case_letter_runs
+from mercato.operators.selection import medians
 
 
 def _replace(df: DataFrame, exprs: dict) -> DataFrame:
@@ -37,10 +38,7 @@ def normalize_text(df: DataFrame, cases: dict[str, str]) -> DataFrame:
 def impute_median(df: DataFrame, cols) -> DataFrame:
     """Fill nulls with each column's exact median over all rows (a column with no value stays null).
 
-    Each median is a scalar subquery; Spark merges subqueries over the same
-    input into one aggregate.
+    The medians are found by a few scans of these columns, all in the same scans.
     """
-    cols = list(cols)
-    if not cols:
-        return df
-    return _replace(df, {c: F.coalesce(F.col(c), df.select(F.median(c)).scalar()) for c in cols})
+    middle = medians(df, {c: F.col(c) for c in cols})
+    return _replace(df, {c: F.coalesce(c, F.lit(m).cast("double")) for c, m in middle.items()})

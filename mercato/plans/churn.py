@@ -7,12 +7,13 @@ grouped by buyer; the partial aggregate absorbs a buyer with very many orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions import floor_days_between
-from mercato.operators import global_position, with_share
+from mercato.operators import Place, keys_at, with_share
 from mercato.plans.cleaning import clean_tables_sql, sql_floor_days
+from mercato.session import checkpointed
 
 FEATURES = ("order_frequency", "total_spend", "avg_order_value", "avg_review_score", "avg_installments")
 CHURN_DAYS = 180
@@ -91,18 +92,22 @@ def stratified_split(features: DataFrame, test_fraction: float = 0.2, seed: int
 
     Within each class of ``n`` rows, the ``round(test_fraction * n)`` rows
     (halves up) with the lowest ``md5(seed:key)`` are ``test``. Membership
-    depends only on the seed and the key, never on partitioning; the rank is
-    an exact distributed rank, not a single-partition window.
+    depends only on the seed and the key, never on partitioning. One cut point per
+    class tells the two sets apart; a few scans find it, and no row is sorted.
     """
     tenths = int(round(test_fraction * 1000))
     hashed = features.select(key, label, F.md5(F.concat(F.lit(f"{seed}:"), F.col(key))).alias("_h"))
-    sizes = hashed.groupBy(label).agg(F.count(F.lit(1)).alias("_size"))
-    starts = sizes.select(label, "_size", (F.sum("_size").over(Window.orderBy(label)) - F.col("_size")).alias("_start"))
-    ranked = global_position(hashed, [F.col(label).asc(), F.col("_h").asc(), F.col(key).asc()], "_pos")
-    quota = F.call_function("div", F.col("_size") * F.lit(2 * tenths) + F.lit(1000), F.lit(2000))
-    return (ranked.join(F.broadcast(starts), label)
-            .select(key, label, F.when(F.col("_pos") - F.col("_start") <= quota, "test").otherwise("train")
-                    .alias("split")))
+    hashed = checkpointed(hashed.where(F.col(label).isNotNull()))
+    classes = [row[0] for row in hashed.select(label).distinct().collect()]
+    quota = lambda size: (2 * tenths * size + 1000) // 2000
+    place = (F.col("_h"), F.col(key))
+    cuts = keys_at(hashed, [Place(place, quota, F.col(label) == c) for c in classes])
+    is_test = F.lit(False)
+    for value, cut in zip(classes, cuts):
+        if cut is not None:
+            upto = (F.col("_h") < cut[0]) | (F.col("_h") == cut[0]) & (F.col(key) <= cut[1])
+            is_test = is_test | (F.col(label) == value) & upto
+    return hashed.select(key, label, F.when(is_test, "test").otherwise("train").alias("split"))
 
 
 def standardize_features(features: DataFrame, split: DataFrame, cols=FEATURES) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions import (parse_decimal, parse_double, parse_integral, parse_timestamp,
                                strip_unicode, title_case_letter_runs)
-from mercato.operators import coerce_numerics, drop_null_keys, first_row_per_key, impute_median
+from mercato.operators import coerce_numerics, drop_null_keys, first_row_per_key, impute_median, medians
 
 ORDER_TIMESTAMPS = ("order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
                     "order_delivered_customer_date", "order_estimated_delivery_date")
@@ -128,11 +128,10 @@ def translate_categories(products: DataFrame, translation: DataFrame) -> DataFra
 def product_dimension_medians(raw_products: DataFrame) -> DataFrame:
     """Exact median of each parsed measurement over all raw product rows (one row).
 
-    Spark's exact ``median`` keeps one counter per distinct value and merges
-    partial counters, so its state grows with the distinct measurements, not
-    with the rows.
+    They are found by counting around samples, so no task holds all distinct values.
     """
-    return raw_products.agg(*[F.median(parse_double(c)).alias(c) for c in PRODUCT_MEASURES])
+    found = medians(raw_products, {c: parse_double(c) for c in PRODUCT_MEASURES})
+    return raw_products.sparkSession.range(1).select(*[F.lit(m).cast("double").alias(c) for c, m in found.items()])
 
 
 def clean_products(raw: DataFrame, translation: DataFrame, columns=None) -> DataFrame:

@@ -6,17 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import cents, floor_days_between, month_start, pct, ratio_half_up, round_money
-from mercato.operators import global_position, ntile_of_position, with_share
+from mercato.operators import with_share, with_tiles
+from mercato.plans.cleaning import clean_tables_sql, sql_floor_days
 from mercato.plans.sales import delivered_orders, delivered_sales
+from mercato.session import checkpointed
 
 CLV_SEGMENTS = {1: "High Value", 2: "Mid Value", 3: "Low Value", 4: "Churned Risk"}
-from mercato.plans.cleaning import clean_tables_sql, sql_floor_days
-
-
-def _tile(df: DataFrame, order, tiles: int, out: str) -> DataFrame:
-    """Add ``out``: the NTILE of each row in ``order``, from an exact distributed rank."""
-    ranked = global_position(df, order, "_pos", total="_tile_n")
-    return ranked.withColumn(out, ntile_of_position("_pos", "_tile_n", tiles)).drop("_pos", "_tile_n")
 
 
 def customer_lifetime_value(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -24,7 +19,8 @@ def customer_lifetime_value(orders: DataFrame, items: DataFrame) -> DataFrame:
 
     Lines are summed per order first; a null buyer id is one buyer. Quartiles
     follow spend descending (unknown spend first), ties by buyer id, as
-    consecutive groups whose sizes differ by at most one.
+    consecutive groups whose sizes differ by at most one. The buyers are
+    stored once, and three cut points found by scanning them tell the quartiles.
     """
     per_order = items.groupBy("order_id").agg(F.sum("price").alias("_spent"))
     delivered = delivered_orders(orders).select("order_id", "customer_id", "order_purchase_timestamp")
@@ -33,8 +29,7 @@ def customer_lifetime_value(orders: DataFrame, items: DataFrame) -> DataFrame:
         round_money(F.sum("_spent")).alias("_total"),
         F.min("order_purchase_timestamp").alias("_first"),
         F.max("order_purchase_timestamp").alias("_last"))
-    order = [F.col("_total").desc_nulls_first(), F.col("customer_id").asc_nulls_first()]
-    tiled = _tile(per_buyer, order, 4, "clv_quartile")
+    tiled = with_tiles(checkpointed(per_buyer), {"clv_quartile": (-cents("_total"), F.col("customer_id"))}, 4)
     segment = F.create_map(*[x for k, v in CLV_SEGMENTS.items() for x in (F.lit(k), F.lit(v))])
     return tiled.select(
         "customer_id", "total_orders",
@@ -101,16 +96,19 @@ def repeat_purchase_interval(orders: DataFrame, customers: DataFrame) -> DataFra
 
 
 def rfm_segments(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Recency, frequency and monetary quintiles (5 is best) per buyer and a segment from their sum."""
+    """Recency, frequency and monetary quintiles (5 is best) per buyer and a segment from their sum.
+
+    The buyers' measures are stored once. The twelve cut points come from the same scans of them.
+    """
     sales = delivered_sales(orders.select("order_id", "order_status", "customer_id", "order_purchase_timestamp"),
                             items.select("order_id", "price"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     per_buyer = (sales.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.max("order_purchase_timestamp").alias("_recency"),
+        F.timestamp_diff("MICROSECOND", epoch, F.max("order_purchase_timestamp")).alias("_recency"),
         F.count_distinct("order_id").alias("_frequency"),
-        F.sum("price").alias("_monetary")))
-    scored = per_buyer
-    for measure, out in (("_recency", "r"), ("_frequency", "f"), ("_monetary", "m")):
-        scored = _tile(scored, [F.col(measure).asc_nulls_first(), F.col("customer_id").asc()], 5, out)
+        cents(F.sum("price")).alias("_monetary")))
+    measures = {"r": "_recency", "f": "_frequency", "m": "_monetary"}
+    scored = with_tiles(checkpointed(per_buyer), {out: (F.col(c), F.col("customer_id")) for out, c in measures.items()}, 5)
     total = F.col("r") + F.col("f") + F.col("m")
     return scored.select(
         "customer_id", "r", "f", "m",

@@ -184,7 +184,7 @@ def category_monthly_revenue(orders: DataFrame, items: DataFrame, products: Data
     sales = delivered_sales(orders.select("order_id", "order_status", "order_purchase_timestamp"),
                             items.select("order_id", "product_id", "price"))
     return (join_spread(sales.filter(F.col("order_purchase_timestamp").isNotNull()),
-                        products.select("product_id", "product_category_name"), "product_id", "order_id")
+                        products.select("product_id", "product_category_name"), "product_id", "order_id", items.select("product_id"))
             .groupBy(month_start("order_purchase_timestamp").alias("month"), "product_category_name")
             .agg(F.coalesce(F.sum("price"), F.lit(0)).cast("double").alias("revenue"),
                  F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"))
@@ -247,8 +247,8 @@ def products_bought_together(orders: DataFrame, items: DataFrame) -> DataFrame:
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
     sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     # A product in many orders has many partners, so its pairs are spread.
-    pairs = join_spread(pairs, sold.withColumnsRenamed({"product_id": "product_a", "n": "_a"}), "product_a", "product_b")
-    pairs = join_spread(pairs, sold.withColumnsRenamed({"product_id": "product_b", "n": "_b"}), "product_b", "product_a")
+    pairs = join_spread(pairs, sold.withColumnsRenamed({"product_id": "product_a", "n": "_a"}), "product_a", "product_b", first)
+    pairs = join_spread(pairs, sold.withColumnsRenamed({"product_id": "product_b", "n": "_b"}), "product_b", "product_a", second)
     total = baskets.select(F.count_distinct("order_id")).scalar()
     lift = F.col("orders").cast("double") * total / (F.col("_a").cast("double") * F.col("_b"))
     return pairs.select("product_a", "product_b", "orders", lift.alias("lift"))

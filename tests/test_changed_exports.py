@@ -62,10 +62,13 @@ def test_changed_exports_are_noticed(spark, scratch):
     assert churn._exports_state(spark, scratch) != before
 
 
-def test_spread_join_equals_plain_join_with_a_hot_key(spark):
+@pytest.mark.parametrize("most", [100, 1_000_000])
+def test_spread_join_equals_plain_join_with_a_hot_key(spark, most):
     many = spark.range(3000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50).alias("k"), "id")
     one = spark.range(40).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
-    assert sorted(rows(join_spread(many, one, "k", "id"))) == sorted(rows(many.join(one, "k")))
+    expected = sorted(rows(many.join(one, "k")))
+    assert sorted(rows(join_spread(many, one, "k", "id", most=most))) == expected
+    assert sorted(rows(join_spread(many, one, "k", "id", many.select("k"), most))) == expected
 
 
 @pytest.fixture(scope="module")
