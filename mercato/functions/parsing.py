@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: ASCII digits, optionally a point and more digits.
 PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?\z"
+# A whole number, which may carry zeros behind a point.
+WHOLE_NUMBER = r"^[0-9]+(\.0+)?\z"
 # A zone-less timestamp written exactly as yyyy-MM-dd HH:mm:ss.
 PLAIN_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -46,5 +48,4 @@ def parse_double(c) -> Column:
 def parse_integral(c) -> Column:
     """Integer text such as ``3`` or ``3.0`` as an int; fractions and junk give null."""
     c = _col(c)
-    exact = c.try_cast("decimal(38,9)")
-    return F.when(c.rlike(PLAIN_NUMBER) & (exact == F.floor(exact)), exact.try_cast("int"))
+    return F.when(c.rlike(WHOLE_NUMBER), F.substring_index(c, ".", 1).try_cast("int"))

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from mercato.plans import churn, evaluation, explain, models, risk
 from mercato.plans.tables import Marketplace
-from mercato.sources.raw import read_raw
+from mercato.sources.raw import exports_state
 
+# The exports that the models are fitted on.
+MODEL_EXPORTS = ("purchase_orders", "order_items", "reviews", "payments")
 # By application and location: the state of the exports, and the models fitted on it.
 _FITTED: dict[tuple[str, str], tuple[int, models.ChurnModels]] = {}
 
@@ -26,19 +28,9 @@ def _features(spark: SparkSession, location: str) -> DataFrame:
         t.payments("order_id", "payment_installments"))
 
 
-def _exports_state(spark: SparkSession, location: str) -> int:
-    """A hash of the names, sizes and times of the files that the models are fitted on."""
-    state = 0
-    for name in ("purchase_orders", "order_items", "reviews", "payments"):
-        files = read_raw(spark, location, name).select("_metadata.file_path", "_metadata.file_size",
-                                                       "_metadata.file_modification_time").distinct()
-        state ^= files.agg(F.coalesce(F.bit_xor(F.xxhash64(*files.columns)), F.lit(0))).first()[0]
-    return state
-
-
 def fitted_models(spark: SparkSession, location: str) -> models.ChurnModels:
     """The churn models for the present exports in ``location``, fitted on first use."""
-    key, state = (spark.sparkContext.applicationId, location), _exports_state(spark, location)
+    key, state = (spark.sparkContext.applicationId, location), exports_state(spark, location, MODEL_EXPORTS)
     fitted = _FITTED.get(key)
     if fitted is None or fitted[0] != state:
         if fitted:

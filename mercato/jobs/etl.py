@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mercato.plans import cleaning, validation
 from mercato.session import work_path
-from mercato.sources.raw import RAW_SCHEMAS, read_csv_text, read_raw_tables
+from mercato.sources.raw import RAW_SCHEMAS, exports_state, read_csv_text, read_raw_tables
 from mercato.sources.warehouse import (WAREHOUSE_TABLES, commit, current_tables, new_run_id, read_warehouse,
                                       table_row_counts, write_version)
 
@@ -30,12 +30,16 @@ LOAD_PLAN = {
 REVIEW_COMMENTS = ("review_comment_title", "review_comment_message")
 
 
-def load_warehouse(spark: SparkSession, raw_location: str, warehouse: str, fmt: str = "parquet") -> DataFrame:
-    """Clean the raw exports and replace the seven warehouse tables; return stored row counts.
+# Stands in the commit log beside the tables of a load, with the state of the exports that they came from.
+EXPORTS = "_exports"
+
+
+def store_exports(spark: SparkSession, raw_location: str, warehouse: str, fmt: str = "parquet") -> dict[str, str]:
+    """Clean the raw exports and replace the seven warehouse tables; return the folder of each.
 
-    All tables are written first and then committed together. They are counted by
-    reading them back, so the counts are those of the stored tables.
+    All tables are written first and then committed together.
     """
+    state = exports_state(spark, raw_location, fmt=fmt)
     raw = read_raw_tables(spark, raw_location, fmt)
     run_id, written = new_run_id(), {}
     for name, (source, clean) in LOAD_PLAN.items():
@@ -43,7 +47,13 @@ def load_warehouse(spark: SparkSession, raw_location: str, warehouse: str, fmt:
         columns = [c for c in raw[source].columns if c not in REVIEW_COMMENTS]
         table = clean(raw[source], *lookup, columns=columns)
         written[name] = write_version(table, warehouse, name, run_id)
-    commit(spark, warehouse, written)
+    commit(spark, warehouse, {**written, EXPORTS: str(state)})
+    return written
+
+
+def load_warehouse(spark: SparkSession, raw_location: str, warehouse: str, fmt: str = "parquet") -> DataFrame:
+    """Load the raw exports by ``store_exports``; return the row counts of the stored tables, which are read back."""
+    written = store_exports(spark, raw_location, warehouse, fmt)
     return table_row_counts({name: read_warehouse(spark, warehouse, name, written) for name in LOAD_PLAN})
 
 
@@ -59,10 +69,11 @@ def warehouse_full_load(spark: SparkSession, location: str) -> DataFrame:
 
 
 def ensure_warehouse(spark: SparkSession, location: str) -> str:
-    """The default warehouse of ``location``, loaded first if it holds no committed tables."""
+    """The default warehouse of ``location``, loaded first if tables are missing or the exports have changed since."""
     warehouse = default_warehouse(spark, location)
-    if not set(WAREHOUSE_TABLES) <= set(current_tables(spark, warehouse)):
-        load_warehouse(spark, location, warehouse).collect()
+    tables = current_tables(spark, warehouse)
+    if not set(WAREHOUSE_TABLES) <= set(tables) or tables.get(EXPORTS) != str(exports_state(spark, location)):
+        store_exports(spark, location, warehouse)
     return warehouse
 
 

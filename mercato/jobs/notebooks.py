@@ -3,7 +3,7 @@
 Each job reads the stored warehouse tables, writes every table it produces
 under an output folder (one sub-folder per table, as a new run version) and
 returns its headline rows. The ``(spark, location)`` entry points load the
-warehouse from the raw exports first when it is not there yet.
+warehouse from the raw exports first when it is not there yet or older than they are.
 """
 
 from __future__ import annotations
@@ -12,31 +12,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions import pct
-from mercato.jobs.etl import default_warehouse, ensure_warehouse, load_warehouse
+from mercato.jobs.etl import default_warehouse, ensure_warehouse, store_exports
 from mercato.plans import (churn, customers, delivery, evaluation, explain, forecast, models, orders, payments, reviews,
                            risk, sales)
 from mercato.plans.tables import Warehouse
 from mercato.session import checkpointed, work_path
-from mercato.sources.warehouse import commit, new_run_id, read_warehouse, write_version, write_warehouse
+from mercato.sources.warehouse import commit, new_run_id, read_warehouse, write_version
 
 _O = ("order_id", "customer_id", "order_status", "order_purchase_timestamp")
 _D = (*_O, "order_delivered_customer_date", "order_estimated_delivery_date")
 
 
-def _writer(spark: SparkSession, out: str):
-    run_id = new_run_id()
+class _Run:
+    """Writes the tables of one run and commits them together, so that readers never mix two runs."""
 
-    def write(name: str, df: DataFrame) -> DataFrame:
-        write_warehouse(spark, df, out, name, run_id)
-        return read_warehouse(spark, out, name)
+    def __init__(self, spark: SparkSession, out: str) -> None:
+        self.spark, self.out, self.run_id, self.written = spark, out, new_run_id(), {}
 
-    return write
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        self.written[name] = write_version(df, self.out, name, self.run_id)
+        return read_warehouse(self.spark, self.out, name, self.written)
+
+    def commit(self, headline: DataFrame) -> DataFrame:
+        """Make all tables current; returns ``headline``."""
+        commit(self.spark, self.out, self.written)
+        return headline
 
 
 def run_exploratory_report(spark: SparkSession, warehouse: str, out: str) -> DataFrame:
     """Revenue, category, review, delivery and geography tables; returns the business summary."""
     w = Warehouse(spark, warehouse)
-    write = _writer(spark, out)
+    run = _Run(spark, out)
+    write = run.write
     o, items = w.orders(*_D), w.items("order_id", "product_id", "price")
     rv = w.reviews("review_id", "order_id", "review_score")
     cats = w.products("product_id", "product_category_name")
@@ -49,13 +56,14 @@ def run_exploratory_report(spark: SparkSession, warehouse: str, out: str) -> Dat
     write("delivery_histogram", delivery.delivery_histogram(durations))
     write("delivery_punctuality", delivery.delivery_punctuality(durations))
     write("revenue_by_state", sales.revenue_by_state(o, items, w.customers("customer_id", "customer_state")))
-    return write("business_summary", sales.business_summary(o, items, rv))
+    return run.commit(write("business_summary", sales.business_summary(o, items, rv)))
 
 
 def run_dashboard_refresh(spark: SparkSession, warehouse: str, out: str) -> DataFrame:
     """Overview, buyer and churn-form page tables; returns the executive figures."""
     w = Warehouse(spark, warehouse)
-    write = _writer(spark, out)
+    run = _Run(spark, out)
+    write = run.write
     o, items = w.orders(*_O), w.items("order_id", "product_id", "price")
     rv = w.reviews("review_id", "order_id", "review_score")
     write("monthly_revenue", sales.monthly_revenue(o, items))
@@ -66,7 +74,7 @@ def run_dashboard_refresh(spark: SparkSession, warehouse: str, out: str) -> Data
     write("monthly_active_customers", orders.monthly_active_customers(o))
     features = churn.churn_features(o, items, rv, w.payments("order_id", "payment_installments"))
     write("churn_rule_score", churn.churn_rule_score(features))
-    return write("executive_kpis", sales.executive_kpis(o, items, rv))
+    return run.commit(write("executive_kpis", sales.executive_kpis(o, items, rv)))
 
 
 def run_churn_model_training(spark: SparkSession, warehouse: str, out: str,
@@ -78,7 +86,8 @@ def run_churn_model_training(spark: SparkSession, warehouse: str, out: str,
     of each model.
     """
     w = Warehouse(spark, warehouse)
-    write = _writer(spark, out)
+    run = _Run(spark, out)
+    write = run.write
     features = write("churn_features", churn.churn_features(
         w.orders(*_O), w.items("order_id", "price"), w.reviews("review_id", "order_id", "review_score"),
         w.payments("order_id", "payment_installments")))
@@ -94,7 +103,7 @@ def run_churn_model_training(spark: SparkSession, warehouse: str, out: str,
     write("shap_values", explain.shap_values(fitted.boosted, test_rows))
     segments = write("churn_risk_segments", risk.churn_risk_segments(fitted.boosted, features))
     write("revenue_at_risk", risk.revenue_at_risk(segments))
-    return auc
+    return run.commit(auc)
 
 
 def run_headline_refresh(spark: SparkSession, raw_location: str, warehouse: str, out: str,
@@ -105,14 +114,9 @@ def run_headline_refresh(spark: SparkSession, raw_location: str, warehouse: str,
     the last is written. So readers of ``out`` never mix two runs, and a run that
     was stopped leaves the former tables in place.
     """
-    load_warehouse(spark, raw_location, warehouse).collect()
-    w = Warehouse(spark, warehouse)
-    run_id, written = new_run_id(), {}
-
-    def write(name: str, df: DataFrame) -> DataFrame:
-        written[name] = write_version(df, out, name, run_id)
-        return read_warehouse(spark, out, name, written)
-
+    w = Warehouse(spark, warehouse, store_exports(spark, raw_location, warehouse))
+    run = _Run(spark, out)
+    write = run.write
     o, items, rv = w.orders(), w.items("order_id", "seller_id", "price"), w.reviews("review_id", "order_id", "review_score")
     buyers, paid = w.customers("customer_id", "customer_state"), w.payments()
     write("order_funnel", orders.order_funnel(o))
@@ -144,9 +148,7 @@ def run_headline_refresh(spark: SparkSession, raw_location: str, warehouse: str,
         churn.churn_labels(o).select(pct(F.count_if(F.col("churned") == 1), F.count(F.lit(1)))).scalar().alias("churn_pct"),
         at_risk.select("total_revenue_at_risk").scalar().alias("revenue_at_risk"),
         days.select(F.sum("forecast")).scalar().alias("forecast_revenue"))
-    headline = write("headline_metrics", figures)
-    commit(spark, out, written)
-    return headline
+    return run.commit(write("headline_metrics", figures))
 
 
 def exploratory_report(spark: SparkSession, location: str) -> DataFrame:

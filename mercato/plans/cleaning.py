@@ -168,9 +168,7 @@ def _sql_num(c: str, typ: str) -> str:
 
 
 def _sql_int(c: str) -> str:
-    d = f"TRY_CAST({c} AS DECIMAL(38,9))"
-    return (f"CASE WHEN regexp_full_match({c}, '[0-9]+(\\.[0-9]+)?') AND {d} = floor({d}) "
-            f"THEN TRY_CAST({d} AS INTEGER) END")
+    return f"CASE WHEN regexp_full_match({c}, '[0-9]+(\\.0+)?') THEN TRY_CAST(split_part({c}, '.', 1) AS INTEGER) END"
 
 
 def sql_floor_days(later: str, earlier: str) -> str:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.plans.sales import delivered_sales
+from mercato.session import checkpointed
 
 CALENDAR_FEATURES = ("day_index", "weekday", "month", "quarter")
 
@@ -47,15 +48,22 @@ def _calendar(df: DataFrame) -> DataFrame:
 
 def fit_forecast(daily: DataFrame, rounds: int = 60, depth: int = 4, step: float = 0.15, seed: int = 42) -> PipelineModel:
     """Fit the calendar model to a daily series."""
-    return Pipeline(stages=[
-        VectorAssembler(inputCols=list(CALENDAR_FEATURES), outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="revenue", maxIter=rounds, maxDepth=depth,
-                     stepSize=step, seed=seed),
-    ]).fit(_calendar(daily).persist())
+    known = _calendar(daily).persist()
+    try:
+        return Pipeline(stages=[
+            VectorAssembler(inputCols=list(CALENDAR_FEATURES), outputCol="features"),
+            GBTRegressor(featuresCol="features", labelCol="revenue", maxIter=rounds, maxDepth=depth,
+                         stepSize=step, seed=seed),
+        ]).fit(known)
+    finally:
+        known.unpersist()
 
 
 def sales_forecast(daily: DataFrame, horizon: int = 30) -> DataFrame:
-    """Fit on the daily series and predict the ``horizon`` days after its last day."""
+    """Fit on the daily series and predict the ``horizon`` days after its last day; no rows for an empty series."""
+    daily = checkpointed(daily)
+    if daily.isEmpty():
+        return daily.select("day", F.col("revenue").alias("forecast"))
     model = fit_forecast(daily)
     last = daily.agg(F.max("day").alias("_last"), F.max("day_index").alias("_idx"))
     future = last.select(F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_k"), "_last", "_idx").select(
@@ -70,7 +78,7 @@ def sales_forecast_backtest(daily: DataFrame, horizon: int = 30) -> DataFrame:
     ``mean_abs_error`` is the mean absolute difference over all these days. A
     series without earlier days gives no rows.
     """
-    daily = daily.persist()
+    daily = checkpointed(daily)
     last = daily.agg(F.max("day_index")).first()[0]
     if last is None or last < horizon:
         return daily.limit(0).select("day", F.col("revenue").alias("actual"), F.col("revenue").alias("forecast"),

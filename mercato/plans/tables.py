@@ -53,11 +53,14 @@ class Marketplace:
 
 
 class Warehouse:
-    """The warehouse tables in ``location`` as they stand when this is made, with the same accessors."""
+    """The warehouse tables in ``location`` as they stand when this is made, with the same accessors.
 
-    def __init__(self, spark: SparkSession, location: str):
+    ``tables`` names other folders to read, such as those that one load wrote.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, tables: dict[str, str] | None = None):
         self.spark, self.location = spark, location
-        self._current = current_tables(spark, location)
+        self._current = current_tables(spark, location) if tables is None else tables
 
     def _table(self, name: str, cols) -> DataFrame:
         df = read_warehouse(self.spark, self.location, name, self._current)

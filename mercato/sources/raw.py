@@ -136,3 +136,13 @@ def read_raw_tables(spark: SparkSession, location: str, fmt: str = "parquet",
                     tables: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
     """Read several raw exports; all eight by default."""
     return {t: read_raw(spark, location, t, fmt) for t in (tables or tuple(RAW_SCHEMAS))}
+
+
+def exports_state(spark: SparkSession, location: str, tables=tuple(RAW_SCHEMAS), fmt: str = "parquet") -> int:
+    """A hash of the names, sizes and times of the exports' files; it changes when an export does."""
+    state = 0
+    for name in tables:
+        files = spark.read.format(fmt).load(f"{location.rstrip('/')}/{name}.{fmt}").select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        state ^= files.agg(F.coalesce(F.bit_xor(F.xxhash64(*files.columns)), F.lit(0))).first()[0]
+    return state

@@ -4,8 +4,9 @@ Tables are written to new folders, ``<warehouse>/<table>/v-<run id>`` by a load
 and ``<warehouse>/<table>/stream-<id>`` by a stream, which adds a folder per
 micro-batch there. A commit record names the folder that each table now consists
 of. A load writes one record after all its tables, in a single file, so readers
-see either the whole load or none of it. Nothing is deleted: superseded folders
-stay until an operator purges them.
+see either the whole load or none of it. After every few dozen commits a snapshot names
+the folders of all tables, so that readers need only it and the latest commits. Nothing
+is deleted: superseded folders stay until an operator purges them.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ WAREHOUSE_TABLES = ("orders", "items", "customers", "products", "sellers", "paym
 # Tables with one row per id. A stream adds every batch's first rows; readers keep the first of them all.
 FIRST_ROW_KEYS = {"orders": "order_id", "reviews": "review_id"}
 COMMIT_SCHEMA = "commit_id string, table_name string, folder string"
+# Commits after which a snapshot is due, and the milliseconds before it whose commits are still read, as one of them
+# may have been written later than its id was made.
+SNAPSHOT_EVERY, OVERLAP = 50, 600_000
 
 
 def new_run_id() -> str:
@@ -42,16 +46,41 @@ def commit(spark: SparkSession, warehouse: str, folders: dict[str, str]) -> None
     commit_id = new_run_id()
     rows = spark.createDataFrame([(commit_id, name, folder) for name, folder in folders.items()], COMMIT_SCHEMA)
     rows.coalesce(1).write.mode("errorifexists").parquet(f"{warehouse.rstrip('/')}/commits/{commit_id}")
+    if len(_log_folders(spark, warehouse, overlap=0)) > SNAPSHOT_EVERY:
+        _latest(spark, warehouse).coalesce(1).write.mode("errorifexists").parquet(f"{warehouse.rstrip('/')}/snapshots/{commit_id}")
+
+
+def _written(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders below ``path`` that were written to their end, oldest first."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(path)
+    files = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = files.globStatus(jvm.org.apache.hadoop.fs.Path(base, "*/_SUCCESS")) if files.exists(base) else None
+    return sorted(status.getPath().getParent().getName() for status in done or [])
+
+
+def _log_folders(spark: SparkSession, warehouse: str, overlap: int) -> list[str]:
+    """The last snapshot, if there is one, and the commits since ``overlap`` milliseconds before it."""
+    root = warehouse.rstrip("/")
+    last = _written(spark, f"{root}/snapshots")[-1:]
+    since = f"{int(last[0].split('-')[0]) - overlap:013d}" if last and overlap else last[0] if last else ""
+    return [*(f"{root}/snapshots/{s}" for s in last), *(f"{root}/commits/{c}" for c in _written(spark, f"{root}/commits") if c > since)]
+
+
+def _latest(spark: SparkSession, warehouse: str) -> DataFrame | None:
+    """The last commit of every table; None without any commit."""
+    folders = _log_folders(spark, warehouse, OVERLAP)
+    if not folders:
+        return None
+    records = spark.read.schema(COMMIT_SCHEMA).parquet(*folders)
+    return records.groupBy("table_name").agg(F.max(F.struct("commit_id", "folder")).alias("last")).select(
+        "last.commit_id", "table_name", "last.folder")
 
 
 def current_tables(spark: SparkSession, warehouse: str) -> dict[str, str]:
     """The committed folder of every table, as of now."""
-    jvm = spark.sparkContext._jvm
-    commits = jvm.org.apache.hadoop.fs.Path(f"{warehouse.rstrip('/')}/commits")
-    if not commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(commits):
-        return {}
-    records = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(commits.toString())
-    return dict(map(tuple, records.groupBy("table_name").agg(F.max_by("folder", "commit_id")).collect()))
+    latest = _latest(spark, warehouse)
+    return {} if latest is None else {row.table_name: row.folder for row in latest.collect()}
 
 
 def write_warehouse(spark: SparkSession, df: DataFrame, warehouse: str, name: str, run_id: str | None = None,

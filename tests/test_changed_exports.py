@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.functions import parse_decimal, parse_integral, parse_timestamp
-from mercato.jobs import churn, etl, reports
+from mercato.jobs import etl, notebooks, reports
 from mercato.operators import join_spread
 from mercato.session import shared_dir
-from mercato.sources.raw import MissingColumnError, read_raw
-from mercato.sources.warehouse import read_warehouse
+from mercato.sources.raw import MissingColumnError, exports_state, read_raw
+from mercato.sources import warehouse as warehouse_module
+from mercato.sources.warehouse import current_tables, read_warehouse, write_warehouse
 from tests.fixtures import SMALL_SHOP, write_raw
 
 
@@ -56,10 +57,10 @@ def test_the_shared_folder_is_the_configured_one(spark):
 
 def test_changed_exports_are_noticed(spark, scratch):
     write_raw(scratch, SMALL_SHOP)
-    before = churn._exports_state(spark, scratch)
-    assert churn._exports_state(spark, scratch) == before
+    before = exports_state(spark, scratch)
+    assert exports_state(spark, scratch) == before
     write_raw(scratch, {**SMALL_SHOP, "reviews": SMALL_SHOP["reviews"][:2]})
-    assert churn._exports_state(spark, scratch) != before
+    assert exports_state(spark, scratch) != before
 
 
 @pytest.mark.parametrize("most", [100, 1_000_000])
@@ -106,3 +107,40 @@ def test_cohorts_growth_and_delivery_days(spark, shop):
     assert rows(reports.delivery_days_by_state(spark, shop)) == [("RJ", 16.0, 1), ("SP", 7.0, 2)]
     (_, march) = reports.mom_growth(spark, shop).collect()
     assert march.growth_pct == pytest.approx(100 * (110.05 - 350) / 350)
+
+
+def test_whole_numbers_have_no_other_digits_behind_the_point(spark):
+    texts = ["3", "3.0", "007.000", "3.0000000001", "3.5", "3.", "", None, "99999999999"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in rows(df.select(parse_integral("t")))] == [3, 3, 7, None, None, None, None, None, None]
+
+
+def test_a_shop_without_sales_has_no_forecast(spark, scratch):
+    write_raw(scratch, {**SMALL_SHOP, "purchase_orders": [{**r, "order_status": "canceled"} for r in SMALL_SHOP["purchase_orders"]]})
+    found = reports.sales_forecast(spark, scratch)
+    assert rows(found) == [] and found.columns == ["day", "forecast"]
+    assert rows(reports.sales_forecast_backtest(spark, scratch)) == []
+
+
+def test_reports_follow_changed_exports_and_appear_together(spark, scratch):
+    write_raw(scratch, SMALL_SHOP)
+    first = notebooks.dashboard_refresh(spark, scratch).first()
+    assert notebooks.dashboard_refresh(spark, scratch).first() == first
+    warehouse = etl.default_warehouse(spark, scratch)
+    loaded = current_tables(spark, warehouse)
+    write_raw(scratch, {**SMALL_SHOP, "reviews": SMALL_SHOP["reviews"][:1]})
+    assert notebooks.dashboard_refresh(spark, scratch).first().avg_review_score != first.avg_review_score
+    assert current_tables(spark, warehouse) != loaded
+    out = notebooks.work_path(spark, "reports", "dashboard")
+    assert len({folder.split("/")[1] for folder in current_tables(spark, out).values()}) == 1
+
+
+def test_snapshots_replace_old_commits(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "SNAPSHOT_EVERY", 3)
+    monkeypatch.setattr(warehouse_module, "OVERLAP", 0)
+    most = 0
+    for i in range(9):
+        write_warehouse(spark, spark.range(i), scratch, "ab"[i % 2])
+        most = max(most, len(warehouse_module._log_folders(spark, scratch, 0)))
+        assert read_warehouse(spark, scratch, "ab"[i % 2]).count() == i
+    assert read_warehouse(spark, scratch, "b").count() == 7 and most <= 4
