@@ -28,6 +28,8 @@ SPAN = 11
 # A passage is a run of this many words (or a whole shorter item), of which this share must agree.
 PASSAGE_WORDS = 25
 LEAST_EQUAL = 0.8
+# Documents are dropped only for items of so many words.
+LEAST_WORDS = 5
 # Benchmark hashes broadcast at a time, about 40 bytes each in an executor's memory.
 BROADCAST_SEEDS = 2_000_000
 
@@ -83,7 +85,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_
             .groupBy("doc_id", "item_id").agg(F.max("agreement").alias("agreement")))
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that contain no benchmark passage, with all their columns; see ``benchmark_matches``."""
-    found = benchmark_matches(docs, benchmark, doc_id, text).select(F.col("doc_id").alias("_matched")).distinct()
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                      item_text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+    """The documents that contain no benchmark passage, with all their columns; see ``benchmark_matches``.
+
+    Items under ``least_words`` words are passed over: an answer such as "yes" says nothing about
+    where a document comes from.
+    """
+    telling = benchmark.where(F.size(words_column(F.col(item_text))) >= least_words)
+    found = benchmark_matches(docs, telling, doc_id, text, item_text=item_text).select(F.col("doc_id").alias("_matched")).distinct()
     return docs.join(found, docs[doc_id] == found["_matched"], "left_anti")

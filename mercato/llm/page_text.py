@@ -3,14 +3,15 @@
 Text nodes that share a path of tags from the root play the same part in a page.
 For each path the text length and the punctuation per node are taken together,
 smoothed over neighbouring nodes and fused into one score; nodes above a
-threshold are content. The smallest section that holds nearly all content is
-the article, whose short paragraphs and headings then belong to the text too.
+threshold are content. The article or main element that holds nearly all content, or
+else the smallest section that holds all of it, is the article. Its short paragraphs
+and headings then belong to the text too.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -48,7 +49,9 @@ class Element:
     tag: str
     parent: Element | None
     hidden: bool
-    path: str
+    # The number of the element's tag path, and of the element itself, in order of first appearance.
+    path: int
+    number: int
     content: float = 0.0
     has_heading: bool = False
 
@@ -71,7 +74,9 @@ def _hides(tag: str, rest: str, parent: Element) -> bool:
         return not any(e.tag in ("article", "main") for e in _upwards(parent))
     if tag in ("html", "body", "article", "main") and "comment" not in rest.lower():
         return False
-    return any(MARKS.search(m[2].strip("\"'")) for m in ATTRIBUTE.finditer(rest))
+    # An id names one element, so it must be such a word as a whole: "related-work" may be a chapter.
+    found = ((m[1].lower(), m[2].strip("\"'")) for m in ATTRIBUTE.finditer(rest))
+    return any((mark := MARKS.search(value)) and (name != "id" or mark[0] == value) for name, value in found)
 
 
 def _upwards(element: Element | None) -> Iterator[Element]:
@@ -82,8 +87,19 @@ def _upwards(element: Element | None) -> Iterator[Element]:
 
 def text_nodes(html: str) -> list[Node]:
     """The page's visible text outside boilerplate elements, in order."""
-    current = Element("", None, False, "")
-    nodes, block, at = [], 0, 0
+    current = Element("", None, False, 0, 0)
+    paths: dict[tuple[int, str], int] = {}
+    nodes, block, at, count = [], 0, 0, 0
+    # Open elements by tag, which tells without a search whether one can be closed.
+    opened: Counter[str] = Counter()
+
+    def close(element: Element) -> Element:
+        """Close all elements up to this one; returns what is open then."""
+        for inner in _upwards(current):
+            opened[inner.tag] -= 1
+            if inner is element:
+                return element.parent
+
     while at < len(html):
         match = TOKEN.match(html, at)
         at = match.end()
@@ -99,22 +115,24 @@ def text_nodes(html: str) -> list[Node]:
         if tag == "br" and not current.hidden:
             nodes.append(Node(" ", current, block))
         if match["end"]:
-            opened = next((e for e in _upwards(current) if e.tag == tag), None)
-            if opened:
-                current = opened.parent
+            if opened[tag] > 0:
+                current = close(next(e for e in _upwards(current) if e.tag == tag))
             continue
         if tag in VOID:
             continue
         if tag in BLOCKS or tag in ("li", "dd", "dt"):
             # A paragraph, or an item of the same list, ends where the next block begins.
             ends = ("p", tag) if tag in ("li", "dd", "dt", "tr", "td", "th") else ("p",)
-            for element in _upwards(current):
+            for element in _upwards(current) if any(opened[e] > 0 for e in ends) else ():
                 if element.tag in ends:
-                    current = element.parent
+                    current = close(element)
                     break
                 if element.tag in SECTIONS or element.tag in ("ul", "ol", "dl"):
                     break
-        current = Element(tag, current, current.hidden or _hides(tag, match["rest"], current), f"{current.path}/{tag}")
+        count += 1
+        opened[tag] += 1
+        path = paths.setdefault((current.path, tag), len(paths) + 1)
+        current = Element(tag, current, current.hidden or _hides(tag, match["rest"], current), path, count)
         if tag in RAW:
             end = re.compile(f"</{tag}", re.IGNORECASE).search(html, at)
             at = end.start() if end else len(html)
@@ -123,7 +141,7 @@ def text_nodes(html: str) -> list[Node]:
 
 def _score(nodes: list[Node]) -> None:
     """Set each node's score: its path's length and punctuation ratios, smoothed and fused."""
-    totals: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
+    totals: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0])
     for node in nodes:
         total = totals[node.element.path]
         total[0] += len(node.text)
@@ -136,24 +154,38 @@ def _score(nodes: list[Node]) -> None:
         node.score = float(score)
 
 
+def _around(nodes: list[Node]) -> list[Element]:
+    """The elements of the nodes and all elements around them, inner ones first."""
+    found: dict[int, Element] = {}
+    for node in nodes:
+        for element in _upwards(node.element):
+            if element.number in found:
+                break
+            found[element.number] = element
+    return [found[number] for number in sorted(found, reverse=True)]
+
+
 def _article(nodes: list[Node]) -> Element:
-    """The smallest section with nearly all content, widened to the article element or heading around it."""
+    """The article or main element with nearly all content, else the smallest section with all, widened to its heading."""
     least = THRESHOLD * float(np.std([n.score for n in nodes]))
     total = 0.0
     for node in nodes:
         heading = node.element.tag in ("h1", "h2")
         weight = len(node.text) if node.score >= least else 0
         total += weight
-        for element in _upwards(node.element):
-            element.content += weight
-            element.has_heading |= heading
+        node.element.content += weight
+        node.element.has_heading |= heading
+    for element in _around(nodes):
+        if element.parent:
+            element.parent.content += element.content
+            element.parent.has_heading |= element.has_heading
     best = max(nodes, key=lambda n: n.element.content * (n.score >= least)).element
     holders = [e for e in _upwards(best) if e.content >= NEARLY_ALL * total and (e.tag in SECTIONS or not e.parent)]
-    chosen = holders[0]
+    whole = [e for e in holders if e.content >= total]
     named = [e for e in holders if e.tag in ("article", "main")]
     if named:
         return named[0]
-    return next((e for e in holders if e.has_heading and e.tag not in ("body", "html", "")), chosen)
+    return next((e for e in whole if e.has_heading and e.tag not in ("body", "html", "")), whole[0])
 
 
 def main_text(html: str | None) -> str:
@@ -166,13 +198,13 @@ def main_text(html: str | None) -> str:
         return ""
     _score(visible)
     article = _article(visible)
-    inside: dict[int, bool] = {}
+    inside: set[int] = set()
+    for element in reversed(_around(nodes)):
+        if element is article or element.parent and element.parent.number in inside:
+            inside.add(element.number)
     blocks: dict[int, list[str]] = defaultdict(list)
     for node in nodes:
-        key = id(node.element)
-        if key not in inside:
-            inside[key] = any(e is article for e in _upwards(node.element))
-        if inside[key]:
+        if node.element.number in inside:
             blocks[node.block].append(node.text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
