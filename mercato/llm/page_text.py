@@ -4,7 +4,7 @@ Text nodes that share a path of tags from the root play the same part in a page.
 For each path the text length and the punctuation per node are taken together,
 smoothed over neighbouring nodes and fused into one score; nodes above a
 threshold are content. The article or main element that holds nearly all content, or
-else the smallest section that holds all of it, is the article. Its short paragraphs
+else the smallest section that holds all its sentences, is the article. Its short paragraphs
 and headings then belong to the text too.
 """
 
@@ -53,6 +53,8 @@ class Element:
     path: int
     number: int
     content: float = 0.0
+    # Content nodes with punctuation, which no link or label has.
+    sentences: int = 0
     has_heading: bool = False
 
 
@@ -166,7 +168,7 @@ def _around(nodes: list[Node]) -> list[Element]:
 
 
 def _article(nodes: list[Node]) -> Element:
-    """The article or main element with nearly all content, else the smallest section with all, widened to its heading."""
+    """The article or main element with nearly all content, else the smallest section with all sentences, widened to its heading."""
     least = THRESHOLD * float(np.std([n.score for n in nodes]))
     total = 0.0
     for node in nodes:
@@ -174,14 +176,16 @@ def _article(nodes: list[Node]) -> Element:
         weight = len(node.text) if node.score >= least else 0
         total += weight
         node.element.content += weight
+        node.element.sentences += weight > 0 and PUNCTUATION.search(node.text) is not None
         node.element.has_heading |= heading
     for element in _around(nodes):
         if element.parent:
             element.parent.content += element.content
+            element.parent.sentences += element.sentences
             element.parent.has_heading |= element.has_heading
     best = max(nodes, key=lambda n: n.element.content * (n.score >= least)).element
     holders = [e for e in _upwards(best) if e.content >= NEARLY_ALL * total and (e.tag in SECTIONS or not e.parent)]
-    whole = [e for e in holders if e.content >= total]
+    whole = [e for e in holders if e.sentences == holders[-1].sentences]
     named = [e for e in holders if e.tag in ("article", "main")]
     if named:
         return named[0]
