@@ -1,42 +1,44 @@
 """Score texts with a probabilistic suffix tree learned from a corpus.
 
-The symbols are words, and the tree's contexts the one or two words before. A
-context stays in the tree if it is frequent and if its distribution of next words
-diverges from that of the context without its earliest word. A word is scored in
-the longest context that stayed; what that context rarely or never saw next is left
-to the shorter one, and at last to the words' own frequencies.
-
-Frequent means a share of all tokens, not a count: at most ``1 / WORD_SHARE`` words,
-and ``1 / RUN_SHARE`` runs of two or of three words, can pass in a corpus of any
-size. So the tree and its words can be broadcast. All other words, without bound,
-stay in tables that are joined.
+The symbols are words, and the tree's contexts the one or two words before. For a
+context the tree lists the words that followed it at least ``LEAST_COUNT`` times. What is
+not listed is left to the context without its earliest word, and at last to the words' own
+frequencies. A context stays only if its distribution diverges enough from that shorter
+one: over the tokens that follow it in the training texts, it must save ``RUN_BITS`` for
+each run that it lists. A word is scored in the longest context that stayed.
+
+The tree grows with the corpus. Its runs (a context and the next word) are a table, made
+and tested by grouping and joins. Each run holds what it adds to the score of a text in
+which it occurs, so a text's score is a sum over its runs. Those that make up a millionth of all
+tokens are broadcast, as there cannot be more than a million of any length; the others are
+joined. A bit map of fixed size keeps most runs that are not in the tree out of the shuffles.
+
+Words are told apart by 64-bit hashes, and inside runs by 31 bits of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.text import blocks, distinct_pieces, piece_occurrences, words_of
-from mercato.session import checkpointed
+from mercato.llm.text import block_pieces, blocks, stored, words_of
 
 DEPTH = 2
-WORD_SHARE = 1e-6
-RUN_SHARE = 1e-5
-# Frequent words are numbered from 1, the most frequent first, so a run of words is one integer.
-CODE_BITS = 20
-# Bits by which a context's predictions must beat those of its suffix, on average, to stay.
-MIN_DIVERGENCE = 0.01
+LEAST_COUNT = 5
+RUN_BITS = 20.0
 # Weight of the shorter context's distribution, in observations.
 BACKOFF = 1.0
+BROADCAST_SHARE = 1e-6
+WORD_BITS, MAP_BITS = 31, 27
+WORD_MASK = (1 << WORD_BITS) - 1
 # The token after the last word; no word contains a line break.
 END = b"\n"
+RUN_SCHEMA = "context bigint, word bigint"
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -44,101 +46,135 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*words_of(text), END]
 
 
-def run_keys(codes: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
-    """For each token, its run of ``length`` earlier words and itself as one integer; 0 if a word is not frequent.
+def run_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each context with its next word."""
+    mixed = context.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.astype(np.uint64)
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed ^ mixed >> np.uint64(32)).view(np.int64)
 
-    ``docs`` numbers the document of each token; runs do not cross documents.
-    """
-    keys, known = codes.copy(), codes > 0
-    for back in range(1, length + 1):
-        earlier = np.zeros_like(codes)
-        earlier[back:] = np.where(docs[back:] == docs[:-back], codes[:-back], 0)
-        keys |= earlier << CODE_BITS * back
-        known &= earlier > 0
-    return np.where(known, keys, 0)
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of wanted keys in a sorted array, and which of them are there."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return place, keys[place] == wanted
-
-
-@dataclass
-class SuffixTree:
-    """Scores of frequent words by code, and how contexts change them (log10, arrays sorted by key)."""
-
-    words: np.ndarray
-    runs: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
-    run_scores: np.ndarray = field(default_factory=lambda: np.empty(0))
-    contexts: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
-    backoffs: np.ndarray = field(default_factory=lambda: np.empty(0))
-
-    def gains(self, keys: list[np.ndarray], contexts: list[np.ndarray]) -> np.ndarray:
-        """What the longest context adds to each token's score, from run and context keys, shortest first."""
-        total, left = np.zeros(len(keys[0])), np.arange(len(keys[0]))
-        for runs, before in zip(reversed(keys), reversed(contexts)):
-            place, found = _find(self.runs, runs[left])
-            total[left[found]] += self.run_scores[place[found]]
-            left = left[~found]
-            place, known = _find(self.contexts, before[left])
-            total[left[known]] += self.backoffs[place[known]]
-        return total
-
-    def add_level(self, runs: np.ndarray, counts: np.ndarray, context_counts: np.ndarray) -> None:
-        """Add the contexts of the next length, from the frequent runs that end in their next words."""
-        if not len(runs):
-            return
-        order = np.argsort(runs)
-        runs, counts, context_counts = runs[order], counts[order].astype(float), context_counts[order].astype(float)
-        contexts, first, place = np.unique(runs >> CODE_BITS, return_index=True, return_inverse=True)
-        size = context_counts[first] + BACKOFF
-        rest = (size - np.bincount(place, counts)) / size
-        # Without its earliest word, a run of three is one of two, and a run of two a single word.
-        shorter = runs & (1 << 2 * CODE_BITS) - 1 if runs[0] >> 2 * CODE_BITS else np.zeros_like(runs)
-        parent = 10 ** (self.words[runs & (1 << CODE_BITS) - 1] + self.gains([shorter], [shorter >> CODE_BITS]))
-        predicted = counts / size[place] + rest[place] * parent
-        unlisted = np.maximum(1 - np.bincount(place, parent), 0)
-        divergence = np.bincount(place, predicted * np.log2(predicted / parent)) + unlisted * rest * np.log2(rest)
-        keep = divergence >= MIN_DIVERGENCE
-        own = self.words[runs & (1 << CODE_BITS) - 1]
-        # Longer runs have larger keys, so the arrays stay sorted.
-        self.run_scores = np.concatenate([self.run_scores, (np.log10(predicted) - own)[keep[place]]])
-        self.runs = np.concatenate([self.runs, runs[keep[place]]])
-        self.contexts = np.concatenate([self.contexts, contexts[keep]])
-        self.backoffs = np.concatenate([self.backoffs, np.log10(rest[keep])])
-
-
-def _flat(codes: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The codes of all documents in a row, and each one's document."""
-    sizes = pc.list_value_length(codes).to_numpy(zero_copy_only=False)
-    return codes.flatten().to_numpy(zero_copy_only=False).astype(np.int64), np.repeat(np.arange(len(codes)), sizes)
-
-
-def _frequent_runs(encoded: DataFrame, length: int, shorter: np.ndarray, least: float, last_code: int) -> tuple[np.ndarray, np.ndarray]:
-    """Runs of ``length`` + 1 words that training texts have at least ``least`` times, and their counts.
-
-    A run can only be frequent if its words are, whose codes end at ``last_code``,
-    and the runs within it, which from three words on are looked up in ``shorter``.
-    """
-    known = encoded.sparkSession.sparkContext.broadcast(shorter)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class Tokens:
+    """The tokens of a block of texts in a row: their word hashes, the numbers used in runs, and their texts' places."""
+
+    def __init__(self, texts: list[str | None]) -> None:
+        codes, code, self.text = block_pieces(texts, tokens_of)
+        self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, codes), np.uint64, len(codes)).view(np.int64)[code]
+        self.words = np.maximum(self.hashes & WORD_MASK, 1)
+
+    def contexts(self, length: int) -> np.ndarray:
+        """The ``length`` words before each token as one integer; 0 where its text has fewer."""
+        context = np.zeros_like(self.words)
+        for back in range(length, 0, -1):
+            context[length:] = context[length:] << WORD_BITS | self.words[length - back:len(self.words) - back]
+        context[length:][self.text[length:] != self.text[:-length]] = 0
+        return context
+
+    def keys(self, length: int) -> np.ndarray:
+        """The key of each token's run with ``length`` earlier words; 0 where its text has fewer."""
+        if not length:
+            return self.hashes
+        context = self.contexts(length)
+        return np.where(context > 0, run_keys(context, self.words), 0)
+
+
+def _bit_map(keys: DataFrame) -> np.ndarray:
+    """A bit map of ``2 ** MAP_BITS`` bits in which every key's bit is set, whatever their number."""
+    bit = F.shiftrightunsigned("key", 64 - MAP_BITS)
+    table = (keys.select(F.shiftright(bit, 6).alias("place"), F.expr("1L").alias("one"), bit.bitwiseAND(63).cast("int").alias("bit"))
+             .groupBy("place").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toArrow())
+    found = np.zeros(1 << MAP_BITS - 6, np.int64)
+    found[table.column(0).to_numpy()] = table.column(1).to_numpy()
+    return found.view(np.uint64)
+
+
+def _in_map(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys may be among those of the bit map."""
+    bit = keys.view(np.uint64) >> np.uint64(64 - MAP_BITS)
+    return (bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _counted(texts: DataFrame, count: Callable[[Tokens], list[np.ndarray]], columns: str) -> DataFrame:
+    """Sum what ``count`` finds in blocks of texts: columns that name a run, and last its count."""
+    names = [c.split()[0] for c in columns.split(", ")]
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, 0):
+            yield pa.RecordBatch.from_arrays([pa.array(a) for a in count(Tokens(block.column(0).to_pylist()))], [*names, "n"])
+
+    return texts.mapInArrow(find, f"{columns}, n bigint").groupBy(*names).agg(F.sum("n").alias("n"))
+
+
+def _frequent_runs(texts: DataFrame, length: int, shorter: DataFrame) -> DataFrame:
+    """Runs of ``length`` words and a next one with at least ``LEAST_COUNT`` occurrences, given the shorter ones' keys."""
+    shared = texts.sparkSession.sparkContext.broadcast(_bit_map(shorter))
+
+    def count(tokens: Tokens) -> list[np.ndarray]:
+        # A run can only be frequent if both runs within it are.
+        frequent, context = _in_map(shared.value, tokens.keys(length - 1)), tokens.contexts(length)
+        frequent[1:] &= frequent[:-1].copy()
+        place = np.flatnonzero(frequent & (context > 0))
+        _, first, n = np.unique(run_keys(context[place], tokens.words[place]), return_index=True, return_counts=True)
+        return [context[place[first]], tokens.words[place[first]], n]
+
+    def with_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, doc = _flat(batch.column(0))
-            keys = run_keys(np.where(codes <= last_code, codes, 0), doc, length)
-            keys = keys[keys > 0]
-            if length > 1:
-                within = _find(known.value, keys >> CODE_BITS)[1] & _find(known.value, keys & (1 << CODE_BITS * length) - 1)[1]
-                keys = keys[within]
-            found, counts = np.unique(keys, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["run", "n"])
+            yield batch.append_column("key", pa.array(run_keys(batch.column(0).to_numpy(), batch.column(1).to_numpy())))
 
-    table = (encoded.where("training").select("codes").mapInArrow(count, "run bigint, n bigint")
-             .groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least).orderBy("run").toArrow())
-    return table.column(0).to_numpy(), table.column(1).to_numpy()
+    runs = _counted(texts, count, RUN_SCHEMA).where(F.col("n") >= LEAST_COUNT)
+    return stored(runs.mapInArrow(with_keys, f"{RUN_SCHEMA}, n bigint, key bigint"))
+
+
+def _tested(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep the contexts that diverge from their suffixes.
+
+    ``runs`` has for each run its count ``n``, the context's count ``size`` and the next word's
+    log10 probability ``parent`` after the shorter context. Returns the runs with the
+    probability ``likely`` that now holds and what they add to a score (``gain``), and for each kept
+    context what its occurrence adds to the next token's score (``back``).
+    """
+    size, parent = F.col("size") + BACKOFF, F.pow(F.lit(10.0), "parent")
+    rest = runs.groupBy("context").agg(((F.max(size) - F.sum("n")) / F.max(size)).alias("rest"))
+    predicted = runs.join(rest, "context").withColumn("predicted", F.log10(F.col("n") / size + F.col("rest") * parent))
+    saved = F.sum(F.col("n") * (F.col("predicted") - F.col("parent"))) + (F.max("size") - F.sum("n")) * F.log10(F.max("rest"))
+    kept = (predicted.groupBy("context").agg(saved.alias("saved"), F.count("*").alias("runs"), F.log10(F.max("rest")).alias("back"))
+            .where(F.col("saved") >= F.col("runs") * RUN_BITS * float(np.log10(2))).select("context", "back"))
+    scored = stored(predicted.join(kept, "context", "left").select(
+        "context", "word", "key", "n", "back", F.when(F.col("back").isNull(), F.col("parent")).otherwise(F.col("predicted")).alias("likely"),
+        F.when(F.col("back").isNull(), 0.0).otherwise(F.col("predicted") - F.col("parent") - F.col("back")).alias("gain")))
+    return scored.drop("back"), scored.where("back IS NOT NULL").groupBy("context").agg(F.max("back").alias("back"))
+
+
+def _tree(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """All runs that change a score, single words included: ``key``, ``n``, ``known``, ``base`` and ``score``.
+
+    ``words`` has each word's ``key``, count ``n``, log10 frequency ``base`` and probability ``own``.
+    """
+    words = words.withColumn("word", F.greatest(F.col("key").bitwiseAND(F.lit(WORD_MASK)), F.lit(1)))
+    frequent = words.where(F.col("n") >= LEAST_COUNT)
+    # Words that share a number in runs count as one.
+    shorter = frequent.groupBy("word").agg(F.sum("n").alias("n"), F.log10(F.sum(F.pow(F.lit(10.0), "own"))).alias("likely"))
+    ends = shorter.select("word", F.col("likely").alias("parent"))
+    sizes = shorter.select(F.col("word").alias("context"), F.col("n").alias("size"))
+    level, parts = words.select("key", "n", F.lit(1).alias("known"), "base", F.col("own").alias("gain"), F.col("word").alias("run")), []
+    keys = frequent.select("key")
+    for length in range(1, DEPTH + 1):
+        runs = _frequent_runs(texts, length, keys)
+        tail = F.col("context").bitwiseAND(F.lit((1 << WORD_BITS * (length - 1)) - 1)).alias("tail")
+        runs = runs.select("*", tail).join(ends if length > 1 else ends.withColumn("tail", F.lit(0).cast("bigint")), ["tail", "word"])
+        runs, contexts = _tested(runs.join(sizes, "context"))
+        # The run before a token is that token's context.
+        parts.append(level.join(contexts.withColumnRenamed("context", "run"), "run", "left").select(
+            "key", "n", "known", "base", (F.col("gain") + F.coalesce("back", F.lit(0.0))).alias("score")))
+        run = F.shiftleft("context", WORD_BITS).bitwiseOR(F.col("word"))
+        level = runs.select("key", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "gain", run.alias("run"))
+        ends = runs.select(F.col("context").alias("tail"), "word", F.col("likely").alias("parent"))
+        sizes = runs.select(run.alias("context"), F.col("n").alias("size"))
+        keys = runs.select("key")
+    parts.append(level.select("key", "n", "known", "base", F.col("gain").alias("score")))
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part)
+    return stored(every.where("known = 1 OR score != 0"))
 
 
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -153,70 +189,55 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     """
     spark = docs.sparkSession
     id_type = docs.schema[doc_id].dataType.simpleString()
-    vocabulary = checkpointed(distinct_pieces(docs, text, tokens_of, training))
-    n_train, n_distinct, n_once = (int(n or 0) for n in vocabulary.agg(
-        F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first())
-    least, least_run = (max(1.0, n_train * share) for share in (WORD_SHARE, RUN_SHARE))
-    unknown = (n_once + 0.5) / (n_train + 1)
-    size = n_train + 0.5 * (n_distinct + 1)
-
-    frequent = vocabulary.where(F.col("n") >= least).orderBy(F.desc("n"), "piece").toArrow()
-    codes = {piece: i for i, piece in enumerate(frequent.column(0).cast("binary").to_pylist(), 1)}
-    counts = np.concatenate([[0], frequent.column(1).to_numpy()])
-    base = np.log10((counts + 0.5) / size)
-    tree = SuffixTree(base + np.log10(1 - unknown) if n_train else base)
-    shared = spark.sparkContext.broadcast(codes)
-
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        get = shared.value.get
+    texts = docs.where(training).select(F.col(text).alias("text"))
+
+    def count(tokens: Tokens) -> list[np.ndarray]:
+        return list(np.unique(tokens.hashes, return_counts=True))
+
+    words = stored(_counted(texts, count, "key bigint"))
+    n_train, n_distinct, n_once = (int(n or 0) for n in words.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first())
+    size, unknown = n_train + 0.5 * (n_distinct + 1), (n_once + 0.5) / (n_train + 1)
+    base = F.log10((F.col("n") + 0.5) / size)
+    tree = _tree(texts, words.select("key", "n", base.alias("base"), (base + float(np.log10(1 - unknown))).alias("own")))
+    least = max(1.0, n_train * BROADCAST_SHARE)
+    table = tree.where(F.col("n") >= least).orderBy("key").drop("n").toArrow()
+    frequent = spark.sparkContext.broadcast([column.to_numpy() for column in table.columns])
+    rare = tree.where(F.col("n") < least).drop("n")
+    others = spark.sparkContext.broadcast(_bit_map(rare))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+
+    def found(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        known = frequent.value[0]
+        if not len(known):
+            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+        place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        return place, known[place] == keys
+
+    def sum_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, 1):
-            rows = [np.array([get(t, 0) for t in tokens_of(x)], np.int32) for x in block.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([block.column(0), pa.array(rows, pa.list_(pa.int32())), block.column(2)],
-                                             ["doc_id", "codes", "training"])
-
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
-                       F.coalesce(training, F.lit(False)).alias("training"))
-    encoded = checkpointed(rows.mapInArrow(encode, f"doc_id {id_type}, codes array<int>, training boolean"))
-    runs, run_counts = np.arange(len(counts)), counts
-    for length in range(1, DEPTH + 1):
-        longer, longer_counts = _frequent_runs(encoded, length, runs, least_run, int((counts >= least_run).sum()))
-        # A context occurs as often as the run of its own words.
-        tree.add_level(longer, longer_counts, run_counts[np.searchsorted(runs, longer >> CODE_BITS)])
-        runs, run_counts = longer, longer_counts
-    model = spark.sparkContext.broadcast((tree, base))
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted, alone = model.value
-        for batch in batches:
-            flat, doc = _flat(batch.column(1))
-            keys = [run_keys(flat, doc, length) for length in range(1, DEPTH + 1)]
-            # The context's own key: the run that ends one token earlier.
-            before = [np.where(np.diff(doc, prepend=-1) == 0, np.roll(run_keys(flat, doc, length), 1), 0) for length in range(DEPTH)]
-            gains = fitted.gains(keys, before)
-            known = flat > 0
-            sums = [np.bincount(doc, values, minlength=batch.num_rows) for values in (
-                known, np.where(known, alone[flat], 0), np.where(known, fitted.words[flat], 0) + gains)]
+            tokens = Tokens(block.column(1).to_pylist())
+            sums = [np.zeros(block.num_rows) for _ in range(3)]
+            for length in range(DEPTH + 1):
+                place, known = found(tokens.keys(length))
+                for total, values in zip(sums, frequent.value[1:]):
+                    total += np.bincount(tokens.text[known], values[place[known]], minlength=block.num_rows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sums[0].astype(np.int64)), pa.array(sums[0].astype(np.int64)),
-                 pa.array(sums[1]), pa.array(sums[2])], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-    sums = "n_tokens bigint, n_known bigint, base_score double, score double"
-    of_frequent = encoded.select("doc_id", "codes").mapInArrow(score, f"doc_id {id_type}, {sums}")
-    alone = F.log10((F.col("n") + 0.5) / size)
-    own = F.when(F.col("n") > 0, alone + float(np.log10(1 - unknown)) if n_train else alone).otherwise(float(np.log10(unknown)))
-    rare = vocabulary.where(F.col("n") < least).select("piece", (F.col("n") > 0).cast("bigint").alias("known"),
-                                                       alone.alias("base"), own.alias("own"))
-
-    def rare_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+                [block.column(0), pa.array(np.bincount(tokens.text, minlength=block.num_rows)), pa.array(sums[0].astype(np.int64)),
+                 pa.array(sums[1]), pa.array(sums[2])], ["doc_id", "n_tokens", "known", "base", "score"])
+
+    def list_others(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, 1):
-            yield pa.RecordBatch.from_arrays(list(piece_occurrences(
-                block.column(0), block.column(1).to_pylist(), lambda x: [t for t in tokens_of(x) if t not in known])), ["piece", "doc_ids"])
-
-    of_rare = (rows.select("doc_id", "text").mapInArrow(rare_words, f"piece string, doc_ids array<{id_type}>").join(rare, "piece")
-               .select(F.explode("doc_ids").alias("doc_id"), F.lit(1).cast("bigint").alias("n_tokens"), F.col("known").alias("n_known"),
-                       F.col("base").alias("base_score"), F.col("own").alias("score")))
-    return (of_frequent.unionByName(of_rare).groupBy("doc_id")
-            .agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known")],
-                 F.lit(n_train).cast("bigint").alias("train_tokens"), F.sum("base_score").alias("base_score"),
-                 F.sum("score").alias("score")))
+            tokens = Tokens(block.column(1).to_pylist())
+            for length in range(DEPTH + 1):
+                keys = tokens.keys(length)
+                place = np.flatnonzero((keys != 0) & _in_map(others.value, keys) & ~found(keys)[1])
+                yield pa.RecordBatch.from_arrays([block.column(0).take(pa.array(tokens.text[place])), pa.array(keys[place])], ["doc_id", "key"])
+
+    of_frequent = rows.mapInArrow(sum_frequent, f"doc_id {id_type}, n_tokens bigint, known bigint, base double, score double")
+    of_others = (rows.mapInArrow(list_others, f"doc_id {id_type}, key bigint").join(rare, "key")
+                 .select("doc_id", F.lit(0).cast("bigint").alias("n_tokens"), F.col("known").cast("bigint").alias("known"), "base", "score"))
+    sums = of_frequent.unionByName(of_others).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "known", "base", "score")])
+    unheard = F.col("n_tokens") - F.col("known")
+    return sums.select("doc_id", "n_tokens", F.col("known").alias("n_known"), F.lit(n_train).cast("bigint").alias("train_tokens"),
+                       (F.col("base") + unheard * float(np.log10(0.5 / size))).alias("base_score"),
+                       (F.col("score") + unheard * float(np.log10(unknown))).alias("score"))
