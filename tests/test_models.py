@@ -121,3 +121,39 @@ def test_revenue_at_risk_always_has_three_segments(planted):
 
 def test_recency_is_never_a_feature():
     assert "days_since_purchase" not in churn.FEATURES
+
+
+def test_trees_are_grown_on_counts_that_hold_every_buyer(spark):
+    # Made up for the test: every amount occurs once, most buyers have one order, few have more.
+    buyers = spark.range(20_000).select(
+        F.col("id").cast("string").alias("customer_id"), (F.col("id") % 3 == 0).cast("int").alias("churned"),
+        F.when(F.col("id") % 50 == 0, 2.0 + F.col("id") % 3).otherwise(1.0).alias("order_frequency"),
+        (F.col("id") / 100).alias("total_spend"), (F.col("id") / 100).alias("avg_order_value"),
+        F.lit(5.0).alias("avg_review_score"), F.lit(1.0).alias("avg_installments"))
+    bins, counts = models.binned(buyers)
+    assert counts.agg(F.sum("buyers")).first()[0] == 20_000
+    assert counts.count() < 1_000
+    # Rare values keep bins of their own.
+    orders = bins.transform(buyers).select("order_frequency", "order_frequency_bin").distinct()
+    assert orders.count() == orders.select("order_frequency_bin").distinct().count() == 4
+
+
+def test_a_handful_of_buyers_is_enough_for_a_forest(spark):
+    rows = [(f"c{i}", i % 2, 1.0, 50.0 + 100 * (i % 2), 20.0, 5.0, 1.0) for i in range(3)]
+    few = spark.createDataFrame(rows, "customer_id string, churned int, order_frequency double, total_spend double, "
+                                      "avg_order_value double, avg_review_score double, avg_installments double")
+    forest = models.fit_forest(*models.binned(few), models.ModelSettings(forest_trees=12))
+    got = {r.customer_id: r.probability for r in models.score(forest, few).collect()}
+    assert len(got) == 3 and got["c1"] > got["c0"] == got["c2"]
+
+
+def test_buyers_in_the_same_bins_are_explained_once(planted, spark):
+    features, _, fitted = planted
+    once = features.limit(20).localCheckpoint()
+    often = once.crossJoin(spark.range(50)).withColumn("customer_id", F.concat("customer_id", F.lit("-"), "id"))
+    explained = explain.shap_values(fitted.boosted, often)
+    assert explained.count() == 20 * 50 * len(churn.FEATURES)
+    assert explained.select("feature", "value", "shap").distinct().count() <= 20 * len(churn.FEATURES)
+    plan = explained._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("MapInPandas"):]
+    assert "Aggregate" in below
