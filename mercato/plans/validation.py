@@ -39,10 +39,12 @@ def _duplicates(raw: DataFrame, key: str) -> DataFrame:
 
     The first ``line_no`` per key comes from a hash aggregate (combined
     before the shuffle, so a hot or null key is one small row), joined back
-    with null-safe equality. Exact copies of a first row are grouped on all
-    columns and re-emitted ``copies - 1`` times.
+    with null-safe equality. Keys with a single row lose nothing and are left out of
+    the join. Exact copies of a first row are grouped on all columns and re-emitted
+    ``copies - 1`` times.
     """
-    firsts = raw.groupBy(key).agg(F.min("line_no").alias("_first"))
+    firsts = (raw.groupBy(key).agg(F.min("line_no").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+              .filter(F.col("_rows") > 1).drop("_rows"))
     joined = raw.join(firsts.withColumnRenamed(key, "_fk"), raw[key].eqNullSafe(F.col("_fk"))).drop("_fk")
     later = joined.filter(~F.col("line_no").eqNullSafe(F.col("_first"))).drop("_first")
     at_first = joined.filter(F.col("line_no").eqNullSafe(F.col("_first"))).drop("_first")
