@@ -192,7 +192,8 @@ class PieceBpe:
             table = prefix_table(model.value)
             last = np.array([table.library.eos_id()] if end else [], np.int32)
             ids = [np.append(table.encode(text.as_py()), last) for text in texts]
-            decoded = [table.decode(row.tolist()) if decodes else None for row in ids]
+            # These ids are the model's own, so the library can take them unchecked.
+            decoded = [table.library.decode(row.tolist()) if len(row) else "" for row in ids] if decodes else [None] * len(ids)
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             values = pa.array(np.concatenate([*ids, np.empty(0, np.int32)]))
             return pa.StructArray.from_arrays(
