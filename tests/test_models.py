@@ -157,3 +157,18 @@ def test_buyers_in_the_same_bins_are_explained_once(planted, spark):
     plan = explained._jdf.queryExecution().optimizedPlan().toString()
     below = plan[plan.index("MapInPandas"):]
     assert "Aggregate" in below
+
+
+def test_attributions_equal_the_shapley_values_over_all_coalitions():
+    rng = np.random.default_rng(5)
+    leaves, m = 40, 3
+    value, cover = rng.normal(size=leaves), rng.uniform(size=(leaves, m))
+    low = rng.integers(-1, 4, (leaves, m)).astype(float)
+    high = low + rng.integers(1, 4, (leaves, m))
+    rows = rng.integers(0, 6, (50, m)).astype(float)
+    met = (rows[:, None] > low) & (rows[:, None] <= high)
+    coalitions = [[mask >> f & 1 for f in range(m)] for mask in range(1 << m)]
+    expected = np.stack([np.where(known, met, cover).prod(axis=2) @ value for known in coalitions], axis=1)
+    arrays = explain.leaf_arrays(value, cover, low, high)
+    np.testing.assert_allclose(explain.attributions(rows, arrays), explain.shapley_from_values(expected, m), atol=1e-12)
+    np.testing.assert_allclose(arrays.base_value, expected[0, 0])
