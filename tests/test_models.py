@@ -10,6 +10,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from mercato.plans import churn, evaluation, explain, models, risk
@@ -172,3 +173,22 @@ def test_attributions_equal_the_shapley_values_over_all_coalitions():
     arrays = explain.leaf_arrays(value, cover, low, high)
     np.testing.assert_allclose(explain.attributions(rows, arrays), explain.shapley_from_values(expected, m), atol=1e-12)
     np.testing.assert_allclose(arrays.base_value, expected[0, 0])
+
+
+def test_a_model_is_fitted_and_its_test_rows_scored_once_when_asked_for(planted):
+    features, split, _ = planted
+    fitted = models.train_churn_models(features, split, models.ModelSettings(boost_rounds=2))
+    scores = fitted.test_scores("boosted")
+    assert "boosted" in vars(fitted) and not {"forest", "logistic"} & set(vars(fitted))
+    assert scores.storageLevel.useDisk and fitted.test_scores("boosted") is scores
+    fitted.release()
+    assert not scores.storageLevel.useDisk
+
+
+def test_risk_is_scored_once_per_combination_of_bins(planted):
+    features, _, fitted = planted
+    segments = risk.churn_risk_segments(fitted.boosted, features)
+    own = fitted.boosted.transform(features).select("customer_id", vector_to_array("probability")[1].alias("own"))
+    assert segments.join(own, "customer_id").filter(F.abs(F.col("own") - F.col("churn_probability")) < 1e-12).count() == N
+    plan = segments._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "Aggregate" in plan
