@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.text import block_pieces, blocks, stored, words_of
+from mercato.llm.text import blocks, stored
 
 DEPTH = 2
 LEAST_COUNT = 5
@@ -36,14 +36,60 @@ BACKOFF = 1.0
 BROADCAST_SHARE = 1e-6
 WORD_BITS, MAP_BITS = 31, 27
 WORD_MASK = (1 << WORD_BITS) - 1
-# The token after the last word; no word contains a line break.
-END = b"\n"
+# Where the two parts of a key begin that choose its bits in the map.
+MAP_SHIFTS = (64 - MAP_BITS, 64 - 2 * MAP_BITS)
+# Hash of the token after the last word.
+END = np.int64(0x5851F42D4C957F2D)
+# Which bytes belong to words, and the longest word, in bytes, that is hashed together with the others of its block.
+IN_WORD = np.array([byte not in b" \t\n\x0b\f\r" for byte in range(256)])
+LONG_WORD = 64
+# Text whose words are hashed together, and text scored together. Both bound the memory of a task.
+HASHED_BYTES, SCORED_BYTES = 1 << 20, 4 << 20
+# Bits of a key by which most runs are told from the frequent ones without a search.
+SIEVE_BITS = 22
 RUN_SCHEMA = "context bigint, word bigint"
 
 
-def tokens_of(text: str | None) -> list[bytes]:
-    """The words of a text, then one end token."""
-    return [*words_of(text), END]
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Spread every bit of 64-bit numbers over all others; different numbers stay different."""
+    mixed = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ mixed >> np.uint64(32)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of the texts in a row, and the number of words of each text.
+
+    The words are those of ``words_of``. All words of a block are hashed together, eight bytes at a time.
+    """
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    content = texts.buffers()[2]
+    lower = (content.slice(offsets[0], offsets[-1] - offsets[0]).to_pybytes() if content else b"").lower() + bytes(8)
+    offsets = offsets - offsets[0]
+    inside = IN_WORD[np.frombuffer(lower, np.uint8)]
+    inside[offsets[-1]:] = False
+    # A word starts or ends where white space or another text does.
+    starts, ends = inside.copy(), inside.copy()
+    starts[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    starts[offsets] = inside[offsets]
+    before = offsets[offsets > 0] - 1
+    ends[before] = inside[before]
+    first = np.flatnonzero(starts)
+    size = np.flatnonzero(ends) + 1 - first
+    eight = np.ndarray(len(lower) - 7, np.dtype("<u8"), lower, strides=(1,))
+    hashes = _mixed(size.astype(np.uint64))
+    left = np.flatnonzero(size <= LONG_WORD)
+    for done in range(0, LONG_WORD, 8):
+        left = left[size[left] > done] if done else left
+        if not len(left):
+            break
+        unused = (8 * np.maximum(8 + done - size[left], 0)).astype(np.uint64)
+        hashes[left] = _mixed(hashes[left] ^ eight[first[left] + done] << unused)
+    for word in np.flatnonzero(size > LONG_WORD):
+        hashes[word] = xxhash.xxh3_64_intdigest(lower[first[word]:first[word] + size[word]])
+    return hashes.view(np.int64), np.diff(np.searchsorted(first, offsets))
 
 
 def run_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -56,9 +102,11 @@ def run_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
 class Tokens:
     """The tokens of a block of texts in a row: their word hashes, the numbers used in runs, and their texts' places."""
 
-    def __init__(self, texts: list[str | None]) -> None:
-        codes, code, self.text = block_pieces(texts, tokens_of)
-        self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, codes), np.uint64, len(codes)).view(np.int64)[code]
+    def __init__(self, texts: pa.Array) -> None:
+        parts = [word_hashes(b.column(0)) for b in blocks([pa.record_batch([texts], ["text"])], 0, HASHED_BYTES)]
+        hashes, sizes = map(np.concatenate, zip(*parts))
+        self.hashes = np.insert(hashes, np.cumsum(sizes), END)
+        self.text = np.repeat(np.arange(len(texts)), sizes + 1)
         self.words = np.maximum(self.hashes & WORD_MASK, 1)
 
     def contexts(self, length: int) -> np.ndarray:
@@ -78,9 +126,11 @@ class Tokens:
 
 
 def _bit_map(keys: DataFrame) -> np.ndarray:
-    """A bit map of ``2 ** MAP_BITS`` bits in which every key's bit is set, whatever their number."""
-    bit = F.shiftrightunsigned("key", 64 - MAP_BITS)
-    table = (keys.select(F.shiftright(bit, 6).alias("place"), F.expr("1L").alias("one"), bit.bitwiseAND(63).cast("int").alias("bit"))
+    """A bit map of ``2 ** MAP_BITS`` bits in which two bits of every key are set, whatever their number."""
+    both = F.array(*[F.shiftrightunsigned("key", shift).bitwiseAND(F.lit((1 << MAP_BITS) - 1)) for shift in MAP_SHIFTS])
+    bit = F.col("bit")
+    table = (keys.select(F.explode(both).alias("bit"))
+             .select(F.shiftright(bit, 6).alias("place"), F.expr("1L").alias("one"), bit.bitwiseAND(63).cast("int").alias("bit"))
              .groupBy("place").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toArrow())
     found = np.zeros(1 << MAP_BITS - 6, np.int64)
     found[table.column(0).to_numpy()] = table.column(1).to_numpy()
@@ -89,8 +139,16 @@ def _bit_map(keys: DataFrame) -> np.ndarray:
 
 def _in_map(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which keys may be among those of the bit map."""
-    bit = keys.view(np.uint64) >> np.uint64(64 - MAP_BITS)
-    return (bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+    found = np.ones(len(keys), bool)
+    for shift in MAP_SHIFTS:
+        bit = keys.view(np.uint64) >> np.uint64(shift) & np.uint64((1 << MAP_BITS) - 1)
+        found &= (bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return found
+
+
+def _sieve_place(keys: np.ndarray) -> np.ndarray:
+    """The first bits of each key."""
+    return keys.view(np.uint64) >> np.uint64(64 - SIEVE_BITS)
 
 
 def _counted(texts: DataFrame, count: Callable[[Tokens], list[np.ndarray]], columns: str) -> DataFrame:
@@ -99,7 +157,7 @@ def _counted(texts: DataFrame, count: Callable[[Tokens], list[np.ndarray]], colu
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, 0):
-            yield pa.RecordBatch.from_arrays([pa.array(a) for a in count(Tokens(block.column(0).to_pylist()))], [*names, "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(a) for a in count(Tokens(block.column(0)))], [*names, "n"])
 
     return texts.mapInArrow(find, f"{columns}, n bigint").groupBy(*names).agg(F.sum("n").alias("n"))
 
@@ -113,8 +171,12 @@ def _frequent_runs(texts: DataFrame, length: int, shorter: DataFrame) -> DataFra
         frequent, context = _in_map(shared.value, tokens.keys(length - 1)), tokens.contexts(length)
         frequent[1:] &= frequent[:-1].copy()
         place = np.flatnonzero(frequent & (context > 0))
-        _, first, n = np.unique(run_keys(context[place], tokens.words[place]), return_index=True, return_counts=True)
-        return [context[place[first]], tokens.words[place[first]], n]
+        keys = run_keys(context[place], tokens.words[place])
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+        place = place[order[first]]
+        return [context[place], tokens.words[place], np.diff(first, append=len(keys))]
 
     def with_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,35 +264,39 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     least = max(1.0, n_train * BROADCAST_SHARE)
     table = tree.where(F.col("n") >= least).orderBy("key").drop("n").toArrow()
     frequent = spark.sparkContext.broadcast([column.to_numpy() for column in table.columns])
+    sieve = np.zeros(1 << SIEVE_BITS, bool)
+    sieve[_sieve_place(frequent.value[0])] = True
+    passed = spark.sparkContext.broadcast(sieve)
     rare = tree.where(F.col("n") < least).drop("n")
     others = spark.sparkContext.broadcast(_bit_map(rare))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def found(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        known = frequent.value[0]
-        if not len(known):
-            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-        place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        return place, known[place] == keys
+        """Where keys of frequent runs are, and their rows in the table of these runs."""
+        known, place = frequent.value[0], np.flatnonzero(passed.value[_sieve_place(keys)])
+        row = np.searchsorted(known, keys[place])
+        same = known.take(row, mode="clip") == keys[place] if len(place) else np.zeros(0, bool)
+        return place[same], row[same]
 
     def sum_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, 1):
-            tokens = Tokens(block.column(1).to_pylist())
+        for block in blocks(batches, 1, SCORED_BYTES):
+            tokens = Tokens(block.column(1))
             sums = [np.zeros(block.num_rows) for _ in range(3)]
             for length in range(DEPTH + 1):
-                place, known = found(tokens.keys(length))
+                place, row = found(tokens.keys(length))
                 for total, values in zip(sums, frequent.value[1:]):
-                    total += np.bincount(tokens.text[known], values[place[known]], minlength=block.num_rows)
+                    total += np.bincount(tokens.text[place], values[row], minlength=block.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [block.column(0), pa.array(np.bincount(tokens.text, minlength=block.num_rows)), pa.array(sums[0].astype(np.int64)),
                  pa.array(sums[1]), pa.array(sums[2])], ["doc_id", "n_tokens", "known", "base", "score"])
 
     def list_others(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, 1):
-            tokens = Tokens(block.column(1).to_pylist())
+        for block in blocks(batches, 1, SCORED_BYTES):
+            tokens = Tokens(block.column(1))
             for length in range(DEPTH + 1):
                 keys = tokens.keys(length)
-                place = np.flatnonzero((keys != 0) & _in_map(others.value, keys) & ~found(keys)[1])
+                place = np.flatnonzero((keys != 0) & _in_map(others.value, keys))
+                place = np.delete(place, found(keys[place])[0])
                 yield pa.RecordBatch.from_arrays([block.column(0).take(pa.array(tokens.text[place])), pa.array(keys[place])], ["doc_id", "key"])
 
     of_frequent = rows.mapInArrow(sum_frequent, f"doc_id {id_type}, n_tokens bigint, known bigint, base double, score double")

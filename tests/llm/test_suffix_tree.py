@@ -6,9 +6,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from mercato.llm.suffix_tree import BACKOFF, LEAST_COUNT, RUN_BITS, score_texts
+from mercato.llm.suffix_tree import BACKOFF, LEAST_COUNT, RUN_BITS, score_texts, word_hashes
+from mercato.llm.text import words_of
 
 
 def direct_scores(texts, training):
@@ -78,3 +80,17 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert {(r.doc_id, r.n_tokens, r.n_known) for r in score_texts(docs, F.lit(False)).collect()} == {(1, 3, 0), (2, 1, 0)}
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_hashes_tell_the_same_words_apart_as_a_split():
+    # Made up for the test: words of all lengths, texts that touch, white space of every kind, and zero bytes.
+    rng = random.Random(1)
+    texts = ["".join(rng.choices("aAb\0\u00e9\u00a0 \t\n\x0b\f\r", k=rng.randrange(60))) for _ in range(2000)]
+    texts += [None, "", " ", "A" * 64, "a" * 64 + "b", "a" * 65 + " " + "a" * 8 + " " + "a" * 9, "b" * 5000, "B" * 5000 + " x", None]
+    for start, end in ((0, len(texts)), (5, 1500), (len(texts) - 1, len(texts)), (3, 3)):
+        part = texts[start:end]
+        hashes, sizes = word_hashes(pa.array(texts, pa.string()).slice(start, end - start))
+        words = [words_of(t) for t in part]
+        assert sizes.tolist() == [len(w) for w in words]
+        pairs = set(zip([w for each in words for w in each], hashes.tolist()))
+        assert len(pairs) == len({w for w, _ in pairs}) == len({h for _, h in pairs})
