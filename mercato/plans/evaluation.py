@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.operators import running_totals
+from mercato.session import checkpointed
 
 
 def _score_counts(scored: DataFrame) -> DataFrame:
-    return scored.groupBy("model", "probability").agg(
-        F.count_if(F.col("churned") == 1).alias("_pos"), F.count_if(F.col("churned") == 0).alias("_neg"))
+    """Churned and retained rows per model and score, stored once, as ordering and totals read them several times."""
+    return checkpointed(scored.groupBy("model", "probability").agg(
+        F.count_if(F.col("churned") == 1).alias("_pos"), F.count_if(F.col("churned") == 0).alias("_neg")))
 
 
 def _per_model_running(counts: DataFrame, descending: bool) -> DataFrame:
@@ -51,7 +53,8 @@ def model_auc(scored: DataFrame) -> DataFrame:
 
 def roc_curve(scored: DataFrame) -> DataFrame:
     """Per model: one point per distinct score s (rows with probability >= s), plus the origin."""
-    run = _per_model_running(_score_counts(scored), descending=True)
+    counts = _score_counts(scored)
+    run = _per_model_running(counts, descending=True)
     points = run.select(
         "model", F.col("probability").alias("threshold"),
         F.when(F.col("_N") > 0, F.col("_cneg") / F.col("_N").cast("double")).alias("fpr"),

@@ -192,3 +192,18 @@ def test_risk_is_scored_once_per_combination_of_bins(planted):
     assert segments.join(own, "customer_id").filter(F.abs(F.col("own") - F.col("churn_probability")) < 1e-12).count() == N
     plan = segments._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" in plan and "Aggregate" in plan
+
+
+@pytest.mark.parametrize("metric", [evaluation.model_auc])
+def test_metrics_read_the_scored_rows_once(spark, metric):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    scored = spark.range(100).select(F.lit("m").alias("model"), (F.col("id") % 2).cast("int").alias("churned"),
+                                     (F.col("id") / 100).alias("probability"))
+    metric(scored.mapInPandas(counted, scored.schema)).collect()
+    assert read.value == 100
