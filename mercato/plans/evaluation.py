@@ -59,7 +59,7 @@ def roc_curve(scored: DataFrame) -> DataFrame:
         "model", F.col("probability").alias("threshold"),
         F.when(F.col("_N") > 0, F.col("_cneg") / F.col("_N").cast("double")).alias("fpr"),
         F.when(F.col("_P") > 0, F.col("_cpos") / F.col("_P").cast("double")).alias("tpr"))
-    origin = scored.select("model").distinct().select(
+    origin = counts.select("model").distinct().select(
         "model", F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return points.unionByName(origin).orderBy("model", F.col("threshold").desc_nulls_first())
 

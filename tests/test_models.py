@@ -194,7 +194,7 @@ def test_risk_is_scored_once_per_combination_of_bins(planted):
     assert "Join" in plan and "Aggregate" in plan
 
 
-@pytest.mark.parametrize("metric", [evaluation.model_auc])
+@pytest.mark.parametrize("metric", [evaluation.model_auc, evaluation.roc_curve])
 def test_metrics_read_the_scored_rows_once(spark, metric):
     read = spark.sparkContext.accumulator(0)
 
