@@ -207,3 +207,14 @@ def test_metrics_read_the_scored_rows_once(spark, metric):
                                      (F.col("id") / 100).alias("probability"))
     metric(scored.mapInPandas(counted, scored.schema)).collect()
     assert read.value == 100
+
+
+def test_combinations_of_bins_are_dealt_by_cores_not_by_shuffle_partitions(spark):
+    rows = spark.range(50).select(*[(F.col("id") % 7).cast("double").alias(b) for b in models.BINS])
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(5 * cores))
+    try:
+        combinations = models.bin_combinations(rows)
+        assert combinations.count() == 7 and combinations.rdd.getNumPartitions() == 2 * cores
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
