@@ -47,6 +47,8 @@ LONG_WORD = 64
 HASHED_BYTES, SCORED_BYTES = 1 << 20, 4 << 20
 # Bits of a key by which most runs are told from the frequent ones without a search.
 SIEVE_BITS = 22
+# Runs of the tree that a task holds in memory at most, to look up those of texts.
+HELD_RUNS = 500_000
 RUN_SCHEMA = "context bigint, word bigint"
 
 
@@ -269,6 +271,9 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     passed = spark.sparkContext.broadcast(sieve)
     rare = tree.where(F.col("n") < least).drop("n")
     others = spark.sparkContext.broadcast(_bit_map(rare))
+    # The texts have many more runs than the tree. While a task can hold its share of the tree's, they need no sorting.
+    if rare.count() <= HELD_RUNS * int(spark.conf.get("spark.sql.shuffle.partitions")):
+        rare = rare.hint("shuffle_hash")
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def found(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

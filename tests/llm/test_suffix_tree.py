@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from mercato.llm import suffix_tree
 from mercato.llm.suffix_tree import BACKOFF, LEAST_COUNT, RUN_BITS, score_texts, word_hashes
 from mercato.llm.text import words_of
 
@@ -94,3 +95,11 @@ def test_hashes_tell_the_same_words_apart_as_a_split():
         assert sizes.tolist() == [len(w) for w in words]
         pairs = set(zip([w for each in words for w in each], hashes.tolist()))
         assert len(pairs) == len({w for w, _ in pairs}) == len({h for _, h in pairs})
+
+
+def test_runs_of_texts_are_sorted_only_if_those_of_the_tree_exceed_memory(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a b"), (2, "b c")], "doc_id long, text string")
+    plan = lambda: score_texts(docs, F.lit(True))._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan()
+    monkeypatch.setattr(suffix_tree, "HELD_RUNS", -1)
+    assert "ShuffledHashJoin" not in plan()
